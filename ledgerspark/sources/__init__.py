@@ -2,7 +2,9 @@
 
 from ledgerspark.sources.ledger_io import (
     latest_version,
+    ledger_locations,
     load_ledger,
+    load_version,
     publish_ledger,
     read_table,
     shared_root,
@@ -12,7 +14,9 @@ from ledgerspark.sources.ledger_io import (
 
 __all__ = [
     "latest_version",
+    "ledger_locations",
     "load_ledger",
+    "load_version",
     "publish_ledger",
     "read_table",
     "shared_root",

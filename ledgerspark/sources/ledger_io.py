@@ -1,11 +1,12 @@
 """Parquet storage of the ledger.
 
 A ledger directory holds one Parquet table per ledger table, named
-``<table>.parquet``. Changes never overwrite a ledger: a job writes a complete
-new version into a fresh directory under a store root and only then writes the
-version's ``_published`` marker. Readers take the newest version that has a
-marker, so a job that dies half way leaves readers on the previous version and
-a retry simply starts again from it.
+``<table>.parquet``. Changes never overwrite a ledger: a job writes the tables
+it changes into a fresh version directory under a store root and only then
+writes the version's ``_published`` manifest, which lists where each of the
+five tables lives (unchanged tables stay where they were). Readers take the
+newest version that has a manifest, so a job that dies half way leaves readers
+on the previous version and a retry simply starts again from it.
 """
 
 from __future__ import annotations
@@ -110,18 +111,36 @@ def write_ledger(ledger: Ledger, ledger_dir: str, extra: dict[str, DataFrame] |
     return ledger_dir
 
 
+def ledger_locations(ledger_dir: str) -> dict[str, list[str]]:
+    """Locations of the five tables of a ledger directory, for publish_ledger."""
+    return {t: [table_path(ledger_dir, t)] for t in S.LEDGER_SCHEMAS}
+
+
 def publish_ledger(
-    spark: SparkSession, ledger: Ledger, store_root: str, extra: dict[str, DataFrame] | None = None
+    spark: SparkSession,
+    store_root: str,
+    written: dict[str, DataFrame],
+    kept: dict[str, list[str]] | None = None,
 ) -> str:
-    """Write a new ledger version under store_root and then mark it published."""
+    """Publish a new ledger version under store_root; returns its directory.
+
+    ``written`` tables are written into the new version directory. ``kept``
+    names, per table, existing Parquet locations that stay part of it, so an
+    unchanged table is not copied and an appended table only writes its new
+    rows. The version's manifest (one row per table and location) is written
+    last; until it exists the version is invisible to readers.
+    """
     version = new_version_name()
     version_dir = f"{store_root.rstrip('/')}/{version}"
-    write_ledger(ledger, version_dir, extra)
-    marker = spark.range(1).select(
-        F.lit(version).alias("version"),
-        F.current_timestamp().alias("published_at"),
-    )
-    marker.write.mode("errorifexists").parquet(f"{version_dir}/{PUBLISHED_MARKER}")
+    manifest: list[tuple[str, str, str]] = []
+    for table, paths in (kept or {}).items():
+        manifest.extend((version, table, p) for p in paths)
+    for table, df in written.items():
+        path = table_path(version_dir, table)
+        _write_table(df, path, table)
+        manifest.append((version, table, path))
+    marker = spark.createDataFrame(manifest, "version string, table_name string, path string")
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{version_dir}/{PUBLISHED_MARKER}")
     return version_dir
 
 
@@ -136,6 +155,38 @@ def latest_version(spark: SparkSession, store_root: str) -> str | None:
     return f"{root}/{row['v']}" if row and row["v"] else None
 
 
+def read_version_table(
+    spark: SparkSession, version_dir: str, table: str, schema: StructType
+) -> DataFrame:
+    """One table of a published version: the union of its manifest locations."""
+    manifest = spark.read.parquet(f"{version_dir.rstrip('/')}/{PUBLISHED_MARKER}")
+    paths = [r["path"] for r in manifest.filter(F.col("table_name") == table).collect()]
+    parts = [_read_location(spark, p, schema) for p in sorted(paths)]
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def load_version(spark: SparkSession, version_dir: str) -> Ledger:
+    """The five ledger tables of a published version."""
+    t = {n: read_version_table(spark, version_dir, n, sch) for n, sch in S.LEDGER_SCHEMAS.items()}
+    return Ledger(
+        products=t["products"],
+        customers=t["customers"],
+        sales=t["sale_headers"],
+        sale_items=t["sale_items"],
+        payments=t["payments"],
+    )
+
+
+def _read_location(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Row count and an order-insensitive sum of row hashes, in one pass.
 
