@@ -47,3 +47,12 @@ def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start_after: i
         .withColumn(id_col, new_id.cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+# Reference SQL (DuckDB): the ids every add request of the product log takes.
+ASSIGN_IDS_SQL = """
+SELECT seq,
+       (SELECT COALESCE(MAX(product_id), 0) FROM products) + ROW_NUMBER() OVER (ORDER BY seq)
+         AS product_id
+FROM product_requests WHERE action = 'add'
+"""

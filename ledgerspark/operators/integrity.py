@@ -167,3 +167,70 @@ def sale_amount_mismatches(ledger: Ledger) -> DataFrame:
         .filter(F.col("c").isNotNull())
         .select("sale_id", "c.rule", "c.stored", "c.computed")
     )
+
+
+# Reference SQL (DuckDB) for the integrity jobs.
+
+def _check_sql() -> str:
+    parts = []
+    for table, key in S.LEDGER_KEYS.items():
+        parts.append(
+            f"SELECT '{table}' AS table_name, 'key' AS rule, "
+            f"CAST(COUNT(*) - COUNT(DISTINCT {key}) AS BIGINT) AS violations FROM {table}"
+        )
+        for col in REQUIRED[table]:
+            parts.append(
+                f"SELECT '{table}', 'not_null:{col}', "
+                f"CAST(COUNT(*) FILTER (WHERE {col} IS NULL) AS BIGINT) FROM {table}"
+            )
+    for table, col, target in REFERENCES:
+        tkey = S.LEDGER_KEYS[target]
+        parts.append(
+            f"SELECT '{table}', 'fk:{col}', CAST(COUNT(*) AS BIGINT) FROM {table} x "
+            f"WHERE x.{col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {target} t WHERE t.{tkey} = x.{col})"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _check_sql()
+
+
+def _quarantine_sql() -> str:
+    parts = []
+    for table, key in S.LEDGER_KEYS.items():
+        for col in REQUIRED[table]:
+            parts.append(
+                f"SELECT '{table}' AS table_name, {key} AS row_id, 'not_null:{col}' AS rule "
+                f"FROM {table} WHERE {col} IS NULL"
+            )
+        parts.append(
+            f"SELECT '{table}', {key}, 'duplicate_key' FROM (SELECT DISTINCT * FROM {table}) "
+            f"GROUP BY {key} HAVING COUNT(*) > 1"
+        )
+    for table, col, target in REFERENCES:
+        key, tkey = S.LEDGER_KEYS[table], S.LEDGER_KEYS[target]
+        parts.append(
+            f"SELECT '{table}', x.{key}, 'fk:{col}' FROM {table} x WHERE x.{col} IS NOT NULL "
+            f"AND NOT EXISTS (SELECT 1 FROM {target} t WHERE t.{tkey} = x.{col})"
+        )
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+QUARANTINE_VIOLATIONS_SQL = _quarantine_sql()
+
+SALE_AMOUNT_MISMATCHES_SQL = """
+WITH lines AS (
+  SELECT sale_id, SUM(subtotal) AS s FROM (SELECT DISTINCT * FROM sale_items) GROUP BY sale_id
+), j AS (
+  SELECT h.sale_id, h.subtotal, h.total,
+         CAST(COALESCE(l.s, 0) AS DECIMAL(22,2)) AS line_sum,
+         CAST(greatest(h.subtotal - COALESCE(h.discount, 0), 0) AS DECIMAL(22,2)) AS expected
+  FROM sale_headers h LEFT JOIN lines l ON l.sale_id = h.sale_id
+)
+SELECT sale_id, 'lines' AS rule, CAST(subtotal AS DECIMAL(22,2)) AS stored, line_sum AS computed
+FROM j WHERE subtotal <> line_sum
+UNION ALL
+SELECT sale_id, 'total', CAST(total AS DECIMAL(22,2)), expected
+FROM j WHERE abs(total - expected) > 0.01
+"""
