@@ -15,6 +15,22 @@ from ledgerspark import schema as S
 NULL_KEY_SPREAD = 1024
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where one intermediate result feeds several outputs (the decisions of
+    a request log, the replayed carts). The files go to the session's
+    checkpoint folder (spark.checkpoint.dir), which a cluster shares, so a lost
+    executor does not force the whole chain to be recomputed.
+    """
+    from ledgerspark.sources.ledger_io import shared_root
+
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)
+
+
 def parse_as_of(as_of: str | dt.datetime) -> dt.datetime:
     if isinstance(as_of, dt.datetime):
         return as_of

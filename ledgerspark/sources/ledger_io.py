@@ -71,6 +71,8 @@ def shared_root(spark: SparkSession) -> str:
     session without one gets a fresh temporary folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root and root.startswith("file:") and not root.startswith("file:/"):
+        root = root[len("file:"):]
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
