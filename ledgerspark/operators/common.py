@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +17,22 @@ NULL_KEY_SPREAD = 1024
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+    """Compute ``df`` once, store it, and continue from the stored copy.
 
     Used where one intermediate result feeds several outputs (the decisions of
-    a request log, the replayed carts). The files go to the session's
-    checkpoint folder (spark.checkpoint.dir), which a cluster shares, so a lost
-    executor does not force the whole chain to be recomputed.
+    a request log, the replayed carts). The rows are written as Parquet under
+    the session's shared folder (spark.checkpoint.dir), which cuts the lineage:
+    later steps and retries read the files instead of recomputing the chain,
+    and a lost executor cannot force the whole batch to run again. Unlike an
+    unpersisted checkpoint() this runs the plan only once, and the stored copy
+    gives the optimizer real sizes.
     """
     from ledgerspark.sources.ledger_io import shared_root
 
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/ledgerspark/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def parse_as_of(as_of: str | dt.datetime) -> dt.datetime:
