@@ -51,10 +51,12 @@ def counted(status: ColumnOrName = "status") -> Column:
 
 
 def is_open(is_credit: ColumnOrName = "is_credit", status: ColumnOrName = "status") -> Column:
-    """An open invoice: a credit sale still pending. NULL flags are not open."""
-    return F.coalesce(_col(is_credit), F.lit(False)) & F.coalesce(
-        _col(status) == F.lit(S.STATUS_PENDING), F.lit(False)
-    )
+    """An open invoice: a credit sale still pending.
+
+    A NULL flag or status makes the predicate NULL, which filters and
+    ``when`` treat as false; the plain comparisons reach the Parquet scan.
+    """
+    return (_col(is_credit) == F.lit(True)) & (_col(status) == F.lit(S.STATUS_PENDING))
 
 
 def stock_status(stock: ColumnOrName = "stock", min_stock: ColumnOrName = "min_stock") -> Column:

@@ -80,10 +80,13 @@ def attach_customer_name(
     are spread over NULL_KEY_SPREAD buckets by ``spread_by`` so that walk-in
     rows do not all meet in one task; they still match nothing.
     """
+    # Customers carry bucket 0. Written as an expression of the key rather than
+    # a literal so the optimizer keeps (customer_id, _spread) as the join keys
+    # and hash partitions on both.
     names = customers.select(
         "customer_id",
         F.col("name").alias("_customer_name"),
-        F.lit(0).alias("_spread"),
+        F.when(F.col("customer_id").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("_spread"),
     )
     left = df.withColumn(
         "_spread",

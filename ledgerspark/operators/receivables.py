@@ -25,8 +25,12 @@ from ledgerspark.schema import Ledger
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
-    """Payments with exact repeated rows collapsed (repeats share a payment_id)."""
-    return distinct_rows(payments, ["sale_id", "payment_id"])
+    """Payments with exact repeated rows collapsed (repeats share a payment_id).
+
+    Rows are hash partitioned by sale_id first, so collapsing repeats and any
+    later per-sale aggregate or join on sale_id share that one shuffle.
+    """
+    return distinct_rows(payments.repartition("sale_id"), ["sale_id", "payment_id"])
 
 
 def paid_per_invoice(payments: DataFrame) -> DataFrame:
