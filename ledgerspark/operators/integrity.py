@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
-from ledgerspark.operators.common import distinct_rows, money_sum
+from ledgerspark.operators.common import distinct_rows, materialize, money_sum
 from ledgerspark.schema import Ledger
 
 # Required (NOT NULL) columns of each table, besides its key.
@@ -111,7 +111,8 @@ def quarantine_violations(ledger: Ledger) -> tuple[DataFrame, Ledger]:
                 F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.lit(f"fk:{col}").alias("rule")
             )
         )
-    violations = reduce(DataFrame.unionByName, parts).distinct()
+    # The list feeds the report and five anti joins: store it once.
+    violations = materialize(reduce(DataFrame.unionByName, parts).distinct())
     clean = {}
     for table, df in tables.items():
         key = S.LEDGER_KEYS[table]

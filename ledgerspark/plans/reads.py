@@ -10,6 +10,7 @@ from ledgerspark.operators import inventory as I
 from ledgerspark.operators import receivables as R
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
+from ledgerspark.operators import statements as ST
 from ledgerspark.sources.ledger_io import load_ledger
 
 # The customer whose sales the sale detail job lists.
@@ -144,3 +145,15 @@ def run_ledger_overview(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 def run_format_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return P.format_sales_history(SA.sales_history(load_ledger(spark, ledger_dir)))
+
+
+def run_customer_statement(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return ST.customer_statement(load_ledger(spark, ledger_dir))
+
+
+def run_payment_method_mix(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return ST.payment_method_mix(load_ledger(spark, ledger_dir).sales)
+
+
+def run_stale_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    return ST.stale_stock(load_ledger(spark, ledger_dir))

@@ -9,6 +9,7 @@ from ledgerspark.operators import inventory as I
 from ledgerspark.operators import receivables as R
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
+from ledgerspark.operators import statements as ST
 from ledgerspark.plans import reads
 from tests.conftest import as_multiset, data_dir, duck_for
 
@@ -44,6 +45,9 @@ CASES = {
     "dashboard": (reads.run_dashboard, P.DASHBOARD_SQL),
     "ledger_overview": (reads.run_ledger_overview, P.LEDGER_OVERVIEW_SQL),
     "format_report": (reads.run_format_report, P.FORMAT_REPORT_SQL),
+    "customer_statement": (reads.run_customer_statement, ST.CUSTOMER_STATEMENT_SQL),
+    "payment_method_mix": (reads.run_payment_method_mix, ST.PAYMENT_METHOD_MIX_SQL),
+    "stale_stock": (reads.run_stale_stock, ST.STALE_STOCK_SQL),
 }
 
 
