@@ -1,10 +1,11 @@
-"""Running totals per key that stay balanced when one key holds most rows.
+"""Running aggregates per key that stay balanced when one key holds most rows.
 
 A window partitioned by the key would put a hot key's whole history into one
-task. Instead the rows are range partitioned on the full ordering (key first),
-so a hot key is cut into consecutive slices spread over many tasks. Each slice
-gets its local running total; the total of every slice is a tiny table, whose
-per-key prefix gives each slice the amount carried in from earlier slices.
+task. Instead the rows are range partitioned on the full ordering (keys
+first), so a hot key is cut into consecutive slices spread over many tasks.
+Each slice gets its local running value; the value of every whole slice is a
+tiny table, whose per-key prefix gives each slice what it carries in from the
+slices before it.
 """
 
 from __future__ import annotations
@@ -14,43 +15,58 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.common import materialize
 
+_AGGS = {"sum": F.sum, "max": F.max}
 
-def running_total(
+
+def running_aggregate(
     df: DataFrame,
-    key: str,
+    keys: list[str],
     order: list[Column],
-    value: str,
+    value: Column | str,
     out_col: str,
+    how: str = "sum",
     slices: int | None = None,
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value`` over the key's rows up to each row.
+    """Add ``out_col``: the sum or max of ``value`` over the key's rows up to each row.
 
     ``order`` must order each key's rows completely (end with a unique id).
+    NULL values are skipped, as in the plain aggregate.
     """
+    agg = _AGGS[how]
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(key).asc_nulls_last(), *order]
+    val = F.col(value) if isinstance(value, str) else value
+    sort_cols = [*[F.col(k).asc_nulls_last() for k in keys], *order]
     # Slice boundaries come from a sample; storing the sliced rows fixes them
     # for every later step, including retries.
     sliced = materialize(
-        df.repartitionByRange(n, *sort_cols).withColumn("_slice", F.spark_partition_id())
+        df.withColumn("_value", val)
+        .repartitionByRange(n, *sort_cols)
+        .withColumn("_slice", F.spark_partition_id())
     )
-    in_slice = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    local = sliced.withColumn("_local", F.sum(value).over(in_slice))
-    totals = sliced.groupBy("_slice", key).agg(F.sum(value).alias("_slice_total"))
-    carried = totals.select(
+    local = sliced.withColumn("_local", agg("_value").over(in_slice))
+    whole = sliced.groupBy("_slice", *keys).agg(agg("_value").alias("_whole"))
+    carried = whole.select(
         "_slice",
-        key,
-        F.coalesce(
-            F.sum("_slice_total").over(
-                Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_carried"),
-    )
-    joined = local.join(carried, ["_slice", key], "left")
-    return joined.withColumn(out_col, F.col("_local") + F.col("_carried")).drop(
-        "_slice", "_local", "_carried"
+        *keys,
+        agg("_whole")
+        .over(Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carried"),
     )
+    joined = local.join(carried, ["_slice", *keys], "left")
+    if how == "sum":
+        result = F.coalesce(F.col("_local"), F.lit(0)) + F.coalesce(F.col("_carried"), F.lit(0))
+        result = F.when(F.col("_local").isNull() & F.col("_carried").isNull(), F.lit(None)).otherwise(result)
+    else:
+        result = F.greatest(F.col("_local"), F.col("_carried"))
+    return joined.withColumn(out_col, result).drop("_slice", "_local", "_carried", "_value")
+
+
+def running_total(
+    df: DataFrame, key: str, order: list[Column], value: str, out_col: str, slices: int | None = None
+) -> DataFrame:
+    """Running sum of ``value`` per ``key`` in ``order``."""
+    return running_aggregate(df, [key], order, value, out_col, "sum", slices)
