@@ -1,6 +1,6 @@
 """Ordered greedy acceptance against a capacity: the cart and payment rule.
 
-Requests of one group (one cart line, one invoice) are judged in seq order
+Requests of one group (one cart line, one invoice) are assessed in seq order
 against a capacity (stock, open balance). A request is accepted when it fits
 in what is left; a refused request uses up nothing, so with capacity 5 the
 requests 3, 4, 2 accept 3 and 2. A request without an amount takes whatever
@@ -62,7 +62,7 @@ def _walk(batches: Iterator[pd.DataFrame], group_cols: list[str], min_take: int)
 def greedy_fill(
     df: DataFrame, group_cols: list[str], amount: str, capacity: str, min_take: int = 1
 ) -> DataFrame:
-    """Judge the rows of each group in seq order; returns seq, accepted, taken.
+    """Assess the rows of each group in seq order; returns seq, accepted, taken.
 
     ``amount`` and ``capacity`` are integral columns in the same unit (units of
     stock, or cents); a NULL amount asks for everything that is left. Group
