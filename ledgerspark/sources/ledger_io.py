@@ -31,25 +31,44 @@ def table_path(ledger_dir: str, table: str) -> str:
     return f"{ledger_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, ledger_dir: str, table: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    ledger_dir: str,
+    table: str,
+    schema: StructType,
+    months: tuple[str, str] | None = None,
+) -> DataFrame:
     """Scan one table with its declared schema; a missing table reads as empty.
 
     Partition columns written alongside a table (the sales month) are dropped,
-    so the result always has exactly the declared columns.
+    so the result always has exactly the declared columns. ``months``
+    ('yyyy-MM', inclusive) keeps only those month folders of a partitioned
+    sales table, so period reports never list or open the other months; a
+    table that is not partitioned is read whole.
     """
     path = table_path(ledger_dir, table)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path) if months else spark.read.schema(schema).parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schema)
+    if months and SALES_PARTITION in df.columns:
+        df = df.filter(F.col(SALES_PARTITION).between(months[0], months[1]))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def load_ledger(spark: SparkSession, ledger_dir: str) -> Ledger:
-    """Typed scan of the five ledger tables of a ledger directory."""
-    t = {name: read_table(spark, ledger_dir, name, sch) for name, sch in S.LEDGER_SCHEMAS.items()}
+def load_ledger(
+    spark: SparkSession, ledger_dir: str, sales_months: tuple[str, str] | None = None
+) -> Ledger:
+    """Typed scan of the five ledger tables of a ledger directory.
+
+    ``sales_months`` limits the sales to those month folders (see read_table).
+    """
+    t = {
+        name: read_table(spark, ledger_dir, name, sch, sales_months if name == "sale_headers" else None)
+        for name, sch in S.LEDGER_SCHEMAS.items()
+    }
     return Ledger(
         products=t["products"],
         customers=t["customers"],

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from ledgerspark import schema as S
@@ -79,3 +81,26 @@ def test_csv_export_round_trip(spark, scratch):
     assert got == {str(i): v for i, v in enumerate(values)}
     text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
     assert '"q""q"' in text
+
+
+def test_month_folders_are_pruned(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ledgerspark.operators import sales as SA
+
+    source = load_ledger(spark, data_dir("sf0.01"))
+    target = f"{scratch}/copy"
+    write_ledger(source, target)
+    pruned = load_ledger(spark, target, sales_months=("2024-11", "2024-12"))
+    full = load_ledger(spark, target)
+    assert pruned.sales.schema == S.SALES
+    assert as_multiset(SA.sales_in_period(pruned.sales).collect()) == as_multiset(
+        SA.sales_in_period(full.sales).collect()
+    )
+    months = pruned.sales.select(F.date_format("sold_at", "yyyy-MM").alias("m")).distinct().collect()
+    assert {r["m"] for r in months} <= {"2024-11", "2024-12"}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.sales.explain("formatted")
+    partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line]
+    assert partition_filters and "sale_month" in partition_filters[0]
