@@ -1,4 +1,4 @@
-"""Customer statements, payment method mix and stale stock.
+"""Customer statements, payment method mix, busy hours and stale stock.
 
 A statement lists one customer's account in time order: each counted credit
 sale is a charge, each payment on those sales a credit, with the balance the
@@ -99,8 +99,31 @@ def stale_stock(
     )
 
 
+def sales_by_hour(sales: DataFrame) -> DataFrame:
+    """Revenue and counted sales per weekday (1 = Monday) and hour of the day.
+
+    Over the whole history; used to staff the till where the shop is busiest.
+    """
+    kept = sales.filter(counted() & F.col("sold_at").isNotNull())
+    return kept.groupBy(
+        (F.weekday("sold_at") + 1).cast("int").alias("weekday"),
+        F.hour("sold_at").cast("int").alias("hour"),
+    ).agg(
+        money_sum("total").alias("revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("sale_count"),
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 
+SALES_BY_HOUR_SQL = """
+SELECT CAST(isodow(sold_at) AS INTEGER) AS weekday, CAST(hour(sold_at) AS INTEGER) AS hour,
+       CAST(SUM(total) AS DECIMAL(22,2)) AS revenue, CAST(COUNT(*) AS BIGINT) AS sale_count
+FROM sale_headers
+WHERE status <> 'anulada' AND sold_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
 CUSTOMER_STATEMENT_SQL = """
 WITH inv AS (
   SELECT customer_id, sale_id, sold_at, total FROM sale_headers

@@ -37,32 +37,39 @@ def _posted(spark: SparkSession, ledger_dir: str):
 
 
 def run_build_carts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Cart lines each cart holds after replaying the till's events."""
     return _carts(spark, ledger_dir)[1][0]
 
 
 def run_cart_event_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Add events the cart replay refuses, with the first reason."""
     return _carts(spark, ledger_dir)[1][1]
 
 
 def run_price_carts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Subtotal, discount and total of every priced checkout."""
     _, (lines, _) = _carts(spark, ledger_dir)
     priced, _ = CA.price_carts(lines, load_requests(spark, ledger_dir, "checkouts"))
     return priced
 
 
 def run_post_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """New sales for the accepted checkouts."""
     return _posted(spark, ledger_dir)[2]
 
 
 def run_post_sales_items(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """New sale lines for the accepted checkouts."""
     return _posted(spark, ledger_dir)[3]
 
 
 def run_checkout_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Checkouts that are refused, with the first reason."""
     return _posted(spark, ledger_dir)[4]
 
 
 def run_decrement_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The catalogue with the units of newly posted lines taken off stock."""
     ledger, _, _, new_items, _, _ = _posted(spark, ledger_dir)
     return CO.decrement_stock(ledger.products, new_items)
 
@@ -96,10 +103,12 @@ def _payments(spark: SparkSession, ledger_dir: str):
 
 
 def run_post_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """New payments for the accepted payment requests."""
     return _payments(spark, ledger_dir)[1][0]
 
 
 def run_payment_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Payment requests that are refused, with the first reason."""
     _, (_, _, outcomes) = _payments(spark, ledger_dir)
     return outcomes.filter(F.col("reason").isNotNull()).select("seq", "sale_id", "reason")
 

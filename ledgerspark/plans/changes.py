@@ -33,18 +33,21 @@ def job_store(spark: SparkSession, job: str) -> str:
 
 
 def run_add_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The catalogue with the valid add requests of the product log added."""
     ledger = load_ledger(spark, ledger_dir)
     products, _ = CAT.add_products(ledger.products, load_requests(spark, ledger_dir, "product_requests"))
     return products
 
 
 def run_update_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The catalogue with the valid update requests of the product log applied."""
     ledger = load_ledger(spark, ledger_dir)
     products, _ = CAT.update_products(ledger.products, load_requests(spark, ledger_dir, "product_requests"))
     return products
 
 
 def run_delete_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The catalogue without the products the delete requests may remove."""
     ledger = load_ledger(spark, ledger_dir)
     products, _ = CAT.delete_products(
         ledger.products, load_requests(spark, ledger_dir, "product_requests"), ledger.sale_items
@@ -53,12 +56,14 @@ def run_delete_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_add_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The customers with the valid add requests of the customer log added."""
     ledger = load_ledger(spark, ledger_dir)
     customers, _ = CUS.add_customers(ledger.customers, load_requests(spark, ledger_dir, "customer_requests"))
     return customers
 
 
 def run_update_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The customers with the valid update requests of the customer log applied."""
     ledger = load_ledger(spark, ledger_dir)
     customers, _ = CUS.update_customers(
         ledger.customers, load_requests(spark, ledger_dir, "customer_requests")
@@ -67,6 +72,7 @@ def run_update_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_delete_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The customers without those the delete requests may remove."""
     ledger = load_ledger(spark, ledger_dir)
     customers, _ = CUS.delete_customers(
         ledger.customers, load_requests(spark, ledger_dir, "customer_requests"), ledger.sales
@@ -83,10 +89,12 @@ def run_assign_ids(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_check_constraints(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Rows breaking each declared key, required column and reference."""
     return INT.check_constraints(load_ledger(spark, ledger_dir))
 
 
 def run_sale_amount_mismatches(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Sales whose amounts disagree with their lines or their discount."""
     return INT.sale_amount_mismatches(load_ledger(spark, ledger_dir))
 
 
@@ -108,6 +116,7 @@ def run_catalogue_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_catalogue_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Product requests the catalogue batch refuses, with the first reason."""
     return _catalogue(spark, ledger_dir)[1]
 
 
@@ -129,6 +138,7 @@ def run_customer_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_customer_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Customer requests the customer batch refuses, with the first reason."""
     return _customer_log(spark, ledger_dir)[1]
 
 

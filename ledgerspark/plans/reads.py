@@ -18,42 +18,52 @@ DETAIL_CUSTOMER_ID = 1
 
 
 def run_sales_in_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Counted sales of the 31 dates ending on as_of's date."""
     return SA.sales_in_period(load_ledger(spark, ledger_dir).sales)
 
 
 def run_sales_today(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue and number of counted sales on as_of's date."""
     return SA.sales_today(load_ledger(spark, ledger_dir).sales)
 
 
 def run_sales_month_to_date(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue of counted sales from the first of as_of's month on."""
     return SA.sales_month_to_date(load_ledger(spark, ledger_dir).sales)
 
 
 def run_period_summary(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue, number of sales and average ticket of the default period."""
     return SA.period_summary(load_ledger(spark, ledger_dir).sales)
 
 
 def run_sales_by_day(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue and number of counted sales per day of the whole history."""
     return SA.sales_by_day(load_ledger(spark, ledger_dir).sales)
 
 
 def run_sales_by_month(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue and number of counted sales per month, summed from the days."""
     return SA.sales_by_month(load_ledger(spark, ledger_dir).sales)
 
 
 def run_sales_with_customer(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every sale with its customer's name, walk-in sales as 'Consumidor Final'."""
     return SA.sales_with_customer(load_ledger(spark, ledger_dir))
 
 
 def run_recent_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The eight newest counted sales for the dashboard."""
     return SA.recent_sales(load_ledger(spark, ledger_dir))
 
 
 def run_sales_history(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Counted sales of the default period with customer names, newest first."""
     return SA.sales_history(load_ledger(spark, ledger_dir))
 
 
 def run_product_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Units and line revenue per stored product name over the default period."""
     return SA.product_sales(load_ledger(spark, ledger_dir))
 
 
@@ -65,95 +75,123 @@ def run_sale_detail(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_stock_status(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every product with its stock class."""
     return I.stock_status(load_ledger(spark, ledger_dir).products)
 
 
 def run_search_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The catalogue with stock classes (no search text), by name."""
     return I.search_products(load_ledger(spark, ledger_dir).products)
 
 
 def run_sellable_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Products with stock above zero, by name."""
     return I.sellable_products(load_ledger(spark, ledger_dir).products)
 
 
 def run_stock_alert_counts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Products out of stock and products at or below their minimum."""
     return I.stock_alert_counts(load_ledger(spark, ledger_dir).products)
 
 
 def run_stock_alerts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The ten lowest-stock products at or below their minimum."""
     return I.stock_alerts(load_ledger(spark, ledger_dir).products)
 
 
 def run_search_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The customer directory (no search text), by name."""
     return C.search_customers(load_ledger(spark, ledger_dir).customers)
 
 
 def run_customer_debts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Every customer with the sum of their open invoice balances."""
     return C.customer_debts(load_ledger(spark, ledger_dir))
 
 
 def run_paid_per_invoice(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Sum and number of distinct payments per sale."""
     return R.paid_per_invoice(load_ledger(spark, ledger_dir).payments)
 
 
 def run_invoice_balances(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices with what has been paid and what remains."""
     ledger = load_ledger(spark, ledger_dir)
     return R.invoice_balances(ledger.sales, ledger.payments)
 
 
 def run_total_receivables(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Total still owed on open invoices."""
     ledger = load_ledger(spark, ledger_dir)
     return R.total_receivables(ledger.sales, ledger.payments)
 
 
 def run_receivables_by_customer(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices summed per customer, largest balance first."""
     return R.receivables_by_customer(load_ledger(spark, ledger_dir))
 
 
 def run_receivables_aging(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices with age in days and aging band, oldest first."""
     return R.receivables_aging(load_ledger(spark, ledger_dir))
 
 
 def run_overdue_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices older than 30 whole days, oldest first."""
     return R.overdue_invoices(load_ledger(spark, ledger_dir))
 
 
 def run_payable_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices offered for payment, oldest first."""
     return R.payable_invoices(load_ledger(spark, ledger_dir))
 
 
 def run_payment_history(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The 50 newest payments of existing sales with the customer's name."""
     return R.payment_history(load_ledger(spark, ledger_dir))
 
 
 def run_aging_band_counts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Open invoices and balance in each of the three aging bands."""
     return R.aging_band_counts(load_ledger(spark, ledger_dir))
 
 
 def run_settle_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Sales with open invoices marked paid where payments cover the total."""
     ledger = load_ledger(spark, ledger_dir)
     return R.settle_invoices(ledger.sales, ledger.payments)
 
 
 def run_dashboard(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The six headline figures of the shop in one row."""
     return P.dashboard(load_ledger(spark, ledger_dir))
 
 
 def run_ledger_overview(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Number of products, number of customers and total debt."""
     return P.ledger_overview(load_ledger(spark, ledger_dir))
 
 
 def run_format_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The default period's sales history as text for people."""
     return P.format_sales_history(SA.sales_history(load_ledger(spark, ledger_dir)))
 
 
 def run_customer_statement(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Each customer's charges and payments in time order with the running balance."""
     return ST.customer_statement(load_ledger(spark, ledger_dir))
 
 
 def run_payment_method_mix(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue and counted sales per month and payment method."""
     return ST.payment_method_mix(load_ledger(spark, ledger_dir).sales)
 
 
 def run_stale_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Products with stock but no counted sale in the last 90 days."""
     return ST.stale_stock(load_ledger(spark, ledger_dir))
+
+
+def run_sales_by_hour(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Revenue and counted sales per weekday and hour of the day."""
+    return ST.sales_by_hour(load_ledger(spark, ledger_dir).sales)
