@@ -13,7 +13,6 @@ from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
 from ledgerspark.operators.common import distinct_rows
 from ledgerspark.plans.changes import job_store
-from ledgerspark.schema import Ledger
 from ledgerspark.sources.export import read_csv, write_csv
 from ledgerspark.sources.ledger_io import (
     load_ledger,
@@ -87,16 +86,6 @@ def run_sales_history_export(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return read_csv(spark, folder, HISTORY_COLUMNS)
 
 
-def ledger_of(tables: dict[str, DataFrame]) -> Ledger:
-    return Ledger(
-        products=tables["products"],
-        customers=tables["customers"],
-        sales=tables["sale_headers"],
-        sale_items=tables["sale_items"],
-        payments=tables["payments"],
-    )
-
-
 # Reference SQL (DuckDB) for the storage jobs.
 
 LOAD_LEDGER_SQL = "\nUNION ALL\n".join(
