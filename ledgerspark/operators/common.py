@@ -67,6 +67,27 @@ def distinct_rows(df: DataFrame, key: list[str]) -> DataFrame:
     return df.dropDuplicates(key)
 
 
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left join on ``key`` where NULL keys of ``left`` are spread over buckets.
+
+    Rows whose key is NULL can never match, so instead of all meeting in the
+    one shuffle partition of NULL they are spread over NULL_KEY_SPREAD buckets
+    by ``spread_by``. The right side carries bucket 0, written as an
+    expression of the key rather than a literal so that the optimizer keeps
+    (key, bucket) as the join keys and hash partitions on both.
+    """
+    spread_left = left.withColumn(
+        "_spread",
+        F.when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SPREAD)))
+        .otherwise(F.lit(0))
+        .cast("bigint"),
+    )
+    spread_right = right.withColumn(
+        "_spread", F.when(F.col(key).isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+    )
+    return spread_left.join(spread_right, on=[key, "_spread"], how="left").drop("_spread")
+
+
 def attach_customer_name(
     df: DataFrame,
     customers: DataFrame,
@@ -76,28 +97,13 @@ def attach_customer_name(
 ) -> DataFrame:
     """Add the customer's name, or ``fallback`` for a NULL or unknown customer.
 
-    A left join on customer_id keeps every row of ``df``. NULL customer ids
-    are spread over NULL_KEY_SPREAD buckets by ``spread_by`` so that walk-in
-    rows do not all meet in one task; they still match nothing.
+    A left join on customer_id keeps every row of ``df``; walk-in rows (NULL
+    customer) are spread over many tasks (see left_join_spreading_nulls).
     """
-    # Customers carry bucket 0. Written as an expression of the key rather than
-    # a literal so the optimizer keeps (customer_id, _spread) as the join keys
-    # and hash partitions on both.
-    names = customers.select(
-        "customer_id",
-        F.col("name").alias("_customer_name"),
-        F.when(F.col("customer_id").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("_spread"),
-    )
-    left = df.withColumn(
-        "_spread",
-        F.when(
-            F.col("customer_id").isNull(),
-            F.pmod(F.xxhash64(F.col(spread_by)), F.lit(NULL_KEY_SPREAD)),
-        ).otherwise(F.lit(0)),
-    )
-    joined = left.join(names, on=["customer_id", "_spread"], how="left")
+    names = customers.select("customer_id", F.col("name").alias("_customer_name"))
+    joined = left_join_spreading_nulls(df, names, "customer_id", spread_by)
     return joined.withColumn(out_col, F.coalesce(F.col("_customer_name"), F.lit(fallback))).drop(
-        "_customer_name", "_spread"
+        "_customer_name"
     )
 
 
