@@ -1,10 +1,12 @@
 """Reading and writing ledger tables: Parquet ledgers, database tables, exports."""
 
 from ledgerspark.sources.ledger_io import (
+    compact_ledger,
     latest_version,
     ledger_locations,
     load_ledger,
     load_version,
+    open_ledger,
     publish_ledger,
     read_table,
     shared_root,
@@ -13,10 +15,12 @@ from ledgerspark.sources.ledger_io import (
 )
 
 __all__ = [
+    "compact_ledger",
     "latest_version",
     "ledger_locations",
     "load_ledger",
     "load_version",
+    "open_ledger",
     "publish_ledger",
     "read_table",
     "shared_root",

@@ -221,3 +221,25 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
             F.lit(0).cast("decimal(38,0)"),
         ).alias("row_hash"),
     )
+
+
+def open_ledger(spark: SparkSession, path: str) -> Ledger:
+    """The newest published version under ``path``, or ``path`` itself as a ledger folder."""
+    version = latest_version(spark, path)
+    return load_version(spark, version) if version else load_ledger(spark, path)
+
+
+def compact_ledger(spark: SparkSession, store_root: str) -> str | None:
+    """Rewrite the newest version with one location per table and publish it.
+
+    Batches append their new rows as extra locations of a version; after many
+    batches a table is spread over many small segments. Compaction reads each
+    table once and writes it whole into a new version, so readers switch to it
+    atomically like any other version. Returns the new version, or None when
+    the store has no version yet.
+    """
+    version = latest_version(spark, store_root)
+    if version is None:
+        return None
+    ledger = load_version(spark, version)
+    return publish_ledger(spark, store_root, written=dict(ledger.tables()))

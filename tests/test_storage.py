@@ -104,3 +104,23 @@ def test_month_folders_are_pruned(spark, scratch):
         pruned.sales.explain("formatted")
     partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line]
     assert partition_filters and "sale_month" in partition_filters[0]
+
+
+def test_compaction_keeps_rows_and_reduces_locations(spark, scratch):
+    from ledgerspark.sources.ledger_io import PUBLISHED_MARKER, compact_ledger, open_ledger
+
+    base = data_dir("sf0.001")
+    store = f"{scratch}/store"
+    ledger = load_ledger(spark, base)
+    extra_sales = ledger.sales.limit(5)
+    kept = ledger_locations(base)
+    publish_ledger(spark, store, written={"sale_headers": extra_sales}, kept=kept)
+    before = open_ledger(spark, store)
+    assert before.sales.count() == ledger.sales.count() + 5
+    compacted = compact_ledger(spark, store)
+    manifest = spark.read.parquet(f"{compacted}/{PUBLISHED_MARKER}")
+    assert manifest.count() == 5
+    after = open_ledger(spark, store)
+    for table, df in before.tables().items():
+        assert table_fingerprint(after.tables()[table]).first() == table_fingerprint(df).first()
+    assert open_ledger(spark, base).sales.count() == ledger.sales.count()
