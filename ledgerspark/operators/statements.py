@@ -1,4 +1,4 @@
-"""Customer statements, payment method mix, busy hours and stale stock.
+"""Customer statements, best customers, payment method mix, busy hours and stale stock.
 
 A statement lists one customer's account in time order: each counted credit
 sale is a charge, each payment on those sales a credit, with the balance the
@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 from ledgerspark.functions import counted
-from ledgerspark.operators.common import money_sum, parse_as_of, ts_lit
+from ledgerspark.operators.common import (
+    attach_customer_name,
+    money_sum,
+    parse_as_of,
+    rounded_mean,
+    ts_lit,
+)
 from ledgerspark.operators.receivables import distinct_payments
 from ledgerspark.operators.running import running_total
+from ledgerspark.operators.sales import sales_in_period
 from ledgerspark.schema import Ledger
 
 STALE_DAYS = 90
@@ -114,8 +121,54 @@ def sales_by_hour(sales: DataFrame) -> DataFrame:
     )
 
 
+def top_customers(
+    ledger: Ledger,
+    n: int = 20,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    as_of: str | dt.datetime = S.DEFAULT_AS_OF,
+) -> DataFrame:
+    """The n customers with the most counted revenue in a period.
+
+    Sales are summed per customer before names are attached; walk-in sales
+    have no customer and are left out. Ties go to the smaller customer_id.
+    """
+    kept = sales_in_period(ledger.sales, start, end, None, as_of).filter(F.col("customer_id").isNotNull())
+    per_customer = kept.groupBy("customer_id").agg(
+        money_sum("total").alias("revenue"),
+        F.count(F.lit(1)).cast("bigint").alias("sale_count"),
+    )
+    order = [F.col("revenue").desc(), F.col("customer_id").asc()]
+    best = per_customer.orderBy(*order).limit(n)
+    named = attach_customer_name(best, ledger.customers, S.WALK_IN, spread_by="customer_id")
+    return named.select(
+        "customer_id",
+        "customer",
+        "revenue",
+        "sale_count",
+        rounded_mean(F.col("revenue"), F.col("sale_count")).alias("avg_ticket"),
+    ).orderBy(*order)
+
+
 # Reference SQL (DuckDB) for the jobs above with their default parameters.
 
+TOP_CUSTOMERS_SQL = """
+WITH per AS (
+  SELECT customer_id, SUM(total) AS revenue, COUNT(*) AS n
+  FROM sale_headers
+  WHERE status <> 'anulada' AND customer_id IS NOT NULL
+    AND sold_at >= TIMESTAMP '2024-11-20 00:00:00' AND sold_at < TIMESTAMP '2024-12-21 00:00:00'
+  GROUP BY customer_id
+  ORDER BY revenue DESC, customer_id ASC
+  LIMIT 20
+), cents AS (SELECT *, CAST(revenue * 100 AS HUGEINT) AS c FROM per)
+SELECT p.customer_id, COALESCE(c.name, 'Consumidor Final') AS customer,
+       CAST(p.revenue AS DECIMAL(22,2)) AS revenue, CAST(p.n AS BIGINT) AS sale_count,
+       CAST(CAST(sign(p.c) * ((2 * abs(p.c) + p.n) // (2 * p.n)) AS DECIMAL(24,0)) * 0.01 AS DECIMAL(22,2))
+         AS avg_ticket
+FROM cents p LEFT JOIN customers c ON c.customer_id = p.customer_id
+"""
+
 SALES_BY_HOUR_SQL = """
 SELECT CAST(isodow(sold_at) AS INTEGER) AS weekday, CAST(hour(sold_at) AS INTEGER) AS hour,
        CAST(SUM(total) AS DECIMAL(22,2)) AS revenue, CAST(COUNT(*) AS BIGINT) AS sale_count

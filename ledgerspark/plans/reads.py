@@ -195,3 +195,8 @@ def run_stale_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def run_sales_by_hour(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Revenue and counted sales per weekday and hour of the day."""
     return ST.sales_by_hour(load_ledger(spark, ledger_dir).sales)
+
+
+def run_top_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """The 20 customers with the most counted revenue in the default period."""
+    return ST.top_customers(load_ledger(spark, ledger_dir))

@@ -49,6 +49,7 @@ CASES = {
     "payment_method_mix": (reads.run_payment_method_mix, ST.PAYMENT_METHOD_MIX_SQL),
     "stale_stock": (reads.run_stale_stock, ST.STALE_STOCK_SQL),
     "sales_by_hour": (reads.run_sales_by_hour, ST.SALES_BY_HOUR_SQL),
+    "top_customers": (reads.run_top_customers, ST.TOP_CUSTOMERS_SQL),
 }
 
 
