@@ -90,3 +90,22 @@ def test_walk_in_rows_keep_their_bucket_key(spark, no_broadcast):
     join_lines = [line for line in plan.splitlines() if "SortMergeJoin [" in line]
     assert join_lines
     assert all("customer_id" in line and "_spread" in line for line in join_lines)
+
+
+def test_cart_event_windows_are_sliced(spark):
+    import re
+
+    from ledgerspark import schema as S
+    from ledgerspark.operators import carts as CA
+
+    events = spark.read.schema(S.CART_EVENTS).parquet(f"{data_dir('sf0.001')}/cart_events.parquet")
+    plan = _plan(CA._segment_marks(events))
+    windows = [line for line in plan.splitlines() if re.search(r"\bWindow \[", line)]
+    over_events = []
+    for line in windows:
+        groups = re.findall(r"\[([^\[\]]*)\]", line)
+        partition, order = groups[-2], groups[-1]
+        if re.search(r"\bseq#", order):
+            over_events.append(partition)
+    assert over_events
+    assert all("_slice" in p for p in over_events)
