@@ -10,18 +10,16 @@ result stays exact at every size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import tables as T
+from ledgerspark.llm.bitfilter import bits_for, gather, hit
 from ledgerspark.operators.common import materialize
 
 BLANKS = r"[\x20\x09-\x0D]+"
-SEGMENT = 1 << 16
 BITS_PER_TEXT = 16
 MOST_BITS = 1 << 31  # 256 MB
 
@@ -31,57 +29,15 @@ def text_digest(text: str) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BLANKS, ""), 256))
 
 
-def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
-    h = hashes.astype(np.int64).view(np.uint64)
-    return np.stack([h & np.uint64(bits - 1), (h >> np.uint64(32)) & np.uint64(bits - 1)]).astype(np.int64)
-
-
-def repeated_filter(hashes: DataFrame, bits: int) -> np.ndarray:
-    """Bytes of a filter whose bits mark the positions that more than one row hits.
-
-    ``hashes`` has one column of 64-bit hashes. Tasks send, for each segment of
-    the filter, only the offsets that they hit; segments are merged apart from
-    each other, and ``bits / 8`` bytes at most reach the session's driver.
-    """
-
-    def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            at, times = np.unique(_positions(b.iloc[:, 0].to_numpy(), bits), return_counts=True)
-            cuts = np.flatnonzero(np.diff(at // SEGMENT, prepend=-1))
-            rows = [
-                (int(p[0]) // SEGMENT, (p % SEGMENT).astype("<u2").tobytes(), (p[t > 1] % SEGMENT).astype("<u2").tobytes())
-                for p, t in zip(np.split(at, cuts)[1:], np.split(times, cuts)[1:])
-            ]
-            yield pd.DataFrame(rows, columns=["segment", "hit", "again"])
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        seen, again = np.zeros(SEGMENT, bool), np.zeros(SEGMENT, bool)
-        for hit, twice in zip(rows["hit"], rows["again"]):
-            at = np.frombuffer(hit, "<u2")
-            again[at] |= seen[at]
-            seen[at] = True
-            again[np.frombuffer(twice, "<u2")] = True
-        return pd.DataFrame({"segment": rows["segment"][:1], "bits": [np.packbits(again, bitorder="little").tobytes()]})
-
-    parts = hashes.mapInPandas(hits, "segment int, hit binary, again binary")
-    out = np.zeros(max(bits, SEGMENT) // 8, np.uint8)
-    for row in parts.groupBy("segment").applyInPandas(merge, "segment int, bits binary").toLocalIterator():
-        at = row["segment"] * (SEGMENT // 8)
-        out[at : at + SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
 def maybe_repeated(docs: DataFrame, digest: str) -> Column:
     """Whether another row of ``docs`` may have the same ``digest``; never false for one that has."""
-    bits = SEGMENT
-    while bits < min(MOST_BITS, BITS_PER_TEXT * docs.count()):
-        bits *= 2
-    marks = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs.select(F.xxhash64(digest)), bits))
+    bits = bits_for(docs.count(), BITS_PER_TEXT, MOST_BITS)
+    found = gather(docs.select(F.xxhash64(digest).alias("h")), lambda b: b["h"].to_numpy(np.int64), bits, twice=True)
+    marks = docs.sparkSession.sparkContext.broadcast(found)
 
     @F.pandas_udf("boolean")
     def probe(hashes: pd.Series) -> pd.Series:
-        at = _positions(hashes.to_numpy(), bits)
-        return pd.Series((marks.value[at // 8] >> (at % 8) & 1).all(0))
+        return pd.Series(hit(marks.value, hashes.to_numpy(np.int64), bits))
 
     return probe.asNondeterministic()(F.xxhash64(digest))
 
