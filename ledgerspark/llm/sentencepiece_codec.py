@@ -23,7 +23,7 @@ from ledgerspark.llm import tables as T
 SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 UNKNOWN, START = -2, -1
-WORDS_KEPT = 300_000
+WORDS_KEPT = 500_000
 TEXTS_AT_ONCE = 500
 
 
@@ -69,8 +69,12 @@ class Pieces:
         pairs = sorted((at[p[:i]] * len(pieces) + at[p[i:]], k) for p, k in rank.items() for i in range(1, len(p)) if p[:i] in at and p[i:] in at)
         self.pair, self.pair_order = (np.array(x, np.int64) for x in zip(*pairs))
         letters = sorted({c for p in pieces for c in p})
-        self.letters = np.array([ord(c) for c in letters], np.uint32)
         code = {c: k + 1 for k, c in enumerate(letters)}  # code 0: not in the vocabulary
+        self.code = np.zeros(0x110000, np.uint16)
+        self.code[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        # Marks that no piece holds after a letter always start a piece of their own there.
+        joined = {b for p in pieces for a, b in zip(p, p[1:]) if a.isalpha()}
+        self.apart = "".join(c for c in letters if c in ",.!?;:" and c not in joined)
         self.codes = np.zeros((len(pieces), LONGEST), np.uint64)
         for k, p in enumerate(pieces):
             self.codes[k, : len(p)] = [code[c] for c in p]
@@ -142,8 +146,7 @@ class Pieces:
         size = np.array([len(w) + 1 for w in words])
         end = (size + 1).cumsum() - 1
         start = end - size
-        at = np.minimum(np.searchsorted(self.letters, text), len(self.letters) - 1)
-        codes = np.where(self.letters[at] == text, at + 1, 0).astype(np.uint64)
+        codes = self.code[text].astype(np.uint64)
         codes[end] = 0
         position, piece = self.edges(codes)
         strange = np.setdiff1d(np.flatnonzero(codes == 0), end)
@@ -151,7 +154,7 @@ class Pieces:
         length = np.where(piece < 0, 1, self.length[piece])
         reach = position + length
         depth = reach - np.repeat(start, size + 1)[reach]
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.uint16 if size.max() < 1 << 16 else np.int64), kind="stable")
         last = np.full(len(text) + 1, START)
         for edge in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
             good = edge[self.follows(last[position[edge]], piece[edge])]
@@ -185,24 +188,30 @@ def _packed(codes: np.ndarray, rows: int) -> list[np.ndarray]:
 class Codec:
     """Encodes and decodes whole texts, remembering the first words it has seen."""
 
-    def __init__(self, pieces: Pieces):
-        self.pieces, self.known = pieces, {}
+    def __init__(self, pieces: Pieces, known: dict[str, bytes] | None = None):
+        self.pieces, self.known = pieces, {} if known is None else known
         self.alone = np.array([pieces.spaces[1]], "<i4").tobytes()
+        self.marks = {m: pieces.encode(["a" + m])[0][-4:] for m in pieces.apart}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-        if len(self.known) > WORDS_KEPT:
-            self.known.clear()
-        new = [w for w in set().union(*split) if w and w not in self.known]
-        self.known.update(zip(new, self.pieces.encode(new) if new else []))
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) if "" not in words else self._with_runs(words) for words in split]
-
-    def _with_runs(self, words: list[str]) -> bytes:
+        words = set().union(*split) - {""}
+        codes = {w: ids for w in words if (ids := self.known.get(w))}
+        marked = {w for w in words - codes.keys() if w[-1] in self.marks and w[-2:-1].isalpha()}
+        new = [w for w in words.difference(codes, marked).union(w[:-1] for w in marked) if w not in self.known]
+        codes.update(zip(new, self.pieces.encode(new) if new else []))
+        if len(self.known) < WORDS_KEPT:
+            self.known.update((w, codes[w]) for w in new)
+        for w in marked:
+            codes[w] = (codes.get(w[:-1]) or self.known[w[:-1]]) + self.marks[w[-1]]
+        get = codes.__getitem__
+        return [b"".join(map(get, words)) if "" not in words else self._with_runs(words, codes) for words in split]
+
+    def _with_runs(self, words: list[str], codes: dict[str, bytes]) -> bytes:
         """Runs of spaces merge last, so they take what no word has taken, longest pieces first."""
         out, run = [], 0
         for w in [*words, None]:
-            ids = self.known[w] if w else b""
+            ids = codes[w] if w else b""
             if w == "" or ids[:4] == self.alone:
                 run += 1
                 ids = ids[4:]
@@ -226,10 +235,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     ``model_path`` is a byte-pair SentencePiece model, read once by the session's driver.
     """
     with open(model_path, "rb") as f:
-        model = docs.sparkSession.sparkContext.broadcast(f.read())
+        pieces = Pieces(f.read())
+    # Broadcast empty: a worker keeps its copy, and so the words it has seen, for its next tasks.
+    known = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(Pieces(model.value))
+        codec = Codec(pieces, known.value)
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 b = batch.slice(i, TEXTS_AT_ONCE)
@@ -244,10 +255,10 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_ids(coded: DataFrame, model_path: str) -> DataFrame:
     """``coded`` (doc_id, ids) with the ``text`` of its ids; NULL ids read as none."""
     with open(model_path, "rb") as f:
-        model = coded.sparkSession.sparkContext.broadcast(f.read())
+        pieces = Pieces(f.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(Pieces(model.value))
+        codec = Codec(pieces)
         for b in batches:
             for i in range(0, b.num_rows, TEXTS_AT_ONCE):
                 part = b.slice(i, TEXTS_AT_ONCE)
