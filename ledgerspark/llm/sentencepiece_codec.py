@@ -10,11 +10,11 @@ the one before it, and one edge into each position passes that test.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +23,9 @@ from ledgerspark.llm import tables as T
 SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 UNKNOWN, START = -2, -1
+NEVER = 1 << 30  # later than any merge
 WORDS_KEPT = 500_000
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 
 
 def merged(text: str, rank: dict[str, int]) -> list[str]:
@@ -62,12 +63,12 @@ class Pieces:
         rank = {p: k for p, k in at.items() if len(p) > 1}
         self.id = np.array([sp.piece_to_id(p) for p in pieces], np.int64)
         self.length = np.array([len(p) for p in pieces], np.int64)
-        self.order = np.array([rank.get(p, -1) for p in pieces], np.int64)
+        self.order = np.array([rank.get(p, -1) for p in pieces], np.int32)
         halves = [merged(p, rank) for p in pieces]
         self.reached = np.array([len(h) <= 2 for h in halves])
-        self.halves = np.array([[at[h[0]], at[h[-1]]] if len(h) == 2 else [k, k] for k, h in enumerate(halves)], np.int64)
+        self.halves = np.array([[at[h[0]], at[h[-1]]] if len(h) == 2 else [k, k] for k, h in enumerate(halves)], np.int32)
         pairs = sorted((at[p[:i]] * len(pieces) + at[p[i:]], k) for p, k in rank.items() for i in range(1, len(p)) if p[:i] in at and p[i:] in at)
-        self.pair, self.pair_order = (np.array(x, np.int64) for x in zip(*pairs))
+        self.pair, self.pair_order = (np.array(x, t) for x, t in zip(zip(*pairs), (np.int64, np.int32)))
         letters = sorted({c for p in pieces for c in p})
         code = {c: k + 1 for k, c in enumerate(letters)}  # code 0: not in the vocabulary
         self.code = np.zeros(0x110000, np.uint16)
@@ -75,7 +76,7 @@ class Pieces:
         # Marks that no piece holds after a letter always start a piece of their own there.
         joined = {b for p in pieces for a, b in zip(p, p[1:]) if a.isalpha()}
         self.apart = "".join(c for c in letters if c in ",.!?;:" and c not in joined)
-        self.codes = np.zeros((len(pieces), LONGEST), np.uint64)
+        self.codes = np.zeros((len(pieces), LONGEST), np.int64)
         for k, p in enumerate(pieces):
             self.codes[k, : len(p)] = [code[c] for c in p]
 
@@ -87,12 +88,12 @@ class Pieces:
         """
         ok = np.ones(len(before), bool)
         live = np.flatnonzero((before >= 0) & (piece >= 0))
-        x, y = before[live], piece[live]
-        next_x = next_y = np.full(len(live), 1 << 40)
+        x, y = before[live].astype(np.int32), piece[live].astype(np.int32)
+        next_x = next_y = np.full(len(live), NEVER, np.int32)
         while len(live):
-            key = x * len(self.id) + y
+            key = x * np.int64(len(self.id)) + y
             at = np.minimum(np.searchsorted(self.pair, key), len(self.pair) - 1)
-            cross = np.where(self.pair[at] == key, self.pair_order[at], 1 << 41)
+            cross = np.where(self.pair[at] == key, self.pair_order[at], np.int32(NEVER + 1))
             crossed = (cross < next_x) & (cross <= next_y)
             ok[live[crossed]] = False
             order_x, order_y = self.order[x], self.order[y]
@@ -103,42 +104,52 @@ class Pieces:
             live, x, y, next_x, next_y = live[go], new_x[go], new_y[go], next_x[go], next_y[go]
         return ok
 
-    @cached_property
-    def bounds(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each piece as four packed keys, padded with the least and the greatest code."""
-        low, high = self.codes, np.where(self.codes == 0, np.uint64(0xFFFF), self.codes)
-        return _packed(low.reshape(-1), len(low)), _packed(high.reshape(-1), len(high))
-
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(position, piece) of every occurrence of every piece in the coded text."""
+        """(position, piece) of every occurrence of every piece in the coded text.
+
+        Characters are numbered anew among those present, so that as many as
+        possible fit one 64-bit key; keys are ranked and paired until suffixes are
+        in order by as many characters as the longest piece has.
+        """
         n = len(codes)
-        padded = np.concatenate([codes, np.zeros(2 * LONGEST, np.uint64)])
-        four = (padded[:-3] << np.uint64(48)) | (padded[1:-2] << np.uint64(32)) | (padded[2:-1] << np.uint64(16)) | padded[3:]
-        place = np.unique(four, return_inverse=True)[1]
-        for step in (4, 8):  # order by 8, then by 16 characters
-            place = np.concatenate([place, np.zeros(step, place.dtype)])
-            both = (place[:-step].astype(np.uint64) << np.uint64(32)) | place[step:].astype(np.uint64)
-            if step == 4:
-                place = np.unique(both, return_inverse=True)[1]
-        suffixes = np.argsort(both[:n], kind="stable")
-        keys = [four[suffixes + 4 * k] for k in range(4)]
-        found = []
-        for target, after in zip(self.bounds, (False, True)):
-            low, high = np.zeros(len(target[0]), np.int64), np.full(len(target[0]), n)
+        present = np.flatnonzero(np.bincount(codes))
+        number = np.zeros(int(self.codes.max()) + 1, np.uint64)
+        number[present] = np.arange(len(present))
+        bits = int(len(present) + 1).bit_length()
+        per_key = min(64 // bits, LONGEST)
+        shifts = [np.uint64(bits * (per_key - 1 - i)) for i in range(per_key)]
+        padded = np.concatenate([number[codes], np.zeros(3 * LONGEST, np.uint64)])
+        key = padded[: n + 2 * LONGEST] << shifts[0]
+        for i in range(1, per_key):
+            key |= padded[i : i + n + 2 * LONGEST] << shifts[i]
+        both, sorted_by = key, per_key
+        while sorted_by < LONGEST:
+            place = np.concatenate([np.unique(both, return_inverse=True)[1], np.zeros(sorted_by, np.int64)])
+            both = (place[:-sorted_by].astype(np.uint64) << np.uint64(32)) | place[sorted_by:].astype(np.uint64)
+            sorted_by *= 2
+        suffixes = np.argsort(both[:n])
+        keys = [key[suffixes + k] for k in range(0, LONGEST, per_key)]
+        here = np.flatnonzero(self.reached & ((number[self.codes] > 0) | (self.codes == 0)).all(1))
+        pieces, found = self.codes[here], []
+        for after in (False, True):  # pad with the least, then with more than the greatest character
+            pad = np.uint64((1 << bits) - 1 if after else 0)
+            filled = np.pad(np.where(pieces == 0, pad, number[pieces]), ((0, 0), (0, per_key)), constant_values=pad)
+            target = [sum(filled[:, k + i] << shifts[i] for i in range(per_key)) for k in range(0, LONGEST, per_key)]
+            low, high = np.zeros(len(here), np.int64), np.full(len(here), n)
             while (low < high).any():
                 middle = np.minimum((low + high) // 2, n - 1)
                 less, same = np.zeros(len(low), bool), np.ones(len(low), bool)
-                for key, t in zip(keys, target):
-                    less |= same & (key[middle] < t)
-                    same &= key[middle] == t
-                less |= same & after
-                less &= low < high
+                for k, t in zip(keys, target):
+                    at = k[middle]
+                    less |= same & (at < t)
+                    same &= at == t
+                less = (less | (same & after)) & (low < high)
                 low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(high, np.maximum(middle, low)))
             found.append(low)
-        times = np.where(self.reached, found[1] - found[0], 0)
-        piece = np.repeat(np.arange(len(times)), times)
-        rest = np.arange(len(piece)) - np.repeat(times.cumsum() - times, times)
-        return suffixes[found[0][piece] + rest], piece
+        times = found[1] - found[0]
+        which = np.repeat(np.arange(len(here)), times)
+        rest = np.arange(len(which)) - np.repeat(times.cumsum() - times, times)
+        return suffixes[found[0][which] + rest], here[which]
 
     def encode(self, words: list[str]) -> list[bytes]:
         """Ids, as 32-bit bytes, of words that hold no space but follow one."""
@@ -146,7 +157,7 @@ class Pieces:
         size = np.array([len(w) + 1 for w in words])
         end = (size + 1).cumsum() - 1
         start = end - size
-        codes = self.code[text].astype(np.uint64)
+        codes = self.code[text].astype(np.int64)
         codes[end] = 0
         position, piece = self.edges(codes)
         strange = np.setdiff1d(np.flatnonzero(codes == 0), end)
@@ -180,11 +191,6 @@ class Pieces:
         return out
 
 
-def _packed(codes: np.ndarray, rows: int) -> list[np.ndarray]:
-    c = codes.reshape(rows, 4, 4)
-    return [(c[:, k, 0] << np.uint64(48)) | (c[:, k, 1] << np.uint64(32)) | (c[:, k, 2] << np.uint64(16)) | c[:, k, 3] for k in range(4)]
-
-
 class Codec:
     """Encodes and decodes whole texts, remembering the first words it has seen."""
 
@@ -223,7 +229,7 @@ class Codec:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the space that encoding puts before it."""
         raw = b"".join(map(self.pieces.text.__getitem__, ids))
         return raw.removeprefix(b" ").decode("utf-8", "replace")
@@ -262,7 +268,10 @@ def decode_ids(coded: DataFrame, model_path: str) -> DataFrame:
         for b in batches:
             for i in range(0, b.num_rows, TEXTS_AT_ONCE):
                 part = b.slice(i, TEXTS_AT_ONCE)
-                texts = [codec.decode(x.as_py() or []) for x in part.column("ids")]
+                ids = part.column("ids")
+                flat, size = ids.flatten().to_numpy().tolist(), pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False)
+                ends = size.cumsum().tolist()
+                texts = [codec.decode(flat[a:b]) for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return coded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
