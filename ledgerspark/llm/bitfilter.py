@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 SEGMENT = 1 << 16
+HELD_HASHES = 2_000_000  # that a task gathers before it sends their offsets
 
 
 def bits_for(entries: int, bits_per_entry: int, most_bits: int) -> int:
@@ -39,17 +40,26 @@ def gather(rows: DataFrame, hashes: Callable[[pd.DataFrame], np.ndarray], bits:
     reach the session's driver.
     """
 
+    def sent(hashed: list[np.ndarray]) -> pd.DataFrame:
+        at, times = np.unique(positions(np.concatenate(hashed), bits), return_counts=True)
+        cuts = np.flatnonzero(np.diff(at // SEGMENT, prepend=-1))
+        return pd.DataFrame(
+            [
+                (int(p[0]) // SEGMENT, (p % SEGMENT).astype("<u2").tobytes(), (p[t > 1] % SEGMENT).astype("<u2").tobytes())
+                for p, t in zip(np.split(at, cuts)[1:], np.split(times, cuts)[1:])
+            ],
+            columns=["segment", "once", "again"],
+        )
+
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
         for b in batches:
-            at, times = np.unique(positions(hashes(b), bits), return_counts=True)
-            cuts = np.flatnonzero(np.diff(at // SEGMENT, prepend=-1))
-            yield pd.DataFrame(
-                [
-                    (int(p[0]) // SEGMENT, (p % SEGMENT).astype("<u2").tobytes(), (p[t > 1] % SEGMENT).astype("<u2").tobytes())
-                    for p, t in zip(np.split(at, cuts)[1:], np.split(times, cuts)[1:])
-                ],
-                columns=["segment", "once", "again"],
-            )
+            held.append(hashes(b))
+            if sum(map(len, held)) > HELD_HASHES:
+                yield sent(held)
+                held = []
+        if held:
+            yield sent(held)
 
     def merge(parts: pd.DataFrame) -> pd.DataFrame:
         seen, again = np.zeros(SEGMENT, bool), np.zeros(SEGMENT, bool)
@@ -61,9 +71,9 @@ def gather(rows: DataFrame, hashes: Callable[[pd.DataFrame], np.ndarray], bits:
         marked = np.packbits(again if twice else seen, bitorder="little").tobytes()
         return pd.DataFrame({"segment": parts["segment"][:1], "bits": [marked]})
 
-    sent = rows.mapInPandas(hits, "segment int, once binary, again binary")
+    parts = rows.mapInPandas(hits, "segment int, once binary, again binary")
     out = np.zeros(bits // 8, np.uint8)
-    for row in sent.groupBy("segment").applyInPandas(merge, "segment int, bits binary").toLocalIterator():
+    for row in parts.groupBy("segment").applyInPandas(merge, "segment int, bits binary").collect():
         at = row["segment"] * (SEGMENT // 8)
         out[at : at + SEGMENT // 8] = np.frombuffer(row["bits"], np.uint8)
     return out
