@@ -28,7 +28,7 @@ from ledgerspark.operators.common import materialize
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SAMPLE_ROWS = 50_000  # fingerprints that the routing tree is fitted to
-SHARD_ROWS = 20_000  # fingerprints that a shard should hold
+SHARD_ROWS = 40_000  # fingerprints that a shard should hold
 LEAF_ROWS = 512
 
 
