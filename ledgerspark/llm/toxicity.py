@@ -102,13 +102,15 @@ class ToxicityModel:
         """Summed weight of the three strongest signs among the plain and restored words."""
         low = text.lower()
         words = words_of(low)
-        hidden = {m.group().translate(BLANKS) for m in SPACED.finditer(low)}
+        spaced = {m.group().translate(BLANKS) for m in SPACED.finditer(low)}
+        hidden = {part for s in spaced for part in (s, s[1:], s[:-1])}  # a word of one letter may stand beside
         hidden |= {w for w in words if 3 <= len(w) <= LONGEST and DISGUISED.search(w)}
         for token in hidden:
             if len(self.restored) > 200_000:
                 self.restored.clear()
             if token not in self.restored:
                 self.restored[token] = restore(token, self.characters)
+            words.discard(token)
             words.add(self.restored[token])
         get = self.weights.get
         found = [max(get(w, 0.0), get(w[:5] + "-", 0.0), get(w[:4] + "-", 0.0)) for w in words]
