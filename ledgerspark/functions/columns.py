@@ -76,7 +76,7 @@ def stock_status(stock: ColumnOrName = "stock", min_stock: ColumnOrName = "min_s
 
 def age_days(sold_at: ColumnOrName, as_of: Column) -> Column:
     """Whole 24-hour periods from sold_at to as_of, truncated toward zero."""
-    return F.timestamp_diff("DAY", _col(sold_at), as_of).cast("int")
+    return F.extract(F.lit("DAY"), as_of - _col(sold_at)).cast("int")
 
 
 def aging_band(age: ColumnOrName) -> Column:
@@ -127,8 +127,21 @@ def money_text(c: ColumnOrName) -> Column:
 
 
 def timestamp_text(c: ColumnOrName, pattern: str = "dd/MM/yyyy HH:mm") -> Column:
-    """Day/month/year hour:minute text; seconds are dropped, not rounded."""
-    return F.date_format(_col(c), pattern)
+    """Day/month/year hour:minute text; seconds are dropped, not rounded.
+
+    Formatting reads a zoneless time in the session's time zone, where some clock
+    times do not exist. The date and the time of day are therefore taken apart:
+    the day is formatted at noon, and the time is text already.
+    """
+    text = _col(c).cast("timestamp_ntz").cast("string")
+    noon = F.concat(F.substring(text, 1, 10), F.lit(" 12:00:00")).cast("timestamp_ntz")
+    if not any(p in pattern for p in ("HH", "mm", "ss")):
+        return F.date_format(noon, pattern)
+    # Letters of the time fields are quoted, so that the day's formatting leaves them to be filled in.
+    out = F.date_format(noon, pattern.replace("HH", "'\x01'").replace("mm", "'\x02'").replace("ss", "'\x03'"))
+    for mark, start in (("\x01", 12), ("\x02", 15), ("\x03", 18)):
+        out = F.replace(out, F.lit(mark), F.substring(text, start, 2))
+    return out
 
 
 def capitalized(c: ColumnOrName) -> Column:
