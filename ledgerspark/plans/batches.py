@@ -1,6 +1,7 @@
 """Checkout and payment jobs over a ledger directory.
 
-Both publish one new ledger version (new sales and lines with reduced stock,
+``ledger_dir`` may be a store of published versions, and the request logs may lie
+in a folder of their own (``requests_dir``). Both batches publish one new version (new sales and lines with reduced stock,
 or new payments with settled invoices) together with the refused requests,
 and leave the input ledger untouched so that a failed run is simply retried.
 """
@@ -14,24 +15,19 @@ from ledgerspark import schema as S
 from ledgerspark.operators import carts as CA
 from ledgerspark.operators import checkout as CO
 from ledgerspark.operators import payments as PA
-from ledgerspark.plans.changes import job_store
-from ledgerspark.sources.ledger_io import (
-    ledger_locations,
-    load_ledger,
-    load_requests,
-    publish_ledger,
-)
+from ledgerspark.plans.changes import publish_change
+from ledgerspark.sources.ledger_io import load_ledger, load_requests
 
 
-def _carts(spark: SparkSession, ledger_dir: str):
+def _carts(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
     ledger = load_ledger(spark, ledger_dir)
-    events = load_requests(spark, ledger_dir, "cart_events")
+    events = load_requests(spark, requests_dir or ledger_dir, "cart_events")
     return ledger, CA.build_carts(events, ledger.products)
 
 
-def _posted(spark: SparkSession, ledger_dir: str):
-    ledger, (lines, refused_events) = _carts(spark, ledger_dir)
-    checkouts = load_requests(spark, ledger_dir, "checkouts")
+def _posted(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
+    ledger, (lines, refused_events) = _carts(spark, ledger_dir, requests_dir)
+    checkouts = load_requests(spark, requests_dir or ledger_dir, "checkouts")
     new_sales, new_items, refused, outcomes = CO.post_sales(ledger, lines, checkouts)
     return ledger, refused_events, new_sales, new_items, refused, outcomes
 
@@ -74,13 +70,13 @@ def run_decrement_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return CO.decrement_stock(ledger.products, new_items)
 
 
-def run_checkout_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_checkout_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """End-of-day checkout: post every valid cart and publish the new ledger."""
-    ledger, refused_events, new_sales, new_items, refused, outcomes = _posted(spark, ledger_dir)
-    kept = ledger_locations(ledger_dir)
-    version = publish_ledger(
+    ledger, refused_events, new_sales, new_items, refused, outcomes = _posted(spark, ledger_dir, requests_dir)
+    version = publish_change(
         spark,
-        job_store(spark, "checkout"),
+        "checkout",
+        ledger_dir,
         written={
             "products": CO.decrement_stock(ledger.products, new_items),
             "sale_headers": new_sales.select(*[f.name for f in S.SALES.fields]),
@@ -89,16 +85,16 @@ def run_checkout_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
             "cart_event_rejects": refused_events,
             "checkout_rejects": refused,
         },
-        kept={t: kept[t] for t in ("customers", "payments", "sale_headers", "sale_items")},
+        kept=("customers", "payments", "sale_headers", "sale_items"),
     )
     return spark.read.parquet(f"{version}/checkout_outcomes.parquet").select(
         "seq", "cart_id", "sale_id", "total", "reason"
     )
 
 
-def _payments(spark: SparkSession, ledger_dir: str):
+def _payments(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
     ledger = load_ledger(spark, ledger_dir)
-    requests = load_requests(spark, ledger_dir, "payment_requests")
+    requests = load_requests(spark, requests_dir or ledger_dir, "payment_requests")
     return ledger, PA.post_payments(ledger, requests)
 
 
@@ -113,9 +109,9 @@ def run_payment_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return outcomes.filter(F.col("reason").isNotNull()).select("seq", "sale_id", "reason")
 
 
-def run_payment_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_payment_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the payment log, settle covered invoices and publish payments and sales."""
-    ledger, (new_payments, settled_sales, outcomes) = _payments(spark, ledger_dir)
+    ledger, (new_payments, settled_sales, outcomes) = _payments(spark, ledger_dir, requests_dir)
     known = settled_sales.select("sale_id", (F.col("status") == F.lit(S.STATUS_PAID)).alias("_paid"), F.lit(True).alias("_known"))
     report = outcomes.join(known, "sale_id", "left").select(
         "seq",
@@ -125,15 +121,15 @@ def run_payment_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
         "reason",
         F.when(F.col("_known"), F.coalesce(F.col("_paid"), F.lit(False))).alias("settled"),
     )
-    kept = ledger_locations(ledger_dir)
-    version = publish_ledger(
+    version = publish_change(
         spark,
-        job_store(spark, "payments"),
+        "payments",
+        ledger_dir,
         written={
             "sale_headers": settled_sales,
             "payments": new_payments,
             "payment_outcomes": report,
         },
-        kept={t: kept[t] for t in ("products", "customers", "sale_items", "payments")},
+        kept=("products", "customers", "sale_items", "payments"),
     )
     return spark.read.parquet(f"{version}/payment_outcomes.parquet")

@@ -16,6 +16,7 @@ from ledgerspark.operators import customer_log as CUS
 from ledgerspark.operators import integrity as INT
 from ledgerspark.operators.ids import assign_ids, max_id
 from ledgerspark.sources.ledger_io import (
+    find_published,
     ledger_locations,
     load_ledger,
     load_requests,
@@ -24,14 +25,25 @@ from ledgerspark.sources.ledger_io import (
     shared_root,
 )
 
-REJECTS_SCHEMA = "seq bigint, action string, reason string"
-
-
 def job_store(spark: SparkSession, job: str) -> str:
     """Where a job publishes its ledger versions."""
     return f"{shared_root(spark)}/ledgerspark/{job}"
 
 
+def publish_change(
+    spark: SparkSession, job: str, ledger_dir: str, written: dict[str, DataFrame], kept: tuple[str, ...]
+) -> str:
+    """Publish a batch's tables, keeping the named ones as they are; returns the version.
+
+    A batch over a published ledger goes into the same store, where the next one
+    finds it; one over a plain folder starts the job's own store.
+    """
+    found = find_published(spark, ledger_dir)
+    places = ledger_locations(spark, ledger_dir)
+    store, parent = (found.store, found.version) if found else (job_store(spark, job), None)
+    return publish_ledger(spark, store, written, {t: places[t] for t in kept}, parent)
+
+
 def run_add_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The catalogue with the valid add requests of the product log added."""
     ledger = load_ledger(spark, ledger_dir)
@@ -98,19 +110,18 @@ def run_sale_amount_mismatches(spark: SparkSession, ledger_dir: str) -> DataFram
     return INT.sale_amount_mismatches(load_ledger(spark, ledger_dir))
 
 
-def _catalogue(spark: SparkSession, ledger_dir: str):
+def _catalogue(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
     ledger = load_ledger(spark, ledger_dir)
-    requests = load_requests(spark, ledger_dir, "product_requests")
+    requests = load_requests(spark, requests_dir or ledger_dir, "product_requests")
     return CAT.apply_product_log(ledger.products, requests, ledger.sale_items)
 
 
-def run_catalogue_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_catalogue_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the product log and publish the new catalogue with the refused requests."""
-    products, rejects = _catalogue(spark, ledger_dir)
-    kept = {t: p for t, p in ledger_locations(ledger_dir).items() if t != "products"}
-    version = publish_ledger(
-        spark, job_store(spark, "catalogue"),
-        written={"products": products, "catalogue_rejects": rejects}, kept=kept,
+    products, rejects = _catalogue(spark, ledger_dir, requests_dir)
+    version = publish_change(
+        spark, "catalogue", ledger_dir, {"products": products, "catalogue_rejects": rejects},
+        kept=("customers", "sale_headers", "sale_items", "payments"),
     )
     return read_version_table(spark, version, "products", S.PRODUCTS)
 
@@ -120,19 +131,18 @@ def run_catalogue_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return _catalogue(spark, ledger_dir)[1]
 
 
-def _customer_log(spark: SparkSession, ledger_dir: str):
+def _customer_log(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
     ledger = load_ledger(spark, ledger_dir)
-    requests = load_requests(spark, ledger_dir, "customer_requests")
+    requests = load_requests(spark, requests_dir or ledger_dir, "customer_requests")
     return CUS.apply_customer_log(ledger.customers, requests, ledger.sales)
 
 
-def run_customer_batch(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_customer_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the customer log and publish the new customer table with the refused requests."""
-    customers, rejects = _customer_log(spark, ledger_dir)
-    kept = {t: p for t, p in ledger_locations(ledger_dir).items() if t != "customers"}
-    version = publish_ledger(
-        spark, job_store(spark, "customers"),
-        written={"customers": customers, "customer_rejects": rejects}, kept=kept,
+    customers, rejects = _customer_log(spark, ledger_dir, requests_dir)
+    version = publish_change(
+        spark, "customers", ledger_dir, {"customers": customers, "customer_rejects": rejects},
+        kept=("products", "sale_headers", "sale_items", "payments"),
     )
     return read_version_table(spark, version, "customers", S.CUSTOMERS)
 
@@ -147,5 +157,5 @@ def run_quarantine_violations(spark: SparkSession, ledger_dir: str) -> DataFrame
     violations, clean = INT.quarantine_violations(load_ledger(spark, ledger_dir))
     written = dict(clean.tables())
     written["quarantine"] = violations
-    version = publish_ledger(spark, job_store(spark, "quarantine"), written=written)
+    version = publish_change(spark, "quarantine", ledger_dir, written, kept=())
     return spark.read.parquet(f"{version}/quarantine.parquet").select("table_name", "row_id", "rule")

@@ -14,6 +14,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +33,44 @@ def table_path(ledger_dir: str, table: str) -> str:
     return f"{ledger_dir.rstrip('/')}/{table}.parquet"
 
 
+class Published(NamedTuple):
+    """A published version: its store, its own folder, and where its tables lie."""
+
+    store: str
+    version: str
+    tables: dict[str, list[str]]
+
+
+def find_published(spark: SparkSession, ledger_dir: str) -> Published | None:
+    """The version that ``ledger_dir`` is, or the newest one of the store that it is.
+
+    None for a plain folder of tables.
+    """
+    path = ledger_dir.rstrip("/")
+    manifest = _manifest(spark, path)
+    store, version = (path.rpartition("/")[0], path) if manifest is not None else (path, latest_version(spark, path))
+    if version is None:
+        return None
+    tables: dict[str, list[str]] = {}
+    for row in (manifest or _manifest(spark, version)).collect():
+        tables.setdefault(row["table_name"], []).append(row["path"])
+    return Published(store, version, {t: sorted(p) for t, p in tables.items()})
+
+
+def _manifest(spark: SparkSession, version_dir: str) -> DataFrame | None:
+    return _scan(spark, f"{version_dir}/{PUBLISHED_MARKER}", "version string, table_name string, path string")
+
+
+def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        return None
+
+
 def read_table(
     spark: SparkSession,
     ledger_dir: str,
@@ -38,7 +78,7 @@ def read_table(
     schema: StructType,
     months: tuple[str, str] | None = None,
 ) -> DataFrame:
-    """Scan one table with its declared schema; a missing table reads as empty.
+    """Scan one table of a plain folder with its declared schema; a missing table reads as empty.
 
     Partition columns written alongside a table (the sales month) are dropped,
     so the result always has exactly the declared columns. ``months``
@@ -47,12 +87,11 @@ def read_table(
     table that is not partitioned is read whole.
     """
     path = table_path(ledger_dir, table)
-    try:
-        df = spark.read.parquet(path) if months else spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+    found = _scan(spark, path, None if months else schema)
+    return spark.createDataFrame([], schema) if found is None else _declared(found, schema, months)
+
+
+def _declared(df: DataFrame, schema: StructType, months: tuple[str, str] | None = None) -> DataFrame:
     if months and SALES_PARTITION in df.columns:
         df = df.filter(F.col(SALES_PARTITION).between(months[0], months[1]))
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -61,14 +100,20 @@ def read_table(
 def load_ledger(
     spark: SparkSession, ledger_dir: str, sales_months: tuple[str, str] | None = None
 ) -> Ledger:
-    """Typed scan of the five ledger tables of a ledger directory.
+    """Typed scan of the five ledger tables.
 
-    ``sales_months`` limits the sales to those month folders (see read_table).
+    ``ledger_dir`` is a plain folder of tables, a published version, or a store,
+    of which the newest version is read. ``sales_months`` limits the sales to
+    those month folders (see read_table).
     """
-    t = {
-        name: read_table(spark, ledger_dir, name, sch, sales_months if name == "sale_headers" else None)
-        for name, sch in S.LEDGER_SCHEMAS.items()
-    }
+    published = find_published(spark, ledger_dir)
+    t = {}
+    for name, sch in S.LEDGER_SCHEMAS.items():
+        months = sales_months if name == "sale_headers" else None
+        if published is None:
+            t[name] = read_table(spark, ledger_dir, name, sch, months)
+        else:
+            t[name] = _read_locations(spark, published.tables.get(name, []), sch, months)
     return Ledger(
         products=t["products"],
         customers=t["customers"],
@@ -132,9 +177,13 @@ def write_ledger(ledger: Ledger, ledger_dir: str, extra: dict[str, DataFrame] |
     return ledger_dir
 
 
-def ledger_locations(ledger_dir: str) -> dict[str, list[str]]:
-    """Locations of the five tables of a ledger directory, for publish_ledger."""
-    return {t: [table_path(ledger_dir, t)] for t in S.LEDGER_SCHEMAS}
+def ledger_locations(spark: SparkSession, ledger_dir: str) -> dict[str, list[str]]:
+    """Where the ledger tables of a folder, version or store lie, for publish_ledger; absent ones have no place."""
+    published = find_published(spark, ledger_dir)
+    if published:
+        return {t: published.tables.get(t, []) for t in S.LEDGER_SCHEMAS}
+    paths = {t: table_path(ledger_dir, t) for t in S.LEDGER_SCHEMAS}
+    return {t: [p] if _scan(spark, p, S.LEDGER_SCHEMAS[t]) is not None else [] for t, p in paths.items()}
 
 
 def publish_ledger(
@@ -142,6 +191,7 @@ def publish_ledger(
     store_root: str,
     written: dict[str, DataFrame],
     kept: dict[str, list[str]] | None = None,
+    parent: str | None = None,
 ) -> str:
     """Publish a new ledger version under store_root; returns its directory.
 
@@ -149,7 +199,9 @@ def publish_ledger(
     names, per table, existing Parquet locations that stay part of it, so an
     unchanged table is not copied and an appended table only writes its new
     rows. The version's manifest (one row per table and location) is written
-    last; until it exists the version is invisible to readers.
+    last; until it exists the version is invisible to readers. ``parent`` is the
+    version that the tables were made from: if a newer one has been published
+    meanwhile, nothing is, so that no batch undoes another's changes.
     """
     version = new_version_name()
     version_dir = f"{store_root.rstrip('/')}/{version}"
@@ -160,6 +212,8 @@ def publish_ledger(
         path = table_path(version_dir, table)
         _write_table(df, path, table)
         manifest.append((version, table, path))
+    if parent and latest_version(spark, store_root) != parent:
+        raise RuntimeError(f"{parent} is no longer the newest version; run the batch again")
     marker = spark.createDataFrame(manifest, "version string, table_name string, path string")
     marker.coalesce(1).write.mode("errorifexists").parquet(f"{version_dir}/{PUBLISHED_MARKER}")
     return version_dir
@@ -180,32 +234,20 @@ def read_version_table(
     spark: SparkSession, version_dir: str, table: str, schema: StructType
 ) -> DataFrame:
     """One table of a published version: the union of its manifest locations."""
-    manifest = spark.read.parquet(f"{version_dir.rstrip('/')}/{PUBLISHED_MARKER}")
-    paths = [r["path"] for r in manifest.filter(F.col("table_name") == table).collect()]
-    parts = [_read_location(spark, p, schema) for p in sorted(paths)]
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    published = find_published(spark, version_dir)
+    return _read_locations(spark, published.tables.get(table, []) if published else [], schema)
 
 
-def load_version(spark: SparkSession, version_dir: str) -> Ledger:
-    """The five ledger tables of a published version."""
-    t = {n: read_version_table(spark, version_dir, n, sch) for n, sch in S.LEDGER_SCHEMAS.items()}
-    return Ledger(
-        products=t["products"],
-        customers=t["customers"],
-        sales=t["sale_headers"],
-        sale_items=t["sale_items"],
-        payments=t["payments"],
-    )
+def _read_locations(
+    spark: SparkSession, paths: list[str], schema: StructType, months: tuple[str, str] | None = None
+) -> DataFrame:
+    parts = [_declared((spark.read if months else spark.read.schema(schema)).parquet(p), schema, months) for p in paths]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
-def _read_location(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def load_version(spark: SparkSession, version_dir: str) -> Ledger:
+    """The five ledger tables of a published version."""
+    return load_ledger(spark, version_dir)
 
 
 def table_fingerprint(df: DataFrame) -> DataFrame:
@@ -225,8 +267,7 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
 
 def open_ledger(spark: SparkSession, path: str) -> Ledger:
     """The newest published version under ``path``, or ``path`` itself as a ledger folder."""
-    version = latest_version(spark, path)
-    return load_version(spark, version) if version else load_ledger(spark, path)
+    return load_ledger(spark, path)
 
 
 def compact_ledger(spark: SparkSession, store_root: str) -> str | None:

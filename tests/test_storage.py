@@ -58,13 +58,13 @@ def test_publish_switches_readers_only_when_complete(spark, scratch):
     assert latest_version(spark, store) is None
     ledger = load_ledger(spark, base)
     first = publish_ledger(spark, store, written={"products": ledger.products}, kept={
-        t: p for t, p in ledger_locations(base).items() if t != "products"
+        t: p for t, p in ledger_locations(spark, base).items() if t != "products"
     })
     assert latest_version(spark, store) == first
     # A version whose manifest was never written stays invisible.
     write_ledger(ledger, f"{store}/v99999999T000000000000-unfinished")
     assert latest_version(spark, store) == first
-    second = publish_ledger(spark, store, written={}, kept=ledger_locations(base))
+    second = publish_ledger(spark, store, written={}, kept=ledger_locations(spark, base))
     assert latest_version(spark, store) == second
     again = load_version(spark, second)
     for table, df in ledger.tables().items():
@@ -113,7 +113,7 @@ def test_compaction_keeps_rows_and_reduces_locations(spark, scratch):
     store = f"{scratch}/store"
     ledger = load_ledger(spark, base)
     extra_sales = ledger.sales.limit(5)
-    kept = ledger_locations(base)
+    kept = ledger_locations(spark, base)
     publish_ledger(spark, store, written={"sale_headers": extra_sales}, kept=kept)
     before = open_ledger(spark, store)
     assert before.sales.count() == ledger.sales.count() + 5
