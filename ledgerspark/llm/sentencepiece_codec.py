@@ -24,7 +24,7 @@ SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 UNKNOWN, START = -2, -1
 NEVER = 1 << 30  # later than any merge
-WORDS_KEPT = 500_000
+WORDS_KEPT = 1_000_000
 TEXTS_AT_ONCE = 1000
 
 
@@ -201,17 +201,18 @@ class Codec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace(SPACE, " ").split(" ") if t else [] for t in texts]
-        words = set().union(*split) - {""}
-        codes = {w: ids for w in words if (ids := self.known.get(w))}
-        marked = {w for w in words - codes.keys() if w[-1] in self.marks and w[-2:-1].isalpha()}
-        new = [w for w in words.difference(codes, marked).union(w[:-1] for w in marked) if w not in self.known]
-        codes.update(zip(new, self.pieces.encode(new) if new else []))
-        if len(self.known) < WORDS_KEPT:
-            self.known.update((w, codes[w]) for w in new)
-        for w in marked:
-            codes[w] = (codes.get(w[:-1]) or self.known[w[:-1]]) + self.marks[w[-1]]
-        get = codes.__getitem__
-        return [b"".join(map(get, words)) if "" not in words else self._with_runs(words, codes) for words in split]
+        known = self.known
+        new = set().union(*split).difference(known, [""])
+        marked = [w for w in new if w[-1] in self.marks and w[-2:-1].isalpha()]
+        plain = list(new.difference(marked).union(b for w in marked if (b := w[:-1]) not in known))
+        known.update(zip(plain, self.pieces.encode(plain) if plain else []))
+        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
+        get = known.__getitem__
+        out = [b"".join(map(get, words)) if "" not in words else self._with_runs(words, known) for words in split]
+        if len(known) > WORDS_KEPT:
+            for w in [*plain, *marked]:
+                del known[w]
+        return out
 
     def _with_runs(self, words: list[str], codes: dict[str, bytes]) -> bytes:
         """Runs of spaces merge last, so they take what no word has taken, longest pieces first."""
