@@ -24,7 +24,7 @@ SPACE = "▁"
 LONGEST = 16  # characters of the longest piece
 UNKNOWN, START = -2, -1
 NEVER = 1 << 30  # later than any merge
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000  # in a worker's memory
 TEXTS_AT_ONCE = 1000
 
 
@@ -191,6 +191,17 @@ class Pieces:
         return out
 
 
+_seen: dict[str, dict[str, bytes]] = {}
+
+
+def words_seen(model_path: str) -> dict[str, bytes]:
+    """This worker's known words of one model, kept for its next tasks; another model's are let go."""
+    if model_path not in _seen:
+        _seen.clear()
+        _seen[model_path] = {}
+    return _seen[model_path]
+
+
 class Codec:
     """Encodes and decodes whole texts, remembering the first words it has seen."""
 
@@ -243,11 +254,9 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     """
     with open(model_path, "rb") as f:
         pieces = Pieces(f.read())
-    # Broadcast empty: a worker keeps its copy, and so the words it has seen, for its next tasks.
-    known = docs.sparkSession.sparkContext.broadcast({})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(pieces, known.value)
+        codec = Codec(pieces, words_seen(model_path))
         for batch in batches:
             for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 b = batch.slice(i, TEXTS_AT_ONCE)
