@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark import schema as S
 from ledgerspark.operators import customers as C
 from ledgerspark.operators import inventory as I
+from ledgerspark.operators import planning as PL
 from ledgerspark.operators import receivables as R
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
 from ledgerspark.operators import statements as ST
-from ledgerspark.sources.ledger_io import load_ledger
+from ledgerspark.sources.ledger_io import load_ledger, read_table
 
 # The customer whose sales the sale detail job lists.
 DETAIL_CUSTOMER_ID = 1
@@ -200,3 +202,26 @@ def run_sales_by_hour(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def run_top_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """The 20 customers with the most counted revenue in the default period."""
     return ST.top_customers(load_ledger(spark, ledger_dir))
+
+
+def run_restock_plan(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Units to order of each product whose stock won't last another such period."""
+    return PL.restock_plan(load_ledger(spark, ledger_dir), start, end)
+
+
+def run_customer_credit_limits(spark: SparkSession, ledger_dir: str, limits_dir: str | None = None) -> DataFrame:
+    """Each customer's debt against the credit limit agreed with them."""
+    limits = read_table(spark, limits_dir or ledger_dir, "credit_limits", S.CREDIT_LIMITS)
+    return PL.customer_credit_limits(load_ledger(spark, ledger_dir), limits)
+
+
+def run_daily_takings(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Money received per day and payment method."""
+    return PL.daily_takings(load_ledger(spark, ledger_dir))
+
+
+def run_receivables_trend(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
+    """What credit sales owed at each month's end, per aging band."""
+    return PL.receivables_trend(load_ledger(spark, ledger_dir), as_of)

@@ -46,6 +46,11 @@ CUSTOMERS = _schema(
     ("created_at", TimestampNTZType()),
 )
 
+CREDIT_LIMITS = _schema(
+    ("customer_id", LongType()),
+    ("credit_limit", MONEY),
+)
+
 SALES = _schema(
     ("sale_id", LongType()),
     ("customer_id", LongType()),

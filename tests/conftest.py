@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = (
-    "products", "customers", "sale_headers", "sale_items", "payments",
+    "products", "customers", "credit_limits", "sale_headers", "sale_items", "payments",
     "product_requests", "customer_requests", "cart_events", "checkouts", "payment_requests",
 )
 

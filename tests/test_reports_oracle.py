@@ -6,6 +6,7 @@ import pytest
 
 from ledgerspark.operators import customers as C
 from ledgerspark.operators import inventory as I
+from ledgerspark.operators import planning as PL
 from ledgerspark.operators import receivables as R
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
@@ -50,6 +51,10 @@ CASES = {
     "stale_stock": (reads.run_stale_stock, ST.STALE_STOCK_SQL),
     "sales_by_hour": (reads.run_sales_by_hour, ST.SALES_BY_HOUR_SQL),
     "top_customers": (reads.run_top_customers, ST.TOP_CUSTOMERS_SQL),
+    "restock_plan": (reads.run_restock_plan, PL.RESTOCK_PLAN_SQL),
+    "customer_credit_limits": (reads.run_customer_credit_limits, PL.CUSTOMER_CREDIT_LIMITS_SQL),
+    "daily_takings": (reads.run_daily_takings, PL.DAILY_TAKINGS_SQL),
+    "receivables_trend": (reads.run_receivables_trend, PL.RECEIVABLES_TREND_SQL),
 }
 
 
