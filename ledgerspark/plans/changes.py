@@ -153,9 +153,16 @@ def run_customer_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
 
 
 def run_quarantine_violations(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Publish the ledger without violating rows, and the violations beside it."""
-    violations, clean = INT.quarantine_violations(load_ledger(spark, ledger_dir))
+    """Publish the ledger without violating rows; beside it, those whole rows with each rule they break."""
+    ledger = load_ledger(spark, ledger_dir)
+    violations, clean = INT.quarantine_violations(ledger)
     written = dict(clean.tables())
     written["quarantine"] = violations
+    for table, df in ledger.tables().items():
+        rules = violations.filter(F.col("table_name") == table).select("row_id", "rule")
+        broken = df.join(rules.select("row_id"), F.col(S.LEDGER_KEYS[table]).eqNullSafe(F.col("row_id")), "left_semi")
+        written[f"quarantined_{table}"] = (
+            broken.distinct().join(rules, F.col(S.LEDGER_KEYS[table]).eqNullSafe(F.col("row_id"))).drop("row_id")
+        )
     version = publish_change(spark, "quarantine", ledger_dir, written, kept=())
     return spark.read.parquet(f"{version}/quarantine.parquet").select("table_name", "row_id", "rule")
