@@ -185,10 +185,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with the smallest id of each group of near duplicates.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows that share an id stay or go together, and stay if any of them stands for
+    its group; rows without an id stay.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(docs, shingle_words, max_bits).where("doc_id IS NOT NULL")
+    gone = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("gone")).where("gone")
+    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +125,14 @@ class ToxicityModel:
 BLANKS = str.maketrans("", "", " .-_*")
 
 
+def copy_marks(text: str) -> set[int]:
+    """Four min-hashes over the whole text's runs of five words, of which near copies share some."""
+    words = text.lower().split()
+    runs = {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs))
+    return {int((hashes * np.uint64(factor)).min()) for factor in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)}
+
+
 def fit_words(texts: list[tuple[str, int]], least: float = 20.0) -> ToxicityModel:
     """Learn the character model, the signs and the scale of scores from labelled texts.
 
@@ -132,11 +141,13 @@ def fit_words(texts: list[tuple[str, int]], least: float = 20.0) -> ToxicityMode
     kinds of labels every text gets the same low score.
     """
     model, n, seen = ToxicityModel(), Counter(), (Counter(), Counter())
-    passages: set[str] = set()
+    known: set[int] = set()
     for text, label in texts:
-        if text[:80] in passages:  # copies of one text are one witness
+        marks = copy_marks(text)
+        copied = not known.isdisjoint(marks)
+        known |= marks
+        if copied:  # copies of one text are one witness
             continue
-        passages.add(text[:80])
         n[label] += 1
         words = words_of(text)
         seen[label].update(words | {w[:k] + "-" for w in words for k in (4, 5) if len(w) > k})

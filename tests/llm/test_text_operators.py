@@ -75,6 +75,20 @@ def test_near_duplicates_against_all_pairs(spark, docs, no_docs):
     assert set(simhash.drop_near_duplicates(docs).columns) == set(docs.columns)
 
 
+def test_every_group_keeps_a_document_when_ids_repeat(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    docs = spark.createDataFrame([(3, one), (5, one), (5, two)], "doc_id long, text string")
+    assert {r["text"] for r in simhash.drop_near_duplicates(docs).collect()} == {one, two}
+
+
+def test_near_copies_share_a_mark():
+    words = [f"w{i}" for i in range(300)]
+    text, copy, other = " ".join(words), " ".join(words[:150] + ["new"] + words[151:]), " ".join(words[::-1])
+    assert toxicity.copy_marks(text) & toxicity.copy_marks(copy)
+    assert not toxicity.copy_marks(text) & toxicity.copy_marks(other)
+    assert toxicity.copy_marks("")
+
+
 def test_tree_search_loses_no_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 3000, np.uint64)
