@@ -34,6 +34,7 @@ SEPARATORS = "-_.*~'"
 PUNCTUATION = ".,;:!?\"'()[]{}<>#%&*$|-_…«»“”„"
 OPENING = PUNCTUATION.replace("$", "")  # a leading $ may be a letter
 LONGEST = 24
+SHORT = 40
 SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,23}(?![^\s.,;:!?])")
 DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(€.\-_*~]+[^\W\d_]|([^\W\d_])\1\1|[0-9@$][^\W\d_]{2}")
 # Costs, as log probabilities, of writing a letter by its look-alike, repeating or inserting a character.
@@ -126,9 +127,14 @@ BLANKS = str.maketrans("", "", " .-_*")
 
 
 def copy_marks(text: str) -> set[int]:
-    """Four min-hashes over the whole text's runs of five words, of which near copies share some."""
+    """Four min-hashes over the whole text's runs of five words, of which near copies share some.
+
+    In texts under ``SHORT`` words one other word says something else, so only equal ones are copies.
+    """
     words = text.lower().split()
-    runs = {" ".join(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+    if len(words) < SHORT:
+        return {xxhash.xxh64_intdigest(" ".join(words))}
+    runs = {" ".join(words[i : i + 5]) for i in range(len(words) - 4)}
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs))
     return {int((hashes * np.uint64(factor)).min()) for factor in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)}
 
