@@ -3,15 +3,11 @@
 from ledgerspark.functions.columns import (
     age_days,
     aging_band,
-    as_date,
-    as_timestamp,
     capitalized,
     counted,
-    day_start,
     is_open,
     literal_contains,
     money_text,
-    next_day_start,
     simple_lower,
     stock_status,
     strip_spaces,
@@ -21,15 +17,11 @@ from ledgerspark.functions.columns import (
 __all__ = [
     "age_days",
     "aging_band",
-    "as_date",
-    "as_timestamp",
     "capitalized",
     "counted",
-    "day_start",
     "is_open",
     "literal_contains",
     "money_text",
-    "next_day_start",
     "simple_lower",
     "stock_status",
     "strip_spaces",

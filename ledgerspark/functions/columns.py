@@ -20,27 +20,6 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def as_timestamp(value: str | dt.datetime) -> Column:
-    """A zoneless timestamp literal, such as the as_of clock of a report."""
-    if isinstance(value, dt.datetime):
-        value = value.isoformat(sep=" ")
-    return F.lit(str(value)).cast("timestamp_ntz")
-
-
-def as_date(value: str | dt.date) -> Column:
-    return F.lit(str(value)).cast("date")
-
-
-def day_start(day: Column) -> Column:
-    """Midnight at the start of a date, as a zoneless timestamp."""
-    return day.cast("timestamp_ntz")
-
-
-def next_day_start(day: Column) -> Column:
-    """Midnight after a date: the exclusive upper bound of that date."""
-    return F.date_add(day, 1).cast("timestamp_ntz")
-
-
 def counted(status: ColumnOrName = "status") -> Column:
     """A sale that counts towards revenue: status set and not void.
 

@@ -107,6 +107,13 @@ def attach_customer_name(
     )
 
 
+def name_few(df: DataFrame, customers: DataFrame, fallback: str, spread_by: str) -> DataFrame:
+    """``attach_customer_name`` for a few rows: only the customers they name are shuffled."""
+    few = materialize(df)
+    named = customers.join(few.select("customer_id"), "customer_id", "left_semi")
+    return attach_customer_name(few, named, fallback, spread_by)
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Combine one-row aggregates that have different columns into one row.
 

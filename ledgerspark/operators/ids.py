@@ -1,19 +1,18 @@
 """Repeatable ids for new rows, assigned in request order.
 
 A global row_number would pull every row into one task, and
-monotonically_increasing_id changes with the partitioning. Instead rows are
-bucketed by the high bits of their first ordering column, each bucket is
-numbered on its own, and a bucket adds the number of rows in all earlier
-buckets. A bucket spans 2**16 consecutive values of that column; the table of
-per-bucket counts is tiny and is the only thing ordered globally.
+monotonically_increasing_id changes with the partitioning. Instead rows are cut
+into consecutive slices of their order, as many as a shuffle has partitions;
+each slice is numbered on its own and adds the number of rows in the earlier
+ones. Only that short table of counts is ordered globally.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 16
+from ledgerspark.operators.common import materialize
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -25,27 +24,21 @@ def max_id(df: DataFrame, id_col: str) -> int:
 def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start_after: int) -> DataFrame:
     """Give each row ``start_after + its rank`` in ``order_cols`` order as ``id_col``.
 
-    The first ordering column must be integral; the result does not depend on
-    how the input is partitioned or ordered.
+    The result does not depend on how the input is partitioned or ordered.
     """
-    bucket = F.shiftright(F.col(order_cols[0]).cast("bigint"), BUCKET_BITS)
-    bucketed = df.withColumn("_bucket", bucket)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    spark = df.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Slice boundaries come from a sample; storing the sliced rows fixes them for retries.
+    sliced = materialize(df.repartitionByRange(n, *order_cols).withColumn("_slice", F.spark_partition_id()))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sliced.groupBy("_slice").agg(F.count("*").alias("_n")).select(
+        "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    rank_in_bucket = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols))
-    new_id: Column = F.lit(start_after).cast("bigint") + F.col("_offset") + rank_in_bucket
+    rank = F.row_number().over(Window.partitionBy("_slice").orderBy(*order_cols))
     return (
-        bucketed.join(offsets, "_bucket")
-        .withColumn(id_col, new_id.cast("bigint"))
-        .drop("_bucket", "_offset")
+        sliced.join(offsets, "_slice")
+        .withColumn(id_col, (F.lit(start_after) + F.col("_offset") + rank).cast("bigint"))
+        .drop("_slice", "_offset")
     )
 
 

@@ -88,7 +88,7 @@ def quarantine_violations(ledger: Ledger) -> tuple[DataFrame, Ledger]:
     """
     tables = {t: distinct_rows(df, df.columns) for t, df in ledger.tables().items()}
     parts = []
-    for table, df in tables.items():
+    for table, df in ledger.tables().items():  # repeats go with the final distinct, without a shuffle of whole rows
         key = S.LEDGER_KEYS[table]
         null_rules = F.array(
             *[F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED[table]]
@@ -99,7 +99,7 @@ def quarantine_violations(ledger: Ledger) -> tuple[DataFrame, Ledger]:
             .select(F.lit(table).alias("table_name"), "row_id", "rule")
         )
         parts.append(
-            df.groupBy(key)
+            tables[table].groupBy(key)
             .count()
             .filter(F.col("count") > 1)
             .select(F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.lit("duplicate_key").alias("rule"))
@@ -107,7 +107,7 @@ def quarantine_violations(ledger: Ledger) -> tuple[DataFrame, Ledger]:
     for table, col, target in REFERENCES:
         key = S.LEDGER_KEYS[table]
         parts.append(
-            _dangling(tables, table, col, target).select(
+            _dangling(ledger.tables(), table, col, target).select(
                 F.lit(table).alias("table_name"), F.col(key).alias("row_id"), F.lit(f"fk:{col}").alias("rule")
             )
         )

@@ -18,6 +18,7 @@ from ledgerspark.operators.common import (
     attach_customer_name,
     distinct_rows,
     money_sum,
+    name_few,
     parse_as_of,
     ts_lit,
 )
@@ -155,7 +156,7 @@ def payment_history(ledger: Ledger, n: int = 50) -> DataFrame:
     pays = distinct_payments(ledger.payments).join(sales, "sale_id", "inner")
     order = [F.col("paid_at").desc_nulls_first(), F.col("payment_id").desc()]
     newest = pays.orderBy(*order).limit(n)
-    named = attach_customer_name(newest, ledger.customers, S.NO_CUSTOMER, spread_by="payment_id")
+    named = name_few(newest, ledger.customers, S.NO_CUSTOMER, spread_by="payment_id")
     return named.select(
         "payment_id", "customer", "sale_id", "amount", "payment_method", "paid_at", "notes"
     ).orderBy(*order)

@@ -18,6 +18,7 @@ from ledgerspark.operators.common import (
     attach_customer_name,
     distinct_rows,
     money_sum,
+    name_few,
     parse_as_of,
     parse_date,
     rounded_mean,
@@ -124,7 +125,7 @@ def recent_sales(ledger: Ledger, n: int = 8) -> DataFrame:
     """The newest n counted sales; a missing sale time sorts as the newest."""
     order = [F.col("sold_at").desc_nulls_first(), F.col("sale_id").desc()]
     newest = ledger.sales.filter(counted()).orderBy(*order).limit(n)
-    named = attach_customer_name(newest, ledger.customers, S.WALK_IN, spread_by="sale_id")
+    named = name_few(newest, ledger.customers, S.WALK_IN, spread_by="sale_id")
     return named.select(
         "sale_id", "customer", "sold_at", "total", "payment_method", "status"
     ).orderBy(*order)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ledgerspark import schema as S
 from ledgerspark.functions import counted
 from ledgerspark.operators.common import (
-    attach_customer_name,
     money_sum,
+    name_few,
     parse_as_of,
     rounded_mean,
     ts_lit,
@@ -140,7 +140,7 @@ def top_customers(
     )
     order = [F.col("revenue").desc(), F.col("customer_id").asc()]
     best = per_customer.orderBy(*order).limit(n)
-    named = attach_customer_name(best, ledger.customers, S.WALK_IN, spread_by="customer_id")
+    named = name_few(best, ledger.customers, S.WALK_IN, spread_by="customer_id")
     return named.select(
         "customer_id",
         "customer",

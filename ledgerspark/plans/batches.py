@@ -1,13 +1,16 @@
 """Checkout and payment jobs over a ledger directory.
 
 ``ledger_dir`` may be a store of published versions, and the request logs may lie
-in a folder of their own (``requests_dir``). Both batches publish one new version (new sales and lines with reduced stock,
-or new payments with settled invoices) together with the refused requests,
-and leave the input ledger untouched so that a failed run is simply retried.
+in a folder of their own (``requests_dir``). Both batches publish one new version
+(new sales and lines with reduced stock, or new payments with settled invoices)
+together with the refused requests, and leave the input ledger untouched so that
+a failed run is simply retried.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from ledgerspark import schema as S
 from ledgerspark.operators import carts as CA
 from ledgerspark.operators import checkout as CO
 from ledgerspark.operators import payments as PA
-from ledgerspark.plans.changes import publish_change
+from ledgerspark.plans.changes import job_store, publish_change
 from ledgerspark.sources.ledger_io import load_ledger, load_requests
 
 
@@ -25,13 +28,33 @@ def _carts(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None
     return ledger, CA.build_carts(events, ledger.products)
 
 
-def _posted(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
+def _posted(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF):
     ledger, (lines, refused_events) = _carts(spark, ledger_dir, requests_dir)
     checkouts = load_requests(spark, requests_dir or ledger_dir, "checkouts")
-    new_sales, new_items, refused, outcomes = CO.post_sales(ledger, lines, checkouts)
+    new_sales, new_items, refused, outcomes = CO.post_sales(ledger, lines, checkouts, as_of)
     return ledger, refused_events, new_sales, new_items, refused, outcomes
 
 
+def _publish_sales(spark: SparkSession, ledger_dir: str, requests_dir: str | None, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Post every valid cart and publish the new ledger; returns the new sales and all outcomes."""
+    ledger, refused_events, new_sales, new_items, refused, outcomes = _posted(spark, ledger_dir, requests_dir, as_of)
+    version = publish_change(
+        spark,
+        "checkout",
+        ledger_dir,
+        written={
+            "products": CO.decrement_stock(ledger.products, new_items),
+            "sale_headers": new_sales.select(*[f.name for f in S.SALES.fields]),
+            "sale_items": new_items,
+            "checkout_outcomes": outcomes,
+            "cart_event_rejects": refused_events,
+            "checkout_rejects": refused,
+        },
+        kept=("customers", "payments", "sale_headers", "sale_items"),
+    )
+    return new_sales, spark.read.parquet(f"{version}/checkout_outcomes.parquet")
+
+
 def run_build_carts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Cart lines each cart holds after replaying the till's events."""
     return _carts(spark, ledger_dir)[1][0]
@@ -42,16 +65,21 @@ def run_cart_event_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return _carts(spark, ledger_dir)[1][1]
 
 
-def run_price_carts(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Subtotal, discount and total of every priced checkout."""
-    _, (lines, _) = _carts(spark, ledger_dir)
-    priced, _ = CA.price_carts(lines, load_requests(spark, ledger_dir, "checkouts"))
-    return priced
+def run_price_carts(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Subtotal, discount and total of every priced checkout; the refused ones are written beside them."""
+    _, (lines, _) = _carts(spark, ledger_dir, requests_dir)
+    priced, refused = CA.price_carts(lines, load_requests(spark, requests_dir or ledger_dir, "checkouts"))
+    folder = f"{job_store(spark, 'prices')}/{uuid.uuid4().hex}"
+    priced.write.parquet(f"{folder}/priced_carts.parquet")
+    refused.write.parquet(f"{folder}/price_rejects.parquet")
+    return spark.read.parquet(f"{folder}/priced_carts.parquet")
 
 
-def run_post_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """New sales for the accepted checkouts."""
-    return _posted(spark, ledger_dir)[2]
+def run_post_sales(
+    spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
+    """Post the accepted checkouts, publish the new ledger and return the new sales."""
+    return _publish_sales(spark, ledger_dir, requests_dir, as_of)[0]
 
 
 def run_post_sales_items(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -59,9 +87,11 @@ def run_post_sales_items(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return _posted(spark, ledger_dir)[3]
 
 
-def run_checkout_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_checkout_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Checkouts that are refused, with the first reason."""
-    return _posted(spark, ledger_dir)[4]
+    ledger, (lines, _) = _carts(spark, ledger_dir, requests_dir)
+    assessed = CO.assess_checkouts(ledger, lines, load_requests(spark, requests_dir or ledger_dir, "checkouts"))
+    return assessed.filter(F.col("reason").isNotNull()).select("seq", "cart_id", "reason")
 
 
 def run_decrement_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -70,56 +100,25 @@ def run_decrement_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return CO.decrement_stock(ledger.products, new_items)
 
 
-def run_checkout_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+def run_checkout_batch(
+    spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
     """End-of-day checkout: post every valid cart and publish the new ledger."""
-    ledger, refused_events, new_sales, new_items, refused, outcomes = _posted(spark, ledger_dir, requests_dir)
-    version = publish_change(
-        spark,
-        "checkout",
-        ledger_dir,
-        written={
-            "products": CO.decrement_stock(ledger.products, new_items),
-            "sale_headers": new_sales.select(*[f.name for f in S.SALES.fields]),
-            "sale_items": new_items,
-            "checkout_outcomes": outcomes,
-            "cart_event_rejects": refused_events,
-            "checkout_rejects": refused,
-        },
-        kept=("customers", "payments", "sale_headers", "sale_items"),
-    )
-    return spark.read.parquet(f"{version}/checkout_outcomes.parquet").select(
-        "seq", "cart_id", "sale_id", "total", "reason"
-    )
+    return _publish_sales(spark, ledger_dir, requests_dir, as_of)[1].select("seq", "cart_id", "sale_id", "total", "reason")
 
 
-def _payments(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
+def _publish_payments(spark: SparkSession, ledger_dir: str, requests_dir: str | None, as_of: str) -> tuple[DataFrame, DataFrame]:
+    """Record the accepted payments, settle covered invoices and publish both tables.
+
+    Returns the new payments and every request's outcome.
+    """
     ledger = load_ledger(spark, ledger_dir)
     requests = load_requests(spark, requests_dir or ledger_dir, "payment_requests")
-    return ledger, PA.post_payments(ledger, requests)
-
-
-def run_post_payments(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """New payments for the accepted payment requests."""
-    return _payments(spark, ledger_dir)[1][0]
-
-
-def run_payment_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Payment requests that are refused, with the first reason."""
-    _, (_, _, outcomes) = _payments(spark, ledger_dir)
-    return outcomes.filter(F.col("reason").isNotNull()).select("seq", "sale_id", "reason")
-
-
-def run_payment_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
-    """Apply the payment log, settle covered invoices and publish payments and sales."""
-    ledger, (new_payments, settled_sales, outcomes) = _payments(spark, ledger_dir, requests_dir)
-    known = settled_sales.select("sale_id", (F.col("status") == F.lit(S.STATUS_PAID)).alias("_paid"), F.lit(True).alias("_known"))
+    new_payments, settled_sales, outcomes = PA.post_payments(ledger, requests, as_of)
+    asked = settled_sales.join(requests.select("sale_id"), "sale_id", "left_semi")
+    known = asked.select("sale_id", F.coalesce(F.col("status") == S.STATUS_PAID, F.lit(False)).alias("settled"))
     report = outcomes.join(known, "sale_id", "left").select(
-        "seq",
-        "sale_id",
-        "payment_id",
-        F.col("recorded").alias("amount"),
-        "reason",
-        F.when(F.col("_known"), F.coalesce(F.col("_paid"), F.lit(False))).alias("settled"),
+        "seq", "sale_id", "payment_id", F.col("recorded").alias("amount"), "reason", "settled"
     )
     version = publish_change(
         spark,
@@ -132,4 +131,25 @@ def run_payment_batch(spark: SparkSession, ledger_dir: str, requests_dir: str |
         },
         kept=("products", "customers", "sale_items", "payments"),
     )
-    return spark.read.parquet(f"{version}/payment_outcomes.parquet")
+    return new_payments, spark.read.parquet(f"{version}/payment_outcomes.parquet")
+
+
+def run_post_payments(
+    spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
+    """Record the accepted payments, publish the new ledger and return the new payments."""
+    return _publish_payments(spark, ledger_dir, requests_dir, as_of)[0]
+
+
+def run_payment_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Payment requests that are refused, with the first reason."""
+    requests = load_requests(spark, requests_dir or ledger_dir, "payment_requests")
+    assessed = PA.assess_payments(load_ledger(spark, ledger_dir), requests)
+    return assessed.filter(F.col("reason").isNotNull()).select("seq", "sale_id", "reason")
+
+
+def run_payment_batch(
+    spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply the payment log, settle covered invoices and publish payments and sales."""
+    return _publish_payments(spark, ledger_dir, requests_dir, as_of)[1]

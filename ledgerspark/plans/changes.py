@@ -7,6 +7,8 @@ read back from the published files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from ledgerspark.operators import catalogue as CAT
 from ledgerspark.operators import customer_log as CUS
 from ledgerspark.operators import integrity as INT
 from ledgerspark.operators.ids import assign_ids, max_id
+from ledgerspark.operators.merging import merge_customers
 from ledgerspark.sources.ledger_io import (
     find_published,
     ledger_locations,
@@ -25,6 +28,7 @@ from ledgerspark.sources.ledger_io import (
     shared_root,
 )
 
+
 def job_store(spark: SparkSession, job: str) -> str:
     """Where a job publishes its ledger versions."""
     return f"{shared_root(spark)}/ledgerspark/{job}"
@@ -44,52 +48,70 @@ def publish_change(
     return publish_ledger(spark, store, written, {t: places[t] for t in kept}, parent)
 
 
-def run_add_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The catalogue with the valid add requests of the product log added."""
+def _change_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable) -> DataFrame:
+    """Publish the catalogue that ``change`` makes, with the requests it refuses beside it."""
     ledger = load_ledger(spark, ledger_dir)
-    products, _ = CAT.add_products(ledger.products, load_requests(spark, ledger_dir, "product_requests"))
-    return products
+    products, rejects = change(ledger, load_requests(spark, requests_dir or ledger_dir, "product_requests"))
+    version = publish_change(
+        spark, "catalogue", ledger_dir, {"products": products, "catalogue_rejects": rejects},
+        kept=("customers", "sale_headers", "sale_items", "payments"),
+    )
+    return read_version_table(spark, version, "products", S.PRODUCTS)
 
 
-def run_update_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The catalogue with the valid update requests of the product log applied."""
+def _change_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable) -> DataFrame:
+    """Publish the customers that ``change`` makes, with the requests it refuses beside them."""
     ledger = load_ledger(spark, ledger_dir)
-    products, _ = CAT.update_products(ledger.products, load_requests(spark, ledger_dir, "product_requests"))
-    return products
+    customers, rejects = change(ledger, load_requests(spark, requests_dir or ledger_dir, "customer_requests"))
+    version = publish_change(
+        spark, "customers", ledger_dir, {"customers": customers, "customer_rejects": rejects},
+        kept=("products", "sale_headers", "sale_items", "payments"),
+    )
+    return read_version_table(spark, version, "customers", S.CUSTOMERS)
 
 
-def run_delete_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The catalogue without the products the delete requests may remove."""
-    ledger = load_ledger(spark, ledger_dir)
-    products, _ = CAT.delete_products(
-        ledger.products, load_requests(spark, ledger_dir, "product_requests"), ledger.sale_items
+def run_add_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the catalogue with the valid add requests of the product log added."""
+    return _change_products(spark, ledger_dir, requests_dir, lambda ledger, log: CAT.add_products(ledger.products, log))
+
+
+def run_update_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the catalogue with the valid update requests of the product log applied."""
+    return _change_products(spark, ledger_dir, requests_dir, lambda ledger, log: CAT.update_products(ledger.products, log))
+
+
+def run_delete_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the catalogue without the products the delete requests may remove."""
+    return _change_products(
+        spark, ledger_dir, requests_dir, lambda ledger, log: CAT.delete_products(ledger.products, log, ledger.sale_items)
     )
-    return products
 
 
-def run_add_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The customers with the valid add requests of the customer log added."""
-    ledger = load_ledger(spark, ledger_dir)
-    customers, _ = CUS.add_customers(ledger.customers, load_requests(spark, ledger_dir, "customer_requests"))
-    return customers
+def run_add_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the customers with the valid add requests of the customer log added."""
+    return _change_customers(spark, ledger_dir, requests_dir, lambda ledger, log: CUS.add_customers(ledger.customers, log))
 
 
-def run_update_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The customers with the valid update requests of the customer log applied."""
-    ledger = load_ledger(spark, ledger_dir)
-    customers, _ = CUS.update_customers(
-        ledger.customers, load_requests(spark, ledger_dir, "customer_requests")
+def run_update_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the customers with the valid update requests of the customer log applied."""
+    return _change_customers(spark, ledger_dir, requests_dir, lambda ledger, log: CUS.update_customers(ledger.customers, log))
+
+
+def run_delete_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
+    """Publish the customers without those the delete requests may remove."""
+    return _change_customers(
+        spark, ledger_dir, requests_dir, lambda ledger, log: CUS.delete_customers(ledger.customers, log, ledger.sales)
     )
-    return customers
 
 
-def run_delete_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """The customers without those the delete requests may remove."""
-    ledger = load_ledger(spark, ledger_dir)
-    customers, _ = CUS.delete_customers(
-        ledger.customers, load_requests(spark, ledger_dir, "customer_requests"), ledger.sales
+def run_merge_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """Merge customers registered twice under one e-mail address and publish the ledger."""
+    merged, customers, sales = merge_customers(load_ledger(spark, ledger_dir))
+    version = publish_change(
+        spark, "merged", ledger_dir, {"customers": customers, "sale_headers": sales, "merged_customers": merged},
+        kept=("products", "sale_items", "payments"),
     )
-    return customers
+    return spark.read.parquet(f"{version}/merged_customers.parquet")
 
 
 def run_assign_ids(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -110,46 +132,34 @@ def run_sale_amount_mismatches(spark: SparkSession, ledger_dir: str) -> DataFram
     return INT.sale_amount_mismatches(load_ledger(spark, ledger_dir))
 
 
-def _catalogue(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
-    ledger = load_ledger(spark, ledger_dir)
-    requests = load_requests(spark, requests_dir or ledger_dir, "product_requests")
-    return CAT.apply_product_log(ledger.products, requests, ledger.sale_items)
+def _apply_product_log(ledger: S.Ledger, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return CAT.apply_product_log(ledger.products, log, ledger.sale_items)
+
+
+def _apply_customer_log(ledger: S.Ledger, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return CUS.apply_customer_log(ledger.customers, log, ledger.sales)
 
 
 def run_catalogue_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the product log and publish the new catalogue with the refused requests."""
-    products, rejects = _catalogue(spark, ledger_dir, requests_dir)
-    version = publish_change(
-        spark, "catalogue", ledger_dir, {"products": products, "catalogue_rejects": rejects},
-        kept=("customers", "sale_headers", "sale_items", "payments"),
-    )
-    return read_version_table(spark, version, "products", S.PRODUCTS)
+    return _change_products(spark, ledger_dir, requests_dir, _apply_product_log)
 
 
-def run_catalogue_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_catalogue_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Product requests the catalogue batch refuses, with the first reason."""
-    return _catalogue(spark, ledger_dir)[1]
-
-
-def _customer_log(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None):
-    ledger = load_ledger(spark, ledger_dir)
-    requests = load_requests(spark, requests_dir or ledger_dir, "customer_requests")
-    return CUS.apply_customer_log(ledger.customers, requests, ledger.sales)
+    log = load_requests(spark, requests_dir or ledger_dir, "product_requests")
+    return _apply_product_log(load_ledger(spark, ledger_dir), log)[1]
 
 
 def run_customer_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the customer log and publish the new customer table with the refused requests."""
-    customers, rejects = _customer_log(spark, ledger_dir, requests_dir)
-    version = publish_change(
-        spark, "customers", ledger_dir, {"customers": customers, "customer_rejects": rejects},
-        kept=("products", "sale_headers", "sale_items", "payments"),
-    )
-    return read_version_table(spark, version, "customers", S.CUSTOMERS)
+    return _change_customers(spark, ledger_dir, requests_dir, _apply_customer_log)
 
 
-def run_customer_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_customer_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Customer requests the customer batch refuses, with the first reason."""
-    return _customer_log(spark, ledger_dir)[1]
+    log = load_requests(spark, requests_dir or ledger_dir, "customer_requests")
+    return _apply_customer_log(load_ledger(spark, ledger_dir), log)[1]
 
 
 def run_quarantine_violations(spark: SparkSession, ledger_dir: str) -> DataFrame:

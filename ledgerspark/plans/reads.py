@@ -13,30 +13,43 @@ from ledgerspark.operators import receivables as R
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
 from ledgerspark.operators import statements as ST
+from ledgerspark.operators.baskets import bought_together
 from ledgerspark.sources.ledger_io import load_ledger, read_table
 
 # The customer whose sales the sale detail job lists.
 DETAIL_CUSTOMER_ID = 1
 
 
-def run_sales_in_period(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def _period_ledger(spark: SparkSession, ledger_dir: str, start: str | None, end: str | None, as_of: str) -> S.Ledger:
+    """The ledger with only the period's months of sales, where they are stored by month."""
+    first, last = SA.period_bounds(start, end, as_of)
+    return load_ledger(spark, ledger_dir, (f"{first:%Y-%m}", f"{last:%Y-%m}"))
+
+
+def run_sales_in_period(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None, customer_id: int | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """Counted sales of the 31 dates ending on as_of's date."""
-    return SA.sales_in_period(load_ledger(spark, ledger_dir).sales)
+    return SA.sales_in_period(_period_ledger(spark, ledger_dir, start, end, as_of).sales, start, end, customer_id, as_of)
 
 
-def run_sales_today(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_sales_today(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """Revenue and number of counted sales on as_of's date."""
-    return SA.sales_today(load_ledger(spark, ledger_dir).sales)
+    return SA.sales_today(load_ledger(spark, ledger_dir).sales, as_of)
 
 
-def run_sales_month_to_date(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_sales_month_to_date(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """Revenue of counted sales from the first of as_of's month on."""
-    return SA.sales_month_to_date(load_ledger(spark, ledger_dir).sales)
+    return SA.sales_month_to_date(load_ledger(spark, ledger_dir).sales, as_of)
 
 
-def run_period_summary(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_period_summary(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None, customer_id: int | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """Revenue, number of sales and average ticket of the default period."""
-    return SA.period_summary(load_ledger(spark, ledger_dir).sales)
+    return SA.period_summary(_period_ledger(spark, ledger_dir, start, end, as_of).sales, start, end, customer_id, as_of)
 
 
 def run_sales_by_day(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -54,25 +67,34 @@ def run_sales_with_customer(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return SA.sales_with_customer(load_ledger(spark, ledger_dir))
 
 
-def run_recent_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_recent_sales(spark: SparkSession, ledger_dir: str, n: int = 8) -> DataFrame:
     """The eight newest counted sales for the dashboard."""
-    return SA.recent_sales(load_ledger(spark, ledger_dir))
+    return SA.recent_sales(load_ledger(spark, ledger_dir), n)
 
 
-def run_sales_history(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_sales_history(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None, customer_id: int | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """Counted sales of the default period with customer names, newest first."""
-    return SA.sales_history(load_ledger(spark, ledger_dir))
+    return SA.sales_history(_period_ledger(spark, ledger_dir, start, end, as_of), start, end, customer_id, as_of)
 
 
-def run_product_sales(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_product_sales(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None, customer_id: int | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """Units and line revenue per stored product name over the default period."""
-    return SA.product_sales(load_ledger(spark, ledger_dir))
+    return SA.product_sales(_period_ledger(spark, ledger_dir, start, end, as_of), start, end, customer_id, as_of)
 
 
-def run_sale_detail(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Lines of every sale of one customer."""
+def run_sale_detail(
+    spark: SparkSession, ledger_dir: str, customer_id: int = DETAIL_CUSTOMER_ID, sale_id: int | None = None
+) -> DataFrame:
+    """Lines of one sale, or of every sale of one customer."""
+    chosen = F.col("customer_id") == customer_id if sale_id is None else F.col("sale_id") == sale_id
     ledger = load_ledger(spark, ledger_dir)
-    ids = ledger.sales.filter(F.col("customer_id") == DETAIL_CUSTOMER_ID).select("sale_id")
+    ids = ledger.sales.filter(chosen).select("sale_id")
     return SA.sale_detail(ledger, ids)
 
 
@@ -81,9 +103,9 @@ def run_stock_status(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return I.stock_status(load_ledger(spark, ledger_dir).products)
 
 
-def run_search_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_search_products(spark: SparkSession, ledger_dir: str, text: str | None = None) -> DataFrame:
     """The catalogue with stock classes (no search text), by name."""
-    return I.search_products(load_ledger(spark, ledger_dir).products)
+    return I.search_products(load_ledger(spark, ledger_dir).products, text)
 
 
 def run_sellable_products(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -96,19 +118,19 @@ def run_stock_alert_counts(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return I.stock_alert_counts(load_ledger(spark, ledger_dir).products)
 
 
-def run_stock_alerts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_stock_alerts(spark: SparkSession, ledger_dir: str, n: int = 10) -> DataFrame:
     """The ten lowest-stock products at or below their minimum."""
-    return I.stock_alerts(load_ledger(spark, ledger_dir).products)
+    return I.stock_alerts(load_ledger(spark, ledger_dir).products, n)
 
 
-def run_search_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_search_customers(spark: SparkSession, ledger_dir: str, text: str | None = None) -> DataFrame:
     """The customer directory (no search text), by name."""
-    return C.search_customers(load_ledger(spark, ledger_dir).customers)
+    return C.search_customers(load_ledger(spark, ledger_dir).customers, text)
 
 
-def run_customer_debts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_customer_debts(spark: SparkSession, ledger_dir: str, text: str | None = None) -> DataFrame:
     """Every customer with the sum of their open invoice balances."""
-    return C.customer_debts(load_ledger(spark, ledger_dir))
+    return C.customer_debts(load_ledger(spark, ledger_dir), text)
 
 
 def run_paid_per_invoice(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -133,14 +155,16 @@ def run_receivables_by_customer(spark: SparkSession, ledger_dir: str) -> DataFra
     return R.receivables_by_customer(load_ledger(spark, ledger_dir))
 
 
-def run_receivables_aging(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_receivables_aging(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """Open invoices with age in days and aging band, oldest first."""
-    return R.receivables_aging(load_ledger(spark, ledger_dir))
+    return R.receivables_aging(load_ledger(spark, ledger_dir), as_of)
 
 
-def run_overdue_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_overdue_invoices(
+    spark: SparkSession, ledger_dir: str, days: int = 30, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
     """Open invoices older than 30 whole days, oldest first."""
-    return R.overdue_invoices(load_ledger(spark, ledger_dir))
+    return R.overdue_invoices(load_ledger(spark, ledger_dir), as_of=as_of, days=days)
 
 
 def run_payable_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -148,14 +172,14 @@ def run_payable_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return R.payable_invoices(load_ledger(spark, ledger_dir))
 
 
-def run_payment_history(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_payment_history(spark: SparkSession, ledger_dir: str, n: int = 50) -> DataFrame:
     """The 50 newest payments of existing sales with the customer's name."""
-    return R.payment_history(load_ledger(spark, ledger_dir))
+    return R.payment_history(load_ledger(spark, ledger_dir), n)
 
 
-def run_aging_band_counts(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_aging_band_counts(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """Open invoices and balance in each of the three aging bands."""
-    return R.aging_band_counts(load_ledger(spark, ledger_dir))
+    return R.aging_band_counts(load_ledger(spark, ledger_dir), as_of)
 
 
 def run_settle_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -164,9 +188,9 @@ def run_settle_invoices(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return R.settle_invoices(ledger.sales, ledger.payments)
 
 
-def run_dashboard(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_dashboard(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """The six headline figures of the shop in one row."""
-    return P.dashboard(load_ledger(spark, ledger_dir))
+    return P.dashboard(load_ledger(spark, ledger_dir), as_of)
 
 
 def run_ledger_overview(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -174,9 +198,12 @@ def run_ledger_overview(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return P.ledger_overview(load_ledger(spark, ledger_dir))
 
 
-def run_format_report(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_format_report(
+    spark: SparkSession, ledger_dir: str, start: str | None = None, end: str | None = None, customer_id: int | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """The default period's sales history as text for people."""
-    return P.format_sales_history(SA.sales_history(load_ledger(spark, ledger_dir)))
+    return P.format_sales_history(SA.sales_history(_period_ledger(spark, ledger_dir, start, end, as_of), start, end, customer_id, as_of))
 
 
 def run_customer_statement(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -189,9 +216,11 @@ def run_payment_method_mix(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return ST.payment_method_mix(load_ledger(spark, ledger_dir).sales)
 
 
-def run_stale_stock(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_stale_stock(
+    spark: SparkSession, ledger_dir: str, days: int = ST.STALE_DAYS, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
     """Products with stock but no counted sale in the last 90 days."""
-    return ST.stale_stock(load_ledger(spark, ledger_dir))
+    return ST.stale_stock(load_ledger(spark, ledger_dir), as_of, days)
 
 
 def run_sales_by_hour(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -199,9 +228,12 @@ def run_sales_by_hour(spark: SparkSession, ledger_dir: str) -> DataFrame:
     return ST.sales_by_hour(load_ledger(spark, ledger_dir).sales)
 
 
-def run_top_customers(spark: SparkSession, ledger_dir: str) -> DataFrame:
+def run_top_customers(
+    spark: SparkSession, ledger_dir: str, n: int = 20, start: str | None = None, end: str | None = None,
+    as_of: str = S.DEFAULT_AS_OF,
+) -> DataFrame:
     """The 20 customers with the most counted revenue in the default period."""
-    return ST.top_customers(load_ledger(spark, ledger_dir))
+    return ST.top_customers(_period_ledger(spark, ledger_dir, start, end, as_of), n, start, end, as_of)
 
 
 def run_restock_plan(
@@ -225,3 +257,8 @@ def run_daily_takings(spark: SparkSession, ledger_dir: str) -> DataFrame:
 def run_receivables_trend(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
     """What credit sales owed at each month's end, per aging band."""
     return PL.receivables_trend(load_ledger(spark, ledger_dir), as_of)
+
+
+def run_bought_together(spark: SparkSession, ledger_dir: str, min_sales: int = 2) -> DataFrame:
+    """Pairs of products bought together, and how much more often than by chance."""
+    return bought_together(load_ledger(spark, ledger_dir), min_sales)

@@ -154,7 +154,8 @@ def new_version_name() -> str:
 def _write_table(df: DataFrame, path: str, table: str) -> None:
     if table == "sale_headers":
         (
-            df.withColumn(SALES_PARTITION, F.date_format("sold_at", "yyyy-MM"))
+            df.withColumn(SALES_PARTITION, F.substring(F.col("sold_at").cast("string"), 1, 7))
+            .hint("rebalance", F.col(SALES_PARTITION))  # few files a month, and large months split
             .write.mode("errorifexists")
             .partitionBy(SALES_PARTITION)
             .parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerspark.cli import jobs, main
 from tests.conftest import data_dir
 
@@ -17,3 +19,11 @@ def test_run_writes_the_result(spark, scratch):
     main(["dashboard", data_dir("sf0.001"), "--out", out])
     row = spark.read.parquet(out).first()
     assert row["sales_today"] >= 0
+
+
+def test_job_parameters(spark, scratch):
+    out = f"{scratch}/recent"
+    main(["recent_sales", data_dir("sf0.001"), "n=3", "--out", out])
+    assert spark.read.parquet(out).count() == 3
+    with pytest.raises(SystemExit):
+        main(["recent_sales", data_dir("sf0.001"), "colour=red"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerspark.operators import baskets as BA
 from ledgerspark.operators import customers as C
 from ledgerspark.operators import inventory as I
 from ledgerspark.operators import planning as PL
@@ -51,6 +52,7 @@ CASES = {
     "stale_stock": (reads.run_stale_stock, ST.STALE_STOCK_SQL),
     "sales_by_hour": (reads.run_sales_by_hour, ST.SALES_BY_HOUR_SQL),
     "top_customers": (reads.run_top_customers, ST.TOP_CUSTOMERS_SQL),
+    "bought_together": (reads.run_bought_together, BA.BOUGHT_TOGETHER_SQL),
     "restock_plan": (reads.run_restock_plan, PL.RESTOCK_PLAN_SQL),
     "customer_credit_limits": (reads.run_customer_credit_limits, PL.CUSTOMER_CREDIT_LIMITS_SQL),
     "daily_takings": (reads.run_daily_takings, PL.DAILY_TAKINGS_SQL),
@@ -68,3 +70,34 @@ def test_report_matches_reference_sql(spark, name, folder):
     expected = as_multiset(duck_for(path).execute(sql).fetchall())
     assert len(got) == len(expected)
     assert got == expected
+
+
+# How a report's rows follow each other, as an ORDER BY over its reference SQL.
+ORDERS = {
+    "search_products": "name, product_id",
+    "sellable_products": "name, product_id",
+    "customer_debts": "name, customer_id",
+    "sales_history": "sold_at DESC, sale_id DESC",
+    "overdue_invoices": "age_days DESC, sale_id DESC",
+    "payable_invoices": "(SELECT MIN(sold_at) FROM sale_headers h WHERE h.sale_id = q.sale_id), sale_id",
+}
+
+
+@pytest.mark.parametrize("name", sorted(ORDERS))
+def test_report_order(spark, name):
+    job, sql = CASES[name]
+    path = data_dir("sf0.01")
+    key = next(c for c in ORDERS[name].replace(")", " ").replace(",", " ").split()[::-1] if c.endswith("_id"))
+    got = [row[key] for row in job(spark, path).collect()]
+    ordered = duck_for(path).execute(f"SELECT {key} FROM ({sql}) q ORDER BY {ORDERS[name]}").fetchall()
+    assert got and got == [row[0] for row in ordered]
+
+
+def test_jobs_take_their_period_and_customer(spark):
+    path = data_dir("sf0.01")
+    rows = reads.run_sales_in_period(spark, path, start="2024-03-05", end="2024-04-02", customer_id=3).collect()
+    want = duck_for(path).execute(
+        "SELECT sale_id FROM sale_headers WHERE status <> 'anulada' AND customer_id = 3 "
+        "AND sold_at >= '2024-03-05' AND sold_at < '2024-04-03'"
+    ).fetchall()
+    assert want and sorted(r["sale_id"] for r in rows) == sorted(r[0] for r in want)
