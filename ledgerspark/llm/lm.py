@@ -2,13 +2,14 @@
 
 Counts of words and word pairs over all training documents are quantised to
 powers of two: a count of 2^j or more is stored as the j levels 1 to j. The
-levels go into one bit filter of bounded size, which is broadcast. A count is
-read back by probing level 1, 2, ... until one is missing, and a pair's share of
-its first word is smoothed with the second word's own probability.
-
-Beside it stands the exact add-one word score. Words more frequent than a fixed
-share of all tokens, whose number is therefore bounded, are looked up in the
-task; only the rarer words of a document are shuffled to meet their counts.
+levels go into a bit filter that grows with the counts and is cut by gram hash
+into shards of bounded size. Texts are held in blocks; each block sends its
+distinct grams to their shards and gets their levels back. A level is read by
+probing level 1, 2, ... until one is missing, and a pair's share of its first
+word is smoothed with the second word's own probability.
+
+Beside it stands the exact add-one word score, from the words' exact counts,
+which the shards return with the levels.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import tables as T
-from ledgerspark.llm.bitfilter import bits_for, gather, hit
+from ledgerspark.llm.bitfilter import bits_for, hit, positions
 from ledgerspark.operators.common import materialize
 
-BITS_PER_ENTRY, MOST_BITS = 12, 1 << 29  # the filter takes 64 MB at most
-COMMON_SHARE = 200_000  # a word is common when it is more than one token in so many
+BITS_PER_ENTRY = 12
+SHARD_ENTRIES = 2_000_000  # levels in one shard of the filter
+SHARD_BLOCKS = 4  # there are as many shards as this share of the blocks, so that none is asked too much
+LEAST_SHARDS = 32
+BLOCK_TOKENS = 1_000_000
 PAIR_WEIGHT = 0.1
 FLUSH_TOKENS = 2_000_000
 END = xxhash.xxh64_intdigest(b"", 42) | 1
@@ -82,6 +85,76 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def text_blocks(docs: DataFrame) -> DataFrame:
+    """Texts by the million tokens: their ids and sizes, the distinct words and each token's place among them."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 33
+        ids, held, tokens = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            word, at = np.unique(np.concatenate(held), return_inverse=True)
+            size = np.fromiter(map(len, held), np.int64, len(held))
+            row = block, ids, size.tobytes(), word.tobytes(), at.astype(np.uint32).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+
+        for b in batches:
+            for doc, raw in zip(b.column("doc_id").to_pylist(), T.utf8(b, "text")):
+                ids.append(doc)
+                held.append(token_hashes(raw))
+                tokens += len(held[-1])
+                if tokens >= BLOCK_TOKENS:
+                    yield flush()
+                    block, ids, held, tokens = block + 1, [], [], 0
+        if held:
+            yield flush()
+
+    names = ["block", "doc_ids", "sizes", "words", "at"]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
+    schema = "block long, doc_ids array<long>, sizes binary, words binary, at binary"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, schema)
+
+
+def block_grams(words: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct grams, words first, and where each token and each pair stands among them."""
+    word, token = np.frombuffer(words, np.uint64), np.frombuffer(at, np.uint32)
+    pair, to = np.unique(pair_hashes(word[token]), return_inverse=True)
+    return np.concatenate([word, pair]), token, to + len(word)
+
+
+def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that holds some of ``grams``, with their places in order."""
+    shard = (level_hashes(grams, 0) >> np.uint64(32)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    return ((s, order[cuts[s] : cuts[s + 1]]) for s in np.flatnonzero(np.diff(cuts)).tolist())
+
+
+def joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
+def levels_of(n: np.ndarray) -> np.ndarray:
+    """How many levels a count is stored as."""
+    return np.frexp(n.astype(float))[1] - 1
+
+
+def shard_filter(grams: np.ndarray, n: np.ndarray, bits: int) -> np.ndarray:
+    """Bytes of the filter that holds every level of ``grams``."""
+    marks, level = np.zeros(bits, bool), levels_of(n)
+    for k in range(1, level.max(initial=0) + 1):
+        marks[positions(level_hashes(grams[level >= k], k), bits)] = True
+    return np.packbits(marks, bitorder="little")
+
+
+def read_levels(marks: np.ndarray, grams: np.ndarray, bits: int, top: int) -> np.ndarray:
+    found, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+    for k in range(1, top + 1):
+        alive = alive[hit(marks, level_hashes(grams[alive], k), bits)]
+        found[alive] = k
+    return found
+
+
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score each row of ``docs`` by a model of all ``training`` texts.
 
@@ -90,92 +163,95 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     probability) and ``score`` (the filter model's). NULL texts read as empty;
     without training texts every token is equally unlikely.
     """
-    spark = docs.sparkSession
     is_word = F.col("gram") % 2 != 0
     # Pairs seen once say nothing that the level 0 of an absent pair does not.
     counts = materialize(gram_counts(training).where(is_word | (F.col("n") > 1)))
-    level = F.floor(F.log2("n")).cast("int")
+    level = F.length(F.bin("n")) - 1
     shape = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     total = sum(r["n"] for r in shape if r["word"])
     distinct = sum(r["grams"] for r in shape if r["word"])
-
-    def entries(lowest: int) -> int:
-        return sum(r["grams"] * max(0, r["level"] - lowest) for r in shape)
-
-    # Levels up to `lowest` are left out when the others alone fill the filter.
-    lowest = next(x for x in range(65) if BITS_PER_ENTRY * entries(x) <= MOST_BITS)
-    bits = bits_for(entries(lowest), BITS_PER_ENTRY, MOST_BITS)
-    top = max([r["level"] for r in shape], default=0) - lowest
+    top = max([r["level"] for r in shape], default=0)
     # What a level stands for: the mean count of its words, or of its pairs.
-    means = np.zeros((2, max(top, 0) + 1))
-    for kind in (0, 1):
-        for k in range(means.shape[1]):
-            own = [r for r in shape if r["word"] == bool(kind) and (r["level"] - lowest == k or k == 0 and r["level"] <= lowest)]
-            means[kind, k] = sum(r["n"] for r in own) / max(1, sum(r["grams"] for r in own)) if k or kind and lowest else 0.5 * kind
-
-    def stored(b: pd.DataFrame) -> np.ndarray:
-        grams, n = b["gram"].to_numpy(np.int64).view(np.uint64), b["level"].to_numpy()
-        return level_hashes(np.repeat(grams, n), np.arange(n.sum()) - np.repeat(n.cumsum() - n, n) + 1)
-
-    kept = counts.select("gram", (level - lowest).alias("level")).where("level > 0")
-    marks = spark.sparkContext.broadcast(gather(kept, stored, bits))
-    common = counts.where(is_word & (F.col("n") * COMMON_SHARE > total)).toPandas().sort_values("gram")
-    table = spark.sparkContext.broadcast((common["gram"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-
-    def levels(grams: np.ndarray) -> np.ndarray:
-        found, alive = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for k in range(1, top + 1):
-            alive = alive[hit(marks.value, level_hashes(grams[alive], k), bits)]
-            if not len(alive):
-                break
-            found[alive] = k
-        return found
-
-    def model(tokens: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after the one before it."""
-        word, at = np.unique(tokens, return_inverse=True)
-        seen = means[1][levels(word)]
-        before = np.concatenate([seen[np.searchsorted(word, np.uint64(END))][None], seen[at][:-1]])
-        pair, to = np.unique(pair_hashes(tokens), return_inverse=True)
-        alone = (seen[at] + 1) / (total + distinct + 1)
-        share = np.minimum(1, means[0][levels(pair)][to] / np.maximum(before, 1))
-        return np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * alone)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 33
-        known, known_n = table.value
-        for batch in batches:
-            for i in range(0, batch.num_rows, 500):
-                b = batch.slice(i, 500)
-                texts = [token_hashes(raw) for raw in T.utf8(b, "text")]
-                size = np.fromiter(map(len, texts), np.int64, len(texts))
-                start = size.cumsum() - size
-                tokens = np.concatenate(texts)
-                at = np.minimum(np.searchsorted(known, tokens.view(np.int64)), max(0, len(known) - 1))
-                is_common = known[at] == tokens.view(np.int64) if len(known) else np.zeros(len(tokens), bool)
-                exact = np.where(is_common, np.log10(known_n[at] + 1.0), 0) if len(known) else np.zeros(len(tokens))
-                rare = np.split(tokens.view(np.int64)[~is_common], np.add.reduceat(~is_common, start, dtype=np.int64).cumsum()[:-1])
-                columns = [
-                    np.arange(row, row + len(texts)), b.column("doc_id"), size, np.add.reduceat(is_common, start, dtype=np.int64),
-                    np.add.reduceat(exact, start), np.add.reduceat(model(tokens), start), pa.array(rare, pa.list_(pa.int64())),
-                ]
-                row += len(texts)
-                yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names)
-
-    schema = "row long, doc_id long, n_tokens long, n_common long, common_sum double, score double, rare array<long>"
-    names = [c.split()[0] for c in schema.split(", ")]
-    rows = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema))
-    rare = rows.select("row", F.explode("rare").alias("gram")).join(counts.where(is_word), "gram")
-    sums = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_sum"))
-    zero = F.lit(0)
-    return rows.join(sums, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("common_sum") + F.coalesce("rare_sum", zero) - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        "score",
-    )
+    means = np.zeros((2, top + 1))
+    for r in shape:
+        means[int(r["word"]), r["level"]] = r["n"] / r["grams"]
+    means[:, 0] = 0, 0.5
+
+    blocks = materialize(text_blocks(docs))
+    entries = sum(r["grams"] * r["level"] for r in shape)
+    shards = max(LEAST_SHARDS, -(-entries // SHARD_ENTRIES), blocks.count() // SHARD_BLOCKS)
+    bits = bits_for(-(-entries // shards), BITS_PER_ENTRY, 1 << 32)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts in one row for each shard."""
+
+        def flush() -> pa.RecordBatch:
+            part = pa.Table.from_batches(held)
+            gram, n = (part.column(c).to_numpy() for c in ("gram", "n"))
+            rows = [(s, gram[i].tobytes(), n[i].tobytes()) for s, i in by_shard(gram.view(np.uint64), shards)]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "grams", "n"])
+
+        held: list[pa.RecordBatch] = []
+        for b in batches:
+            if b.num_rows:
+                held.append(b)
+            if sum(x.num_rows for x in held) > FLUSH_TOKENS:
+                yield flush()
+                held.clear()
+        if held:
+            yield flush()
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct grams in one row for each shard."""
+        for b in batches:
+            for block, words, at in zip(*(b.column(c) for c in ("block", "words", "at"))):
+                grams, _, _ = block_grams(words.as_py(), at.as_py())
+                rows = [(s, block.as_py(), grams[i].tobytes()) for s, i in by_shard(grams, shards)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "grams"])
+
+    def answer(own: pa.Table, asked: pa.Table) -> pa.Table:
+        """The levels of the grams asked for, and the exact counts of the words among them."""
+        grams, n = joined(own.column("grams"), np.uint64), joined(own.column("n"), np.int64)
+        marks = shard_filter(grams, n, bits)
+        words = np.flatnonzero(grams & np.uint64(1))
+        words = words[grams[words].argsort()]
+        known, known_n = np.append(grams[words], np.uint64(0)), np.append(n[words], 0)
+        rows = []
+        for shard, block, raw in zip(*(asked.column(c).to_pylist() for c in ("shard", "block", "grams"))):
+            grams = np.frombuffer(raw, np.uint64)
+            word = grams[grams & np.uint64(1) == 1]
+            at = np.searchsorted(known[:-1], word)
+            rows.append((block, shard, read_levels(marks, grams, bits, top).tobytes(), np.where(known[at] == word, known_n[at], 0).tobytes()))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, answer_types)], ["block", "shard", "levels", "n"])
+
+    def score(own: pa.Table, answers: pa.Table) -> pa.Table:
+        (block,) = own.to_pylist()
+        grams, token, pair = block_grams(block["words"], block["at"])
+        level, n = np.zeros(len(grams), np.uint8), np.zeros(len(grams), np.int64)
+        places = dict(by_shard(grams, shards))
+        for shard, levels, exact in zip(*(answers.column(c).to_pylist() for c in ("shard", "levels", "n"))):
+            at = places[shard]
+            level[at] = np.frombuffer(levels, np.uint8)
+            n[at[grams[at] & np.uint64(1) == 1]] = np.frombuffer(exact, np.int64)
+        seen = means[1][level[token]]
+        before = np.roll(seen, 1)  # a block's last token is an end, which its first one follows
+        alone = (seen + 1) / (total + distinct + 1)
+        share = np.minimum(1, means[0][level[pair]] / np.maximum(before, 1))
+        size = np.frombuffer(block["sizes"], np.int64)
+        start = size.cumsum() - size
+        columns = [
+            pa.array(block["doc_ids"], pa.int64()), size, np.add.reduceat(n[token] > 0, start, dtype=np.int64), np.full(len(size), total, np.int64),
+            np.add.reduceat(np.log10((n[token] + 1) / (total + distinct + 1)), start),
+            np.add.reduceat(np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * alone), start),
+        ]
+        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    answer_types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
+    stored = counts.mapInArrow(deal, "shard int, grams binary, n binary").groupBy("shard")
+    asked = blocks.select("block", "words", "at").mapInArrow(ask, "shard int, block long, grams binary").groupBy("shard")
+    answers = stored.cogroup(asked).applyInArrow(answer, "block long, shard int, levels binary, n binary")
+    schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 
 def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,6 +217,17 @@ def test_language_scores(docs, no_docs):
     assert lm.score_texts(no_docs, docs).count() == 0
 
 
+def test_language_scores_keep_every_level_in_many_shards(spark, monkeypatch):
+    texts = [" ".join(f"w{i}" for i in range(k, k + 2000)) for k in range(0, 16000, 2000) for _ in range(2)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = [(k, f"w{k} w{k + 1}" if k % 2 else f"w{k} w{k + 3}") for k in range(10, 1010)]
+    monkeypatch.setattr(lm, "SHARD_ENTRIES", 500)
+    monkeypatch.setattr(lm, "BLOCK_TOKENS", 700)
+    score = {r["doc_id"]: r["score"] for r in lm.score_texts(spark.createDataFrame(pairs, "doc_id long, text string"), training).collect()}
+    seen, unseen = (np.array([score[k] for k, _ in pairs if k % 2 == odd]) for odd in (1, 0))
+    assert len(score) == 1000 and seen.min() > np.quantile(unseen, 0.9) + 1
+
+
 def test_piece_codes_equal_the_library(docs, no_docs):
     from sentencepiece import SentencePieceProcessor
 
