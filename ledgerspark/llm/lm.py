@@ -1,7 +1,7 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 Counts of words and word pairs over all training documents are quantised to
-powers of two: a count of 2^j or more is stored as the j levels 1 to j. The
+powers of two: a count of 2^j or more is stored as the levels 1 to j + 1. The
 levels go into a bit filter that grows with the counts and is cut by gram hash
 into shards of bounded size. Texts are held in blocks; each block sends its
 distinct grams to their shards and gets their levels back. A level is read by
@@ -136,7 +136,7 @@ def joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 
 def levels_of(n: np.ndarray) -> np.ndarray:
     """How many levels a count is stored as."""
-    return np.frexp(n.astype(float))[1] - 1
+    return np.frexp(n.astype(float))[1]
 
 
 def shard_filter(grams: np.ndarray, n: np.ndarray, bits: int) -> np.ndarray:
@@ -164,9 +164,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     without training texts every token is equally unlikely.
     """
     is_word = F.col("gram") % 2 != 0
-    # Pairs seen once say nothing that the level 0 of an absent pair does not.
-    counts = materialize(gram_counts(training).where(is_word | (F.col("n") > 1)))
-    level = F.length(F.bin("n")) - 1
+    counts = materialize(gram_counts(training))
+    level = F.length(F.bin("n"))
     shape = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
     total = sum(r["n"] for r in shape if r["word"])
     distinct = sum(r["grams"] for r in shape if r["word"])
@@ -175,7 +174,6 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     means = np.zeros((2, top + 1))
     for r in shape:
         means[int(r["word"]), r["level"]] = r["n"] / r["grams"]
-    means[:, 0] = 0, 0.5
 
     blocks = materialize(text_blocks(docs))
     entries = sum(r["grams"] * r["level"] for r in shape)

@@ -228,6 +228,13 @@ def test_language_scores_keep_every_level_in_many_shards(spark, monkeypatch):
     assert len(score) == 1000 and seen.min() > np.quantile(unseen, 0.9) + 1
 
 
+def test_language_scores_know_what_was_seen_once(spark):
+    training = spark.createDataFrame([(1, PROSE)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "old town"), (2, "town old"), (3, "new city")], "doc_id long, text string")
+    score = {r["doc_id"]: r["score"] for r in lm.score_texts(docs, training).collect()}
+    assert score[1] > score[2] + 0.3 and score[2] > score[3] + 0.3
+
+
 def test_piece_codes_equal_the_library(docs, no_docs):
     from sentencepiece import SentencePieceProcessor
 
