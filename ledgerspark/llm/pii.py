@@ -19,7 +19,15 @@ from ledgerspark.llm import tables as T
 
 ROUNDS = 12
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
-CREDENTIAL = r"(?<![\p{L}\p{N}])(?i:password|passwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[A-Za-z0-9+/_-]{8,128}"
+# A credential ends at its closing quote, or at white space when it has none.
+SECRET = "|".join((
+    r"\"(?=(?:[^\"\\\r\n]|\\.){8})(?:[^\"\\\r\n]++|\\.)++(?=\")",
+    r"'(?=(?:[^'\\\r\n]|\\.){8})(?:[^'\\\r\n]++|\\.)++(?=')",
+    r"\\[\"'].{8,}?(?=\\[\"'])",  # quotes that are themselves escaped
+    r"(?:\"(?![^\"\r\n]*\")|'(?![^'\r\n]*')|(?!\\?[\"']))(?=\S{8})\S*[^\s\"'\\]",
+))
+CREDENTIAL = rf"(?<![\p{{L}}\p{{N}}])(?i:password|passwd|token|secret|api[_-]?key)(?:\\?[\"'])?\s{{0,3}}[=:]\s{{0,3}}(?:{SECRET})"
+BEFORE_SECRET = r"^([^=:]*[=:]\s*(?:\\?[\x22\x27])?)"
 CLOUD_KEY = r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
 DATE = r"(?<![\p{L}\p{N}./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\p{L}\p{N}/-]|\.\d)"
@@ -97,13 +105,15 @@ def _pseudonym(key: str) -> str:
         inside = f"IF(y BETWEEN 0 AND {a * b - 1}, {_permuted(key, 'date', f'y div {b}', f'y % {b}', str(a), str(b), moved)}, m)"
         return f"coalesce({_let('y', day, inside)}, m)"
 
-    secret = f"substr(repeat({_keyed(key, "'secret'", 'v')}, 2), 1, length(v))"
-    credential = f"concat(regexp_extract(m, r'^(.*?[=:][^A-Za-z0-9+/_-]*)', 1), {_let('v', "regexp_extract(m, r'([A-Za-z0-9+/_-]+)$', 1)", secret)})"
+    # As many characters as the value has, 64 from each hash.
+    stream = "array_join(transform(sequence(0, length(v) div 64), i -> sha2(concat(h, i), 256)), '')"
+    secret = f"substr({_let('h', _keyed(key, "'secret'", 'v'), stream)}, 1, length(v))"
+    credential = _let("b", f"regexp_extract(m, r'{BEFORE_SECRET}', 1)", f"concat(b, {_let('v', 'substr(m, length(b) + 1)', secret)})")
     mail = f"concat('user', substr({_keyed(key, "'mail'", 'lower(m)')}, 1, 12), '@mail.example')"
     return f"""CASE
+        WHEN m RLIKE '[=:]' THEN {credential}
         WHEN m LIKE '%@%' THEN {mail}
         WHEN m RLIKE '^A[KS]IA' THEN concat(substr(m, 1, 4), upper(substr({_keyed(key, "'secret'", 'm')}, 1, 16)))
-        WHEN m RLIKE '^[A-Za-z]' THEN {credential}
         WHEN m RLIKE r'^\\d{{1,3}}(\\.\\d{{1,3}}){{3}}$' THEN {address}
         WHEN m RLIKE r'^\\d{{4}}-\\d\\d-\\d\\d$' THEN {date('yyyy-MM-dd')}
         WHEN m RLIKE r'^\\d\\d/\\d\\d/\\d{{4}}$' THEN {date('dd/MM/yyyy')}

@@ -132,6 +132,25 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, docs, no_docs):
     assert pii.pseudonymise(no_docs, "key").count() == 0
 
 
+def test_credentials_are_replaced_whole(spark):
+    # All credentials here are made up for the test.
+    long, signed = "Ab3" * 70, "eyJhbGciOi.eyJzdWIiOiIx.c2lnbmF0dXJl-_"
+    cases = [
+        (f"token={long} end", "token=", 210, " end"), (f"token: {signed}\nend", "token: ", len(signed), "\nend"),
+        ("password=p@ssw0rd end", "password=", 8, " end"), ('{"token":"a b,c.d!e","n":1}', '{"token":"', 9, '","n":1}'),
+        (r'"secret": "abc\"defgh", 1', '"secret": "', 10, '", 1'), (r'{\"token\":\"abcdefgh\",\"n\":1}', r'{\"token\":\"', 8, r'\",\"n\":1}'),
+        ("api_key='abcdefgh' end", "api_key='", 8, "' end"), ("curl -d 'password=abcdefgh' end", "curl -d 'password=", 8, "' end"),
+        ('password="abcdefgh end', 'password="', 8, " end"),
+    ]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id long, text string")
+    for r in pii.pseudonymise(docs, "key").collect():
+        text, before, n, after = cases[r["doc_id"]]
+        assert re.fullmatch(re.escape(before) + f"[0-9a-f]{{{n}}}" + re.escape(after), r["text"]), r["text"]
+    plain = ['"token":"dog","n":"something long"', "the token: a b"]
+    kept = pii.pseudonymise(spark.createDataFrame(list(enumerate(plain)), "doc_id long, text string"), "key")
+    assert sorted(r["text"] for r in kept.collect()) == plain
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("CAST(date_add(DATE'1990-01-01', CAST(id AS INT)) AS STRING)").alias("text"))
     out = [r["text"] for r in pii.pseudonymise(days, "key").collect()]
