@@ -105,6 +105,8 @@ def _pseudonym(key: str) -> str:
         inside = f"IF(y BETWEEN 0 AND {a * b - 1}, {_permuted(key, 'date', f'y div {b}', f'y % {b}', str(a), str(b), moved)}, m)"
         return f"coalesce({_let('y', day, inside)}, m)"
 
+    # Day first where that is a date, else month first.
+    slashed = f"IF(try_to_timestamp(m, 'dd/MM/yyyy') IS NULL, {date('MM/dd/yyyy')}, {date('dd/MM/yyyy')})"
     # As many characters as the value has, 64 from each hash.
     stream = "array_join(transform(sequence(0, length(v) div 64), i -> sha2(concat(h, i), 256)), '')"
     secret = f"substr({_let('h', _keyed(key, "'secret'", 'v'), stream)}, 1, length(v))"
@@ -116,7 +118,7 @@ def _pseudonym(key: str) -> str:
         WHEN m RLIKE '^A[KS]IA' THEN concat(substr(m, 1, 4), upper(substr({_keyed(key, "'secret'", 'm')}, 1, 16)))
         WHEN m RLIKE r'^\\d{{1,3}}(\\.\\d{{1,3}}){{3}}$' THEN {address}
         WHEN m RLIKE r'^\\d{{4}}-\\d\\d-\\d\\d$' THEN {date('yyyy-MM-dd')}
-        WHEN m RLIKE r'^\\d\\d/\\d\\d/\\d{{4}}$' THEN {date('dd/MM/yyyy')}
+        WHEN m RLIKE r'^\\d\\d/\\d\\d/\\d{{4}}$' THEN {slashed}
         WHEN m RLIKE r'^\\d\\d\\.\\d\\d\\.\\d{{4}}$' THEN {date('dd.MM.yyyy')}
         WHEN m RLIKE r'^\\d{{3}}-\\d\\d-\\d{{4}}$' THEN {_refilled('m', _digits(key, 'social', number))}
         WHEN m LIKE '+%' OR m LIKE '(%' OR length({number}) < 13 THEN {phone}

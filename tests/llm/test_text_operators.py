@@ -157,6 +157,13 @@ def test_dates_are_permuted_one_to_one(spark):
     assert len(set(out)) == 3000 and all(re.fullmatch(r"(19|20)\d\d-\d\d-\d\d", t) for t in out)
 
 
+def test_dates_with_the_month_first_are_replaced(spark):
+    days = [(d, f"04/{d}/1987") for d in range(13, 31)] + [(31, "04/31/1987"), (32, "25/04/1987")]
+    out = {r["doc_id"]: r["text"] for r in pii.pseudonymise(spark.createDataFrame(days, "doc_id long, text string"), "key").collect()}
+    assert out.pop(31) == "04/31/1987" and re.fullmatch(r"[0-3]\d/[01]\d/\d{4}", out.pop(32))
+    assert len(set(out.values()) - {t for _, t in days}) == 18 and all(re.fullmatch(r"(0\d|1[0-2])/[0-3]\d/\d{4}", t) for t in out.values())
+
+
 def test_packing_round_trip(docs, no_docs):
     from tokenizers import Tokenizer
 
