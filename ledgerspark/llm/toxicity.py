@@ -2,8 +2,9 @@
 
 A disguise ("1d10t", "i d i o t", "idioooot") is read as a noisy channel: each
 run of equal characters may stand for itself, for the letter it looks like, for
-fewer repeats or for nothing. Viterbi decoding picks the likeliest path through
-that lattice under a character trigram model learned from training texts. The
+fewer repeats or for nothing, and between spaced letters a word may end. Viterbi
+decoding picks the likeliest path through that lattice under a character trigram
+model learned from training texts. The
 restored words are then matched against words and word beginnings that mark the
 toxic texts among the training labels.
 """
@@ -33,10 +34,13 @@ LOOKALIKES = {
 SEPARATORS = "-_.*~'"
 PUNCTUATION = ".,;:!?\"'()[]{}<>#%&*$|-_…«»“”„"
 OPENING = PUNCTUATION.replace("$", "")  # a leading $ may be a letter
-LONGEST = 24
+CLOSING = "".join(c for c in PUNCTUATION if c not in "$|(")  # and so may these at the end
+LONGEST = 24  # letters of a disguised word, long runs counted as three
 SHORT = 40
-SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,23}(?![^\s.,;:!?])")
-DISGUISED = re.compile(r"[^\W\d_][0-9@$!|+(€.\-_*~]+[^\W\d_]|([^\W\d_])\1\1|[0-9@$][^\W\d_]{2}")
+SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?![^\s.,;:!?])")
+# Words with a letter and, anywhere, a look-alike, a separator or a repeated character; bare numbers are none.
+DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+(€.\-_*~']|.*(.)\1)", re.S)
+LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
 # Costs, as log probabilities, of writing a letter by its look-alike, repeating or inserting a character.
 SWAP, REPEAT, INSERT = math.log(0.3), math.log(0.2), math.log(0.05)
 
@@ -75,21 +79,34 @@ def _readings(run: str) -> list[tuple[str, float]]:
     return out or [(c, 0.0)]
 
 
-def restore(token: str, model: CharacterModel) -> str:
-    """The likeliest word behind ``token``: Viterbi over its last two letters."""
-    best = {"  ": (0.0, "")}
-    for run in re.finditer(r"(.)\1*", token):
-        following: dict[str, tuple[float, str]] = {}
-        for state, (score, word) in best.items():
+def restore(token: str, model: CharacterModel, spaced: bool = False) -> str:
+    """The likeliest word behind ``token``: Viterbi over its last two letters.
+
+    When the token's letters stood ``spaced``, a word may end after each of them.
+    """
+    best: dict[str, tuple[float, tuple]] = {"  ": (0.0, ())}
+    for run in re.finditer(r"(.)\1*", token, re.S):
+        following: dict[str, tuple[float, tuple]] = {}
+        for state, (score, path) in best.items():
             for text, cost in _readings(run.group()):
                 s, p = state, score + cost
                 for letter in text:
                     p += model.log(s, letter)
                     s = s[1] + letter
-                if s not in following or (p, word + text) > following[s]:
-                    following[s] = (p, word + text)
+                if s not in following or p > following[s][0]:
+                    following[s] = (p, (path, text))
+        if spaced:
+            ends = [(p + model.log(s, " "), path) for s, (p, path) in following.items() if s != "  "]
+            if ends:
+                p, path = max(ends, key=lambda e: e[0])
+                following["  "] = (p, (path, " "))
         best = following
-    return max((p + model.log(s, " "), word) for s, (p, word) in best.items())[1]
+    _, path = max(((p + (model.log(s, " ") if s != "  " else 0.0), path) for s, (p, path) in best.items()), key=lambda e: e[0])
+    parts = []
+    while path:
+        path, text = path
+        parts.append(text)
+    return "".join(reversed(parts)).strip()
 
 
 @dataclass
@@ -104,19 +121,31 @@ class ToxicityModel:
         """Summed weight of the three strongest signs among the plain and restored words."""
         low = text.lower()
         words = words_of(low)
-        spaced = {m.group().translate(BLANKS) for m in SPACED.finditer(low)}
-        hidden = {part for s in spaced for part in (s, s[1:], s[:-1])}  # a word of one letter may stand beside
-        hidden |= {w for w in words if 3 <= len(w) <= LONGEST and DISGUISED.search(w)}
-        for token in hidden:
-            if len(self.restored) > 200_000:
-                self.restored.clear()
-            if token not in self.restored:
-                self.restored[token] = restore(token, self.characters)
-            words.discard(token)
-            words.add(self.restored[token])
+        found = {w: self.weight(w) for w in words}
+        ends = {w.rstrip(CLOSING).lstrip(OPENING) for w in set(low.split())}
+        for token in words | ends:
+            if DISGUISED.search(token) and not found.get(token):
+                short = LONG_RUN.sub(r"\1\1\1", token)
+                if 3 <= len(short) <= LONGEST:
+                    found.pop(token, None)
+                    word = self.restored_word(short)
+                    found[word] = self.weight(word)
+        for s in {m.group().translate(BLANKS) for m in SPACED.finditer(low)}:
+            one = {self.restored_word(part) for part in (s, s[1:], s[:-1])} if len(s) <= LONGEST else set()
+            for word in one | set(restore(s, self.characters, spaced=True).split()):
+                found[word] = self.weight(word)
+        return sum(sorted(found.values())[-3:])
+
+    def weight(self, word: str) -> float:
         get = self.weights.get
-        found = [max(get(w, 0.0), get(w[:5] + "-", 0.0), get(w[:4] + "-", 0.0)) for w in words]
-        return sum(sorted(found)[-3:])
+        return max(get(word, 0.0), get(word[:5] + "-", 0.0), get(word[:4] + "-", 0.0))
+
+    def restored_word(self, token: str) -> str:
+        if len(self.restored) > 200_000:
+            self.restored.clear()
+        if token not in self.restored:
+            self.restored[token] = restore(token, self.characters)
+        return self.restored[token]
 
     def score(self, text: str | None) -> float:
         x = self.slope * self.signs(text or "") + self.intercept

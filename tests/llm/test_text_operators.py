@@ -292,6 +292,14 @@ def test_quality_classifier(spark, docs, no_docs):
     assert quality.score_quality(docs, blank).where("score = 0.5").count() == len(ROWS)
 
 
+def test_toxicity_restores_disguises_anywhere():
+    insults = ("idiot", "shit", "loser", "")  # labelled texts made up for the test
+    model = toxicity.fit_words([(f"w{i} {PROSE} you are {insults[i % 4]}", int(i % 4 < 3)) for i in range(400)])
+    for w in ("sh17", "idi07", "1d107", "l" + "o" * 40 + "ser", "y o u i d i o t", "y o u a r e a n i d i o t a n d a l o s e r"):
+        assert model.score(f"it was {w} by the sea") > 0.5, w
+    assert all(model.score(f"it was {w} by the sea") < 0.5 for w in ("1984", "b2b", "a b c d", "good", "x" * 100))
+
+
 def test_toxicity_restores_disguised_words(spark, docs, no_docs):
     _, labels = labelled(spark, "", "toxic")
     insults = ("stupid", "clown", "")
