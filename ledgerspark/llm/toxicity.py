@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,6 +37,7 @@ OPENING = PUNCTUATION.replace("$", "")  # a leading $ may be a letter
 CLOSING = "".join(c for c in PUNCTUATION if c not in "$|(")  # and so may these at the end
 LONGEST = 24  # letters of a disguised word, long runs counted as three
 SHORT = 40
+ALIKE = 0.8  # share of common runs from which texts are copies
 SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?![^\s.,;:!?])")
 # Words with a letter and, anywhere, a look-alike, a separator or a repeated character; bare numbers are none.
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+(€.\-_*~']|.*(.)\1)", re.S)
@@ -155,17 +156,43 @@ class ToxicityModel:
 BLANKS = str.maketrans("", "", " .-_*")
 
 
-def copy_marks(text: str) -> set[int]:
-    """Four min-hashes over the whole text's runs of five words, of which near copies share some.
+def text_runs(text: str) -> np.ndarray:
+    """Hashes of the whole text's distinct runs of five words.
 
-    In texts under ``SHORT`` words one other word says something else, so only equal ones are copies.
+    In texts under ``SHORT`` words one other word says something else, so their one run is the text.
     """
     words = text.lower().split()
-    if len(words) < SHORT:
-        return {xxhash.xxh64_intdigest(" ".join(words))}
-    runs = {" ".join(words[i : i + 5]) for i in range(len(words) - 4)}
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs))
-    return {int((hashes * np.uint64(factor)).min()) for factor in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)}
+    runs = {" ".join(words[i : i + 5]) for i in range(len(words) - 4)} if len(words) >= SHORT else {" ".join(words)}
+    return np.unique(np.fromiter(map(xxhash.xxh64_intdigest, runs), np.uint64, len(runs)))
+
+
+def copy_marks(text: str) -> set[int]:
+    """Four min-hashes over the text's runs, of which near copies share some."""
+    return min_hashes(text_runs(text))
+
+
+def min_hashes(runs: np.ndarray) -> set[int]:
+    return {int((runs * np.uint64(factor)).min()) for factor in (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)}
+
+
+def without_copies(texts: list[tuple[str, int]]) -> Iterator[tuple[str, int]]:
+    """The texts that share less than ``ALIKE`` of their runs with every earlier one of their label."""
+    earlier: defaultdict[tuple[int, int], list[np.ndarray]] = defaultdict(list)
+    for text, label in texts:
+        runs = text_runs(text)
+        marks = [(label, m) for m in min_hashes(runs)]
+
+        def alike(other: np.ndarray) -> bool:
+            if min(len(runs), len(other)) < ALIKE * max(len(runs), len(other)):
+                return False
+            both = len(np.intersect1d(runs, other, assume_unique=True))
+            return both >= ALIKE * (len(runs) + len(other) - both)
+
+        copied = any(alike(other) for m in marks for other in earlier[m])
+        for m in marks:
+            earlier[m].append(runs)
+        if not copied:
+            yield text, label
 
 
 def fit_words(texts: list[tuple[str, int]], least: float = 20.0) -> ToxicityModel:
@@ -176,13 +203,7 @@ def fit_words(texts: list[tuple[str, int]], least: float = 20.0) -> ToxicityMode
     kinds of labels every text gets the same low score.
     """
     model, n, seen = ToxicityModel(), Counter(), (Counter(), Counter())
-    known: set[int] = set()
-    for text, label in texts:
-        marks = copy_marks(text)
-        copied = not known.isdisjoint(marks)
-        known |= marks
-        if copied:  # copies of one text are one witness
-            continue
+    for text, label in without_copies(texts):  # copies of one text are one witness
         n[label] += 1
         words = words_of(text)
         seen[label].update(words | {w[:k] + "-" for w in words for k in (4, 5) if len(w) > k})

@@ -89,6 +89,13 @@ def test_near_copies_share_a_mark():
     assert toxicity.copy_marks("")
 
 
+def test_texts_with_a_common_passage_are_no_copies():
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [(f"{passage} " + " ".join(f"w{k}x{i}" for i in range(100)), 1) for k in range(20)]
+    copy = texts[0][0].replace("w0x50", "new")
+    assert list(toxicity.without_copies([*texts, (copy, 1), (copy, 0)])) == [*texts, (copy, 0)]
+
+
 def test_tree_search_loses_no_link():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 63, 3000, np.uint64)
