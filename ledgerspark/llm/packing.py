@@ -3,9 +3,9 @@
 Each task tokenises its documents and packs them as it goes: best fit first,
 longest piece first, then a local search that moves documents between underfull
 sequences, one for one or two for one, so that full ones get fuller and the
-emptiest can be dissolved. Full sequences leave at once and underfull ones stay
-open for the task's next documents, so nothing is shuffled and each task leaves
-one badly filled sequence at most.
+emptiest can be dissolved. Full sequences are done. The documents of underfull ones
+are shuffled, which mixes the lengths of different files, and packed again in the
+same way, so that documents fill gaps wherever in the input they stood.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import tables as T
+from ledgerspark.operators.common import materialize
 
 SEQUENCE_TOKENS = 2048
 END = b"\0\0\0\0"  # id 0 closes every document
 WINDOW_TOKENS = 4_000_000  # tokens that a task holds before it packs them
+SHUFFLED_TOKENS = 1_000_000  # tokens for each task that packs shuffled documents
+SHUFFLED_IDS = 1 << 62  # their sequences are numbered from here
+FULL = 0.99
 WORDS_KEPT = 400_000
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -144,6 +148,44 @@ def dissolve(bins: list[list[int]], lengths: np.ndarray, size: int, patience: in
     return [b for b in bins if b]
 
 
+NAMES = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
+TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
+SCHEMA = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+
+
+def packed_rows(parts: Iterator[tuple], size: int, first_id: int, only_full: bool) -> Iterator[pa.RecordBatch]:
+    """``parts`` (doc_id, piece, start, ids) packed by the window into sequences from ``first_id`` on.
+
+    With ``only_full``, parts of underfull sequences get numbers of their own below zero.
+    """
+    sequence, loose = first_id, -1 - first_id
+
+    def close(held: list[tuple]) -> Iterator[pa.RecordBatch]:
+        nonlocal sequence, loose
+        lengths = np.array([len(p[3]) // 4 for p in held], np.int64)
+        rows = []
+        for b in dissolve(best_fit(lengths, size), lengths, size):
+            full, fill = not only_full or sum(int(lengths[i]) for i in b) >= FULL * size, 0
+            for i in b:
+                doc, piece, start, ids = held[i]
+                rows.append((doc, piece, start, int(lengths[i]), ids, sequence if full else loose, fill))
+                fill += int(lengths[i])
+                loose -= not full
+            sequence += full
+        for i in range(0, len(rows), 2000):
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 2000]), TYPES)], NAMES)
+
+    held, tokens = [], 0
+    for part in parts:
+        held.append(part)
+        tokens += len(part[3]) // 4
+        if tokens > WINDOW_TOKENS:
+            yield from close(held)
+            held, tokens = [], 0
+    if held:
+        yield from close(held)
+
+
 def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack the whole text of every row of ``docs`` into sequences.
 
@@ -155,47 +197,27 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, sequence_tokens: int =
     and ``offset`` in the sequence.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_ranks(tokenizer_path))
-    names = ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordIds(vocabulary.value)
-        sequence = TaskContext.get().partitionId() << 33
-        held: list[tuple] = []
-
-        def close(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal sequence, held
-            lengths = np.array([len(p[3]) // 4 for p in held], np.int64)
-            bins = dissolve(best_fit(lengths, sequence_tokens), lengths, sequence_tokens)
-            rows, keep = [], []
-            for b in bins:
-                fill = 0
-                if not last and sum(int(lengths[i]) for i in b) < 0.99 * sequence_tokens:
-                    keep += [held[i] for i in b]
-                    continue
-                for i in b:
-                    doc, piece, start, ids = held[i]
-                    rows.append((doc, piece, start, int(lengths[i]), ids, sequence, fill))
-                    fill += int(lengths[i])
-                sequence += 1
-            held = keep
-            for i in range(0, len(rows), 2000):
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[i : i + 2000]), types)], names)
-
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
-        tokens = 0
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = words.of(text.as_py() or "") + END
-                for k, (start, n) in enumerate(pieces(len(ids) // 4, sequence_tokens)):
-                    held.append((doc.as_py(), k, start, ids[4 * start : 4 * (start + n)]))
-                tokens += len(ids) // 4
-                if tokens > WINDOW_TOKENS:
-                    yield from close(False)
-                    tokens = sum(len(p[3]) // 4 for p in held)
-        yield from close(True)
-
-    schema = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
+
+        def parts() -> Iterator[tuple]:
+            for batch in batches:
+                for doc, text in zip(batch.column("doc_id"), batch.column("text")):
+                    ids = words.of(text.as_py() or "") + END
+                    for k, (start, n) in enumerate(pieces(len(ids) // 4, sequence_tokens)):
+                        yield doc.as_py(), k, start, ids[4 * start : 4 * (start + n)]
+
+        yield from packed_rows(parts(), sequence_tokens, TaskContext.get().partitionId() << 33, only_full=True)
+
+    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for b in batches for part in zip(*(b.column(c).to_pylist() for c in NAMES[:3] + ["ids"])))
+        yield from packed_rows(parts, sequence_tokens, SHUFFLED_IDS + (TaskContext.get().partitionId() << 33), only_full=False)
+
+    first = materialize(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, SCHEMA))
+    loose = first.where("sequence_id < 0")
+    tasks = 1 + (loose.agg(F.sum("length")).first()[0] or 0) // SHUFFLED_TOKENS
+    return first.where("sequence_id >= 0").unionByName(loose.repartition(tasks, "sequence_id").mapInArrow(pack_again, SCHEMA))
 
 
 def run_packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

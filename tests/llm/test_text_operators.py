@@ -196,6 +196,14 @@ def test_packing_round_trip(docs, no_docs):
     assert packing.pack_documents(no_docs, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_documents_fill_gaps_of_other_partitions(spark):
+    rows = [(i, "a" + " a" * ((190 if i < 100 else 66) - 2)) for i in range(200)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
+    packed = packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), 256).collect()
+    assert len(packed) == 200 and {r["length"] for r in packed} == {190, 66}
+    assert len({r["sequence_id"] for r in packed}) == 100
+
+
 def test_local_search_empties_a_bin():
     lengths = np.array([6, 2, 5, 3, 4])  # three bins of 10, where two suffice
     bins = packing.dissolve([[0, 1], [2, 3], [4]], lengths, 10)
