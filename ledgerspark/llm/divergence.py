@@ -57,7 +57,7 @@ def _count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         ends = np.append(starts[1:], len(order)) - 1
         ids = batch.column("row").to_numpy(zero_copy_only=False)[doc[order]]
         head = order[starts]
-        names = batch.take(pa.array(doc[head]))
+        names = batch.select(["lang", "source"]).take(pa.array(doc[head]))
         yield pa.record_batch(
             [
                 coded.dictionary.take(pa.array(chunk[head])), names.column("lang"), names.column("source"),
@@ -75,29 +75,24 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """
     named = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]
     rows = docs.select(*named, F.monotonically_increasing_id().alias("row")).withColumn("grp", F.to_json(F.struct("lang", "source")))
-    # All counts of a chunk meet in one task, which the four steps below share.
+    in_lang = Window.partitionBy("chunk", "lang")
     counts = (
         rows.mapInArrow(_count_chunks, COUNTS)
         .repartition("chunk")
         .groupBy("chunk", "lang", "source")
         .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .withColumn("docs", F.sum("docs").over(in_lang))
     )
+    # One row a chunk, with an entry for each source that has it, so that its terms are found once.
     lowered = F.translate("chunk", string.ascii_uppercase, string.ascii_lowercase)
-    terms = (
-        counts.select("chunk").distinct()
-        .select("chunk", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
-        .groupBy("chunk", "term").agg(F.count("*").alias("times"))
-    )
-    found = (
-        counts.join(terms, "chunk")
-        .groupBy("lang", "source", "term")
-        .agg(F.sum(F.col("n") * F.col("times")).alias("n"))
-    )
-    in_lang = counts.groupBy("chunk", "lang").agg(F.sum("docs").alias("docs"), F.min("first").alias("first"), F.max("last").alias("last"))
-    held = in_lang.join(terms, "chunk")
-    few = held.where(F.col("docs") < MIN_DOCS).select("lang", "term", F.explode(F.array("first", "last")).alias("row")).distinct()
-    tally = held.where(F.col("docs") >= MIN_DOCS).select("lang", "term", "docs").unionByName(few.select("lang", "term", F.lit(1).cast("long").alias("docs")))
-    kept = tally.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= MIN_DOCS)
+    distinct = counts.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "n", "docs", "first", "last")).alias("counts"))
+    terms = distinct.select("counts", F.explode(F.regexp_extract_all(lowered, F.lit(TERM), F.lit(0))).alias("term"))
+    joined = terms.select("term", F.inline("counts"))
+    found = joined.select("lang", "term", "source", "n").repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"))
+    # Three made-up documents stand for those of a chunk that has enough by itself.
+    holders = F.when(F.col("docs") < MIN_DOCS, F.array("first", "last")).otherwise(F.array(*[F.lit(-i) for i in range(1, MIN_DOCS + 1)]))
+    held = joined.select("lang", "term", F.explode(holders).alias("row")).distinct()
+    kept = held.groupBy("lang", "term").agg(F.count("*").alias("docs")).where(F.col("docs") >= MIN_DOCS)
     return found.join(kept.select("lang", "term"), ["lang", "term"])
 
 
@@ -149,8 +144,7 @@ def source_divergence(docs: DataFrame, most_terms: int = 200) -> DataFrame:
     every row counts as a document, repeated ones too, and a source without terms is
     compared as well. An empty table gives no rows.
     """
-    in_lang = Window.partitionBy("lang", "term")
-    counts = materialize(term_counts(docs).withColumn("in_lang", F.sum("n").over(in_lang)))
+    counts = materialize(term_counts(docs).withColumn("in_lang", F.sum("n").over(Window.partitionBy("lang", "term"))))
     sizes = counts.groupBy("lang", "source").agg(F.sum("n").alias("size"))
     terms = counts.groupBy("lang").agg(F.sum("n").alias("lang_size"), F.countDistinct("term").alias("terms"))
     groups = materialize(
