@@ -10,7 +10,13 @@ Most groups never reach their capacity, and for those every request is
 accepted; the callers decide them with a grouped sum in the JVM. Only groups
 that overflow come here. They are hash partitioned by group and sorted by
 seq, and a pandas function walks each partition's Arrow batches keeping one
-number of state, so no group is ever collected into memory, however large.
+number of state, so no group is ever collected into memory.
+
+A group of more than GIANT requests is cut into slices of its order, and each slice is
+summed up as a function of what is left before it: below its smallest request it
+accepts nothing, and from its total on it accepts everything. Passing a number along
+the slices therefore decides most of them whole. Only a slice in between is walked,
+with what is left before it, and the number then passes on.
 """
 
 from __future__ import annotations
@@ -25,10 +31,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.common import materialize
+from ledgerspark.operators.running import SLICE_BITS
+
 # The walk runs in Python workers; shipping this small module by value means
 # executors need numpy and pandas but not this library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+GIANT = 1 << 16
 FOLD_OUTPUT = "seq long, accepted boolean, taken long"
 
 
@@ -59,6 +69,66 @@ def _walk(batches: Iterator[pd.DataFrame], group_cols: list[str], min_take: int)
         yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "accepted": accepted, "taken": taken})
 
 
+def _pass_along(batches: Iterator[pd.DataFrame], group_cols: list[str]) -> Iterator[pd.DataFrame]:
+    """What is left before each slice of a group, as far as it is known, and what the slice does then."""
+    current, left = None, None
+    for pdf in batches:
+        out = []
+        for key, cap, least, total, after in zip(
+            zip(*[pdf[c] for c in group_cols]), pdf["_cap"], pdf["_least"], pdf["_total"], pdf["_after"]
+        ):
+            if key != current:
+                current, left = key, int(cap)
+            before, does = left, None
+            if left is None:
+                pass
+            elif not pd.isna(after):
+                left, does = int(after), "walked"
+            elif left < least:
+                does = "none"
+            elif not pd.isna(total) and left >= total:
+                left, does = left - int(total), "all"
+            else:
+                left, does = None, "walk"
+            out.append((before, does))
+        yield pdf[[*group_cols, "_slice"]].assign(
+            _left=pd.array([b for b, _ in out], dtype="Int64"), _does=[d for _, d in out]
+        )
+
+
+def _walk_groups(rows: DataFrame, group_cols: list[str], min_take: int) -> DataFrame:
+    ordered = rows.repartition(*group_cols).sortWithinPartitions(*group_cols, "seq")
+    return ordered.mapInPandas(lambda it: _walk(it, group_cols, min_take), FOLD_OUTPUT)
+
+
+def _fill_slices(rows: DataFrame, group_cols: list[str], min_take: int) -> DataFrame:
+    """``greedy_fill`` of giant groups, slice by slice."""
+    spark = rows.sparkSession
+    slices = [*group_cols, "_slice"]
+    sliced = materialize(rows.withColumn("_slice", F.shiftright("seq", SLICE_BITS)))
+    # A request for all that is left leaves the slice's total open.
+    total = F.when(F.count("_amount") == F.count("*"), F.sum("_amount"))
+    summed = materialize(
+        sliced.groupBy(*slices).agg(F.first("_cap").alias("_cap"), F.min(F.coalesce("_amount", F.lit(min_take))).alias("_least"), total.alias("_total"))
+    )
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in summed.select(*slices).schema)
+    after = spark.createDataFrame([], f"{kinds}, _after long")
+    decided = spark.createDataFrame([], FOLD_OUTPUT)
+    while True:
+        ordered = summed.join(after, slices, "left").repartition(*group_cols).sortWithinPartitions(*slices)
+        passed = materialize(ordered.mapInPandas(lambda it: _pass_along(it, group_cols), f"{kinds}, _left long, _does string"))
+        due = passed.filter("_does = 'walk'").select(*slices, F.col("_left").alias("_cap"))
+        if due.isEmpty():
+            break
+        part = sliced.drop("_cap").join(due, slices)
+        walked = materialize(_walk_groups(part, slices, min_take))
+        taken = part.join(walked, "seq").groupBy(*slices).agg((F.first("_cap") - F.sum("taken")).alias("_after"))
+        after, decided = materialize(after.unionByName(taken)), decided.unionByName(walked)
+    whole = sliced.join(passed.filter("_does <> 'walked'"), slices)
+    all_of_it = F.col("_does") == "all"
+    return decided.unionByName(whole.select("seq", all_of_it.alias("accepted"), F.when(all_of_it, F.col("_amount")).otherwise(0).alias("taken")))
+
+
 def greedy_fill(
     df: DataFrame, group_cols: list[str], amount: str, capacity: str, min_take: int = 1
 ) -> DataFrame:
@@ -74,5 +144,11 @@ def greedy_fill(
         F.col(amount).cast("bigint").alias("_amount"),
         F.col(capacity).cast("bigint").alias("_cap"),
     )
-    ordered = prepared.repartition(*group_cols).sortWithinPartitions(*group_cols, "seq")
-    return ordered.mapInPandas(lambda it: _walk(it, group_cols, min_take), FOLD_OUTPUT)
+    prepared = materialize(prepared)
+    giant = prepared.groupBy(*group_cols).count().filter(F.col("count") > GIANT).select(*group_cols)
+    if giant.isEmpty():
+        return _walk_groups(prepared, group_cols, min_take)
+    others = prepared.join(giant, group_cols, "left_anti")
+    return _walk_groups(others, group_cols, min_take).unionByName(
+        _fill_slices(prepared.join(giant, group_cols, "left_semi"), group_cols, min_take)
+    )

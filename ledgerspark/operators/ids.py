@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.common import materialize
+from ledgerspark.schema import LEDGER_KEYS, Ledger
 
 
 def max_id(df: DataFrame, id_col: str) -> int:
@@ -21,6 +22,12 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
+def last_id(ledger: Ledger, table: str) -> int:
+    """Largest id that ``table`` ever held; read from its rows only where the ledger has no record of it."""
+    known = ledger.last_ids.get(table)
+    return max_id(ledger.tables()[table], LEDGER_KEYS[table]) if known is None else known
+
+
 def assign_ids(df: DataFrame, id_col: str, order_cols: list[str], start_after: int) -> DataFrame:
     """Give each row ``start_after + its rank`` in ``order_cols`` order as ``id_col``.
 

@@ -162,6 +162,13 @@ def payment_history(ledger: Ledger, n: int = 50) -> DataFrame:
     ).orderBy(*order)
 
 
+def newly_settled(sales: DataFrame, payments: DataFrame) -> DataFrame:
+    """Only the invoices that ``settle_invoices`` marks paid, as they are then."""
+    paid = paid_per_invoice(payments).select("sale_id", "paid")
+    covered = sales.filter(is_open()).join(paid, "sale_id").filter(F.col("paid") >= F.col("total"))
+    return covered.withColumn("status", F.lit(S.STATUS_PAID)).select(*S.SALES.names)
+
+
 def settle_invoices(sales: DataFrame, payments: DataFrame) -> DataFrame:
     """Mark open invoices paid once their recorded payments cover the total.
 

@@ -18,6 +18,8 @@ from ledgerspark import schema as S
 from ledgerspark.operators import carts as CA
 from ledgerspark.operators import checkout as CO
 from ledgerspark.operators import payments as PA
+from ledgerspark.operators import receivables as R
+from ledgerspark.operators.common import materialize
 from ledgerspark.plans.changes import job_store, publish_change
 from ledgerspark.sources.ledger_io import load_ledger, load_requests
 
@@ -55,9 +57,18 @@ def _publish_sales(spark: SparkSession, ledger_dir: str, requests_dir: str | Non
     return new_sales, spark.read.parquet(f"{version}/checkout_outcomes.parquet")
 
 
+def _store_pair(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Write a job's result and what it refuses into a new folder; returns the first, read back."""
+    folder = f"{job_store(spark, job)}/{uuid.uuid4().hex}"
+    for table, df in tables.items():
+        df.write.parquet(f"{folder}/{table}.parquet")
+    return spark.read.parquet(f"{folder}/{next(iter(tables))}.parquet")
+
+
 def run_build_carts(spark: SparkSession, ledger_dir: str) -> DataFrame:
-    """Cart lines each cart holds after replaying the till's events."""
-    return _carts(spark, ledger_dir)[1][0]
+    """Cart lines each cart holds after replaying the till's events; the refused events are written beside them."""
+    lines, refused = _carts(spark, ledger_dir)[1]
+    return _store_pair(spark, "carts", {"cart_lines": lines, "cart_event_rejects": refused})
 
 
 def run_cart_event_rejects(spark: SparkSession, ledger_dir: str) -> DataFrame:
@@ -69,10 +80,7 @@ def run_price_carts(spark: SparkSession, ledger_dir: str, requests_dir: str | No
     """Subtotal, discount and total of every priced checkout; the refused ones are written beside them."""
     _, (lines, _) = _carts(spark, ledger_dir, requests_dir)
     priced, refused = CA.price_carts(lines, load_requests(spark, requests_dir or ledger_dir, "checkouts"))
-    folder = f"{job_store(spark, 'prices')}/{uuid.uuid4().hex}"
-    priced.write.parquet(f"{folder}/priced_carts.parquet")
-    refused.write.parquet(f"{folder}/price_rejects.parquet")
-    return spark.read.parquet(f"{folder}/priced_carts.parquet")
+    return _store_pair(spark, "prices", {"priced_carts": priced, "price_rejects": refused})
 
 
 def run_post_sales(
@@ -108,15 +116,20 @@ def run_checkout_batch(
 
 
 def _publish_payments(spark: SparkSession, ledger_dir: str, requests_dir: str | None, as_of: str) -> tuple[DataFrame, DataFrame]:
-    """Record the accepted payments, settle covered invoices and publish both tables.
+    """Record the accepted payments, settle covered invoices and publish both.
 
+    Only the new payments and the settled invoices are written.
     Returns the new payments and every request's outcome.
     """
     ledger = load_ledger(spark, ledger_dir)
     requests = load_requests(spark, requests_dir or ledger_dir, "payment_requests")
-    new_payments, settled_sales, outcomes = PA.post_payments(ledger, requests, as_of)
-    asked = settled_sales.join(requests.select("sale_id"), "sale_id", "left_semi")
-    known = asked.select("sale_id", F.coalesce(F.col("status") == S.STATUS_PAID, F.lit(False)).alias("settled"))
+    new_payments, _, outcomes = PA.post_payments(ledger, requests, as_of)
+    settled = materialize(R.newly_settled(ledger.sales, ledger.payments.unionByName(new_payments)))
+    asked = ledger.sales.select("sale_id", "status").join(requests.select("sale_id"), "sale_id", "left_semi")
+    now = settled.select("sale_id", F.col("status").alias("_now"))
+    known = asked.join(now, "sale_id", "left").select(
+        "sale_id", F.coalesce(F.coalesce("_now", "status") == S.STATUS_PAID, F.lit(False)).alias("settled")
+    )
     report = outcomes.join(known, "sale_id", "left").select(
         "seq", "sale_id", "payment_id", F.col("recorded").alias("amount"), "reason", "settled"
     )
@@ -124,12 +137,9 @@ def _publish_payments(spark: SparkSession, ledger_dir: str, requests_dir: str |
         spark,
         "payments",
         ledger_dir,
-        written={
-            "sale_headers": settled_sales,
-            "payments": new_payments,
-            "payment_outcomes": report,
-        },
-        kept=("products", "customers", "sale_items", "payments"),
+        written={"payments": new_payments, "payment_outcomes": report},
+        kept=tuple(S.LEDGER_SCHEMAS),
+        changes={"sale_headers": settled},
     )
     return new_payments, spark.read.parquet(f"{version}/payment_outcomes.parquet")
 

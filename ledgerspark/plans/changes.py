@@ -16,7 +16,7 @@ from ledgerspark import schema as S
 from ledgerspark.operators import catalogue as CAT
 from ledgerspark.operators import customer_log as CUS
 from ledgerspark.operators import integrity as INT
-from ledgerspark.operators.ids import assign_ids, max_id
+from ledgerspark.operators.ids import assign_ids, last_id
 from ledgerspark.operators.merging import merge_customers
 from ledgerspark.sources.ledger_io import (
     find_published,
@@ -35,9 +35,15 @@ def job_store(spark: SparkSession, job: str) -> str:
 
 
 def publish_change(
-    spark: SparkSession, job: str, ledger_dir: str, written: dict[str, DataFrame], kept: tuple[str, ...]
+    spark: SparkSession,
+    job: str,
+    ledger_dir: str,
+    written: dict[str, DataFrame],
+    kept: tuple[str, ...],
+    changes: dict[str, DataFrame] | None = None,
+    last_ids: dict[str, int] | None = None,
 ) -> str:
-    """Publish a batch's tables, keeping the named ones as they are; returns the version.
+    """Publish a batch's tables, keeping the named ones as they are but for their ``changes``; returns the version.
 
     A batch over a published ledger goes into the same store, where the next one
     finds it; one over a plain folder starts the job's own store.
@@ -45,34 +51,44 @@ def publish_change(
     found = find_published(spark, ledger_dir)
     places = ledger_locations(spark, ledger_dir)
     store, parent = (found.store, found.version) if found else (job_store(spark, job), None)
-    return publish_ledger(spark, store, written, {t: places[t] for t in kept}, parent)
+    return publish_ledger(spark, store, written, {t: places[t] for t in kept}, parent, changes, last_ids)
 
 
-def _change_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable) -> DataFrame:
+def _given(ledger: S.Ledger, table: str, log: DataFrame, rejects: DataFrame) -> dict[str, int]:
+    """The largest id after a log's adds, also where it deletes the row again."""
+    added = log.filter(F.col("action") == "add").join(rejects, "seq", "left_anti").count()
+    return {table: last_id(ledger, table) + added}
+
+
+def _change_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable, adds: bool = False) -> DataFrame:
     """Publish the catalogue that ``change`` makes, with the requests it refuses beside it."""
     ledger = load_ledger(spark, ledger_dir)
-    products, rejects = change(ledger, load_requests(spark, requests_dir or ledger_dir, "product_requests"))
+    log = load_requests(spark, requests_dir or ledger_dir, "product_requests")
+    products, rejects = change(ledger, log)
     version = publish_change(
         spark, "catalogue", ledger_dir, {"products": products, "catalogue_rejects": rejects},
         kept=("customers", "sale_headers", "sale_items", "payments"),
+        last_ids=_given(ledger, "products", log, rejects) if adds else None,
     )
     return read_version_table(spark, version, "products", S.PRODUCTS)
 
 
-def _change_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable) -> DataFrame:
+def _change_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None, change: Callable, adds: bool = False) -> DataFrame:
     """Publish the customers that ``change`` makes, with the requests it refuses beside them."""
     ledger = load_ledger(spark, ledger_dir)
-    customers, rejects = change(ledger, load_requests(spark, requests_dir or ledger_dir, "customer_requests"))
+    log = load_requests(spark, requests_dir or ledger_dir, "customer_requests")
+    customers, rejects = change(ledger, log)
     version = publish_change(
         spark, "customers", ledger_dir, {"customers": customers, "customer_rejects": rejects},
         kept=("products", "sale_headers", "sale_items", "payments"),
+        last_ids=_given(ledger, "customers", log, rejects) if adds else None,
     )
     return read_version_table(spark, version, "customers", S.CUSTOMERS)
 
 
 def run_add_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Publish the catalogue with the valid add requests of the product log added."""
-    return _change_products(spark, ledger_dir, requests_dir, lambda ledger, log: CAT.add_products(ledger.products, log))
+    return _change_products(spark, ledger_dir, requests_dir, lambda ledger, log: CAT.add_products(ledger.products, log, last_id=last_id(ledger, "products")), adds=True)
 
 
 def run_update_products(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
@@ -89,7 +105,7 @@ def run_delete_products(spark: SparkSession, ledger_dir: str, requests_dir: str
 
 def run_add_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Publish the customers with the valid add requests of the customer log added."""
-    return _change_customers(spark, ledger_dir, requests_dir, lambda ledger, log: CUS.add_customers(ledger.customers, log))
+    return _change_customers(spark, ledger_dir, requests_dir, lambda ledger, log: CUS.add_customers(ledger.customers, log, last_id=last_id(ledger, "customers")), adds=True)
 
 
 def run_update_customers(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
@@ -118,7 +134,7 @@ def run_assign_ids(spark: SparkSession, ledger_dir: str) -> DataFrame:
     """Ids every add request of the product log would take, valid or not."""
     ledger = load_ledger(spark, ledger_dir)
     adds = load_requests(spark, ledger_dir, "product_requests").filter(F.col("action") == "add")
-    numbered = assign_ids(adds.select("seq"), "product_id", ["seq"], max_id(ledger.products, "product_id"))
+    numbered = assign_ids(adds.select("seq"), "product_id", ["seq"], last_id(ledger, "products"))
     return numbered.select("seq", "product_id")
 
 
@@ -133,16 +149,16 @@ def run_sale_amount_mismatches(spark: SparkSession, ledger_dir: str) -> DataFram
 
 
 def _apply_product_log(ledger: S.Ledger, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return CAT.apply_product_log(ledger.products, log, ledger.sale_items)
+    return CAT.apply_product_log(ledger.products, log, ledger.sale_items, last_id=last_id(ledger, "products"))
 
 
 def _apply_customer_log(ledger: S.Ledger, log: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return CUS.apply_customer_log(ledger.customers, log, ledger.sales)
+    return CUS.apply_customer_log(ledger.customers, log, ledger.sales, last_id=last_id(ledger, "customers"))
 
 
 def run_catalogue_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the product log and publish the new catalogue with the refused requests."""
-    return _change_products(spark, ledger_dir, requests_dir, _apply_product_log)
+    return _change_products(spark, ledger_dir, requests_dir, _apply_product_log, adds=True)
 
 
 def run_catalogue_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
@@ -153,7 +169,7 @@ def run_catalogue_rejects(spark: SparkSession, ledger_dir: str, requests_dir: st
 
 def run_customer_batch(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:
     """Apply the customer log and publish the new customer table with the refused requests."""
-    return _change_customers(spark, ledger_dir, requests_dir, _apply_customer_log)
+    return _change_customers(spark, ledger_dir, requests_dir, _apply_customer_log, adds=True)
 
 
 def run_customer_rejects(spark: SparkSession, ledger_dir: str, requests_dir: str | None = None) -> DataFrame:

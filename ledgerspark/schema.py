@@ -6,7 +6,7 @@ are BIGINT. Every table is read with these schemas, never inferred.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -197,13 +197,14 @@ DEFAULT_AS_OF = "2024-12-20 12:00:00"
 
 @dataclass(frozen=True)
 class Ledger:
-    """The five ledger tables as DataFrames."""
+    """The five ledger tables as DataFrames, and the largest id each ever held where that is recorded."""
 
     products: DataFrame
     customers: DataFrame
     sales: DataFrame
     sale_items: DataFrame
     payments: DataFrame
+    last_ids: dict[str, int] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         """Tables by their stored name (sales are stored as sale_headers)."""

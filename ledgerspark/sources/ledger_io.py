@@ -2,21 +2,27 @@
 
 A ledger directory holds one Parquet table per ledger table, named
 ``<table>.parquet``. Changes never overwrite a ledger: a job writes the tables
-it changes into a fresh version directory under a store root and only then
-writes the version's ``_published`` manifest, which lists where each of the
-five tables lives (unchanged tables stay where they were). Readers take the
-newest version that has a manifest, so a job that dies half way leaves readers
-on the previous version and a retry simply starts again from it.
+it changes into a draft folder of the store, with a ``_published`` manifest that
+lists where each of the five tables lies (unchanged tables stay where they were),
+and renames the draft to the next version number. The rename is one step and
+fails if that number exists, so readers see whole versions only, a job that dies
+half way leaves them on the previous one, and of two batches made from the same
+version one is refused.
+
+A table is a list of places. Appended rows are a place of their own. So are changed
+rows, in a file named ``<table>.changes.parquet``: readers take the newest row of each
+id. The manifest also keeps the largest id ever given in each table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import re
 import tempfile
 import uuid
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +33,9 @@ from ledgerspark.schema import Ledger
 
 SALES_PARTITION = "sale_month"
 PUBLISHED_MARKER = "_published"
+MANIFEST = "table_name string, position int, path string, last_id bigint"
+CHANGES = ".changes.parquet"
+HERE = "./"  # begins the places that lie in the manifest's own version
 
 
 def table_path(ledger_dir: str, table: str) -> str:
@@ -34,11 +43,12 @@ def table_path(ledger_dir: str, table: str) -> str:
 
 
 class Published(NamedTuple):
-    """A published version: its store, its own folder, and where its tables lie."""
+    """A published version: its store, its own folder, where its tables lie and the largest id each ever held."""
 
     store: str
     version: str
     tables: dict[str, list[str]]
+    last_ids: dict[str, int]
 
 
 def find_published(spark: SparkSession, ledger_dir: str) -> Published | None:
@@ -47,18 +57,41 @@ def find_published(spark: SparkSession, ledger_dir: str) -> Published | None:
     None for a plain folder of tables.
     """
     path = ledger_dir.rstrip("/")
-    manifest = _manifest(spark, path)
+    manifest = _scan(spark, f"{path}/{PUBLISHED_MARKER}", MANIFEST)
     store, version = (path.rpartition("/")[0], path) if manifest is not None else (path, latest_version(spark, path))
     if version is None:
         return None
     tables: dict[str, list[str]] = {}
-    for row in (manifest or _manifest(spark, version)).collect():
-        tables.setdefault(row["table_name"], []).append(row["path"])
-    return Published(store, version, {t: sorted(p) for t, p in tables.items()})
-
-
-def _manifest(spark: SparkSession, version_dir: str) -> DataFrame | None:
-    return _scan(spark, f"{version_dir}/{PUBLISHED_MARKER}", "version string, table_name string, path string")
+    last_ids: dict[str, int] = {}
+    manifest = manifest if manifest is not None else _scan(spark, f"{version}/{PUBLISHED_MARKER}", MANIFEST)
+    for row in sorted(manifest.collect(), key=lambda r: r["position"]):  # a row per table and place
+        places = tables.setdefault(row["table_name"], [])
+        if row["path"]:
+            places.append(f"{version}/{row['path'][len(HERE):]}" if row["path"].startswith(HERE) else row["path"])
+        last_ids[row["table_name"]] = row["last_id"]
+    return Published(store, version, tables, {t: i for t, i in last_ids.items() if i is not None})
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, on whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(place)
+    return [status.getPath().toString() for status in found or []]
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder in one step; False if ``target`` exists."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(source)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hadoop.Path(target).getParent())
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(place.toUri(), spark._jsc.hadoopConfiguration()).rename(place, hadoop.Path(target), no_options)
+    except Py4JJavaError as exc:
+        if "FileAlreadyExists" not in exc.java_exception.getClass().getName():
+            raise
+        return False
+    return True
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame | None:
@@ -113,8 +146,9 @@ def load_ledger(
         if published is None:
             t[name] = read_table(spark, ledger_dir, name, sch, months)
         else:
-            t[name] = _read_locations(spark, published.tables.get(name, []), sch, months)
+            t[name] = _read_places(spark, published.tables.get(name, []), sch, months)
     return Ledger(
+        last_ids=published.last_ids if published else {},
         products=t["products"],
         customers=t["customers"],
         sales=t["sale_headers"],
@@ -145,12 +179,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_version_name() -> str:
-    """Sortable, unique name of a ledger version."""
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{stamp}-{uuid.uuid4().hex[:8]}"
-
-
 def _write_table(df: DataFrame, path: str, table: str) -> None:
     if table == "sale_headers":
         (
@@ -187,63 +215,116 @@ def ledger_locations(spark: SparkSession, ledger_dir: str) -> dict[str, list[str
     return {t: [p] if _scan(spark, p, S.LEDGER_SCHEMAS[t]) is not None else [] for t, p in paths.items()}
 
 
+def _largest_ids(spark: SparkSession, places: dict[str, list[str]]) -> dict[str, int]:
+    """The largest id in the given places of each ledger table."""
+    found = [
+        spark.read.schema(S.LEDGER_SCHEMAS[t]).parquet(p).agg(F.max(S.LEDGER_KEYS[t]).alias("last_id")).select(F.lit(t).alias("t"), "last_id")
+        for t, paths in places.items() for p in paths
+    ]
+    out: dict[str, int] = {}
+    for row in reduce(DataFrame.unionByName, found).collect() if found else []:  # a row per place
+        out[row["t"]] = max(out.get(row["t"], 0), row["last_id"] or 0)
+    return out
+
+
 def publish_ledger(
     spark: SparkSession,
     store_root: str,
     written: dict[str, DataFrame],
     kept: dict[str, list[str]] | None = None,
     parent: str | None = None,
+    changes: dict[str, DataFrame] | None = None,
+    last_ids: dict[str, int] | None = None,
 ) -> str:
     """Publish a new ledger version under store_root; returns its directory.
 
-    ``written`` tables are written into the new version directory. ``kept``
-    names, per table, existing Parquet locations that stay part of it, so an
-    unchanged table is not copied and an appended table only writes its new
-    rows. The version's manifest (one row per table and location) is written
-    last; until it exists the version is invisible to readers. ``parent`` is the
-    version that the tables were made from: if a newer one has been published
-    meanwhile, nothing is, so that no batch undoes another's changes.
+    ``written`` tables are written into the new version. ``kept`` names, per table,
+    existing places that stay part of it, so an unchanged table is not copied and an
+    appended table only writes its new rows. ``changes`` holds rows that replace those
+    with the same id. ``parent`` is the version that the tables were made from: if a
+    newer one has been published, nothing is, so that no batch undoes another's
+    changes. ``last_ids`` are ids given so far, where the tables themselves no longer
+    show them.
     """
-    version = new_version_name()
-    version_dir = f"{store_root.rstrip('/')}/{version}"
-    manifest: list[tuple[str, str, str]] = []
-    for table, paths in (kept or {}).items():
-        manifest.extend((version, table, p) for p in paths)
+    root = store_root.rstrip("/")
+    draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+    newest = latest_version(spark, root)
+    before = find_published(spark, newest) if newest else None
+    places = {t: list(p) for t, p in (kept or {}).items()}
+    made: dict[str, list[str]] = {}
     for table, df in written.items():
-        path = table_path(version_dir, table)
-        _write_table(df, path, table)
-        manifest.append((version, table, path))
-    if parent and latest_version(spark, store_root) != parent:
-        raise RuntimeError(f"{parent} is no longer the newest version; run the batch again")
-    marker = spark.createDataFrame(manifest, "version string, table_name string, path string")
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{version_dir}/{PUBLISHED_MARKER}")
-    return version_dir
+        # Rows that readers have seen before lie apart, so that streams of new rows pass them by.
+        again = before and before.tables.get(table) and not places.get(table) and table in S.LEDGER_SCHEMAS
+        made.setdefault(table, []).append(f"rewritten/{table}.parquet" if again else f"{table}.parquet")
+        _write_table(df, f"{draft}/{made[table][-1]}", table)
+    for table, df in (changes or {}).items():
+        made.setdefault(table, []).append(table + CHANGES)
+        _write_table(df, f"{draft}/{table}{CHANGES}", table)
+    known = before.tables if before else {}
+    unseen = {
+        t: [f"{draft}/{p}" for p in made.get(t, [])] + [p for p in places.get(t, []) if p not in known.get(t, [])] for t in S.LEDGER_SCHEMAS
+    }
+    seen = [_largest_ids(spark, unseen), before.last_ids if before else {}, last_ids or {}]
+    manifest = []
+    for table in {**places, **made}:
+        paths = [*places.get(table, []), *[HERE + p for p in made.get(table, [])]] or [None]
+        last_id = max(ids.get(table, 0) for ids in seen) if table in S.LEDGER_SCHEMAS else None
+        manifest.extend((table, at, path, last_id) for at, path in enumerate(paths))
+    spark.createDataFrame(manifest, MANIFEST).coalesce(1).write.parquet(f"{draft}/{PUBLISHED_MARKER}")
+    newest = parent or latest_version(spark, root)
+    while not rename_folder(spark, draft, f"{root}/v{_number(newest) + 1:012d}"):
+        if parent:
+            raise RuntimeError(f"{parent} is no longer the newest version; run the batch again")
+        newest = latest_version(spark, root)
+    return f"{root}/v{_number(newest) + 1:012d}"
+
+
+def _number(version: str | None) -> int:
+    found = re.search(r"/v(\d+)[^/]*$", version or "")
+    return int(found[1]) if found else 0
+
+
+def published_versions(spark: SparkSession, store_root: str) -> list[str]:
+    """Directories of all published versions, oldest first."""
+    root = store_root.rstrip("/")
+    names = [path.split("/")[-2] for path in list_paths(spark, f"{root}/v*/{PUBLISHED_MARKER}")]
+    return sorted((f"{root}/{name}" for name in names), key=lambda v: (_number(v), v))
 
 
 def latest_version(spark: SparkSession, store_root: str) -> str | None:
     """Directory of the newest published version, or None if there is none."""
-    root = store_root.rstrip("/")
-    try:
-        markers = spark.read.parquet(f"{root}/*/{PUBLISHED_MARKER}")
-    except AnalysisException:
-        return None
-    row = markers.agg(F.max("version").alias("v")).first()
-    return f"{root}/{row['v']}" if row and row["v"] else None
+    return next(reversed(published_versions(spark, store_root)), None)
 
 
 def read_version_table(
     spark: SparkSession, version_dir: str, table: str, schema: StructType
 ) -> DataFrame:
-    """One table of a published version: the union of its manifest locations."""
+    """One table of a published version."""
     published = find_published(spark, version_dir)
-    return _read_locations(spark, published.tables.get(table, []) if published else [], schema)
+    return _read_places(spark, published.tables.get(table, []) if published else [], schema)
 
 
-def _read_locations(
+def _read_places(
     spark: SparkSession, paths: list[str], schema: StructType, months: tuple[str, str] | None = None
 ) -> DataFrame:
-    parts = [_declared((spark.read if months else spark.read.schema(schema)).parquet(p), schema, months) for p in paths]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    """The rows of all places, each changed row in its newest state only.
+
+    Changed rows are few beside the table, so the join that leaves out their older
+    states is a broadcast one wherever Spark measures them as small.
+    """
+    parts = [_declared((spark.read if months else spark.read.schema(schema)).parquet(p), schema, months) for p in paths if not p.endswith(CHANGES)]
+    rows = reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+    changed = [_declared(spark.read.schema(schema).parquet(p), schema).withColumn("_at", F.lit(at)) for at, p in enumerate(paths) if p.endswith(CHANGES)]
+    if not changed:
+        return rows
+    key = schema.names[0]
+    newest = reduce(DataFrame.unionByName, changed)
+    if len(changed) > 1:
+        newest = newest.groupBy(key).agg(F.max_by(F.struct(*schema.names), "_at").alias("_row")).select("_row.*")
+    now = newest.select(*schema.names)
+    if months:
+        now = now.filter(F.substring(F.col("sold_at").cast("string"), 1, 7).between(*months))
+    return rows.join(newest.select(key), key, "left_anti").unionByName(now)
 
 
 def load_version(spark: SparkSession, version_dir: str) -> Ledger:

@@ -3,9 +3,11 @@
 Each stream is a stateful aggregation in update mode: a micro-batch emits the
 keys whose figures changed. ``drain`` writes every micro-batch's updates into
 its own folder of a Parquet table (rewriting that folder if the batch is
-replayed after a failure, so nothing is counted twice), and ``latest_state``
-reads the newest value per key. Aggregation state and source progress live in
-the checkpoint folder, so a restarted query continues where it stopped.
+replayed after a failure, so nothing is counted twice). Every few batches it also
+merges them into one table of current values, so ``latest_state`` reads that and
+the updates since, however long the stream has run. Aggregation state and source
+progress live in the checkpoint folder, so a restarted query continues where it
+stopped.
 
 The streams keep one state row per day, product or invoice. Repeated line and
 payment rows are dropped by id, which keeps every id seen in the state store;
@@ -14,7 +16,7 @@ on a large cluster use the RocksDB state store provider for that.
 
 from __future__ import annotations
 
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,25 +25,44 @@ from pyspark.sql.types import StructType
 
 from ledgerspark import schema as S
 from ledgerspark.functions import counted, is_open, stock_status
+from ledgerspark.operators.checkout import CHECKOUT_SQL
 from ledgerspark.operators.common import money_sum
+from ledgerspark.sources.ledger_io import find_published, list_paths, published_versions
+
+BATCHES_PER_MERGE = 10
 
 
 def read_stream(
     spark: SparkSession, ledger_dir: str, table: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the files of one ledger table as they are appended.
+    """Stream the rows of one ledger table as they are appended.
 
-    A table stored as a folder streams that folder; a table stored as a single
-    file streams the files of its folder that carry its name.
+    Of a store these are the rows of its first version, wherever they lie, and then
+    those that each version adds. Versions appear whole, so nothing of a batch that
+    failed is read; tables that a version rewrites or changes hold no new rows and are
+    passed by. A plain table streams as a folder or, where it is one file, as the files
+    of its folder that carry its name.
     """
-    path = f"{ledger_dir.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", f"{table}.parquet")
-        path = ledger_dir
-    return reader.parquet(path).select(*[f.name for f in schema.fields])
+    published = find_published(spark, ledger_dir)
+    if published:
+        first = find_published(spark, published_versions(spark, published.store)[0])
+        places = [p for p in first.tables.get(table, []) if not p.startswith(f"{published.store}/")]
+    else:
+        places = [f"{ledger_dir.rstrip('/')}/{table}.parquet"]
+    streams = []
+    for path in places:
+        if list_paths(spark, path) and not list_paths(spark, f"{path}/*"):
+            folder, _, name = path.rpartition("/")
+            streams.append(reader.option("pathGlobFilter", name).parquet(folder))
+            reader = reader.option("pathGlobFilter", "*.parquet")
+        else:
+            streams.append(reader.parquet(path))
+    if published:
+        streams.append(reader.parquet(f"{published.store}/v*/{table}.parquet"))
+    return reduce(DataFrame.unionByName, [df.select(*schema.names) for df in streams])
 
 
 def stream_daily_sales(sales_stream: DataFrame) -> DataFrame:
@@ -53,14 +74,16 @@ def stream_daily_sales(sales_stream: DataFrame) -> DataFrame:
     )
 
 
-def stream_stock_levels(products: DataFrame, items_stream: DataFrame) -> DataFrame:
-    """Snapshot stock minus the units of streamed lines, with the stock class.
+def stream_stock_levels(products: DataFrame, items_stream: DataFrame, last_item_id: int = 0) -> DataFrame:
+    """Snapshot stock minus the units of new lines, with the stock class.
 
-    Every streamed line counts as sold after the snapshot; a line repeated
-    with the same item_id counts once; lines of unknown products are left out.
+    The snapshot's stock already reflects the lines up to ``last_item_id``, so only
+    later ones reduce it. A line repeated with the same item_id counts once; lines of
+    unknown products are left out.
     """
     snapshot = products.select("product_id", "stock", "min_stock")
-    lines = items_stream.select("item_id", "product_id", "quantity").dropDuplicates(["item_id"])
+    new = items_stream.filter(F.col("item_id") > last_item_id)
+    lines = new.select("item_id", "product_id", "quantity").dropDuplicates(["item_id"])
     sold = lines.join(snapshot, "product_id", "inner").groupBy("product_id", "stock", "min_stock").agg(
         F.sum("quantity").alias("_sold")
     )
@@ -87,16 +110,21 @@ def stream_invoice_balances(sales: DataFrame, payments_stream: DataFrame) -> Dat
     )
 
 
-def drain(figures: DataFrame, sink_dir: str, checkpoint_dir: str, until_done: bool = True) -> StreamingQuery:
+def drain(
+    figures: DataFrame, sink_dir: str, checkpoint_dir: str, keys: list[str], until_done: bool = True
+) -> StreamingQuery:
     """Run a streaming aggregate, writing each micro-batch's changed rows to the sink.
 
     With ``until_done`` the query processes everything available and stops;
     otherwise it keeps running and the caller stops it.
     """
-    updates = f"{sink_dir.rstrip('/')}/updates"
+    sink = sink_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{sink}/updates/batch_id={batch_id}")
+        if (batch_id + 1) % BATCHES_PER_MERGE == 0:
+            merged = latest_state(batch.sparkSession, sink, keys, [c for c in batch.columns if c not in keys], batch_id)
+            merged.write.mode("overwrite").parquet(f"{sink}/merged/batch_id={batch_id}")
 
     writer = (
         figures.writeStream.outputMode("update")
@@ -107,15 +135,29 @@ def drain(figures: DataFrame, sink_dir: str, checkpoint_dir: str, until_done: bo
     query = writer.start()
     if until_done:
         query.awaitTermination()
+        if not list_paths(figures.sparkSession, f"{sink}/updates/batch_id=*"):  # nothing has arrived so far
+            figures.sparkSession.createDataFrame([], figures.schema).write.parquet(f"{sink}/updates/batch_id=-1")
     return query
 
 
-def latest_state(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest emitted value per key across all drained micro-batches."""
-    updates = spark.read.parquet(f"{sink_dir.rstrip('/')}/updates")
-    newest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    )
+def latest_state(
+    spark: SparkSession, sink_dir: str, keys: list[str], values: list[str], last_batch: int | None = None
+) -> DataFrame:
+    """The newest value per key, from the last merged table and the updates since.
+
+    ``last_batch`` leaves out what later batches wrote, the merge of that batch included.
+    """
+    sink = sink_dir.rstrip("/")
+
+    def batches(kind: str) -> dict[int, str]:
+        found = {int(p.rpartition("=")[2]): p for p in list_paths(spark, f"{sink}/{kind}/batch_id=*")}
+        return {b: p for b, p in found.items() if last_batch is None or b < last_batch + (kind == "updates")}
+
+    merged = batches("merged")
+    start = max(merged, default=-2)
+    paths = [(b, p) for b, p in batches("updates").items() if b > start] + [(b, merged[b]) for b in merged if b == start]
+    rows = reduce(DataFrame.unionByName, [spark.read.parquet(p).withColumn("_batch", F.lit(b)) for b, p in paths])
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
@@ -130,14 +172,12 @@ WHERE status <> 'anulada' AND sold_at IS NOT NULL
 GROUP BY 1
 """
 
-STREAM_STOCK_LEVELS_SQL = """
-WITH sold AS (
-  SELECT product_id, SUM(quantity) AS q
-  FROM (SELECT DISTINCT item_id, product_id, quantity FROM sale_items)
-  GROUP BY product_id
-), left_over AS (
-  SELECT p.product_id, CAST(p.stock - s.q AS INTEGER) AS stock, p.min_stock
-  FROM products p JOIN sold s ON s.product_id = p.product_id
+# The lines that a checkout of the ledger's carts adds, taken off its stock.
+STREAM_STOCK_LEVELS_SQL = CHECKOUT_SQL + """
+, left_over AS (
+  SELECT p.product_id, CAST(p.stock - SUM(i.quantity) AS INTEGER) AS stock, p.min_stock
+  FROM products p JOIN new_items i ON i.product_id = p.product_id
+  GROUP BY p.product_id, p.stock, p.min_stock
 )
 SELECT product_id, stock,
        CASE WHEN stock = 0 THEN 'Sin stock'

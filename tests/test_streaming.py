@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark import schema as S
 from ledgerspark.functions import stock_status
 from ledgerspark.operators import sales as SA
+from ledgerspark.operators.checkout import decrement_stock
 from ledgerspark.sources.ledger_io import load_ledger
 from ledgerspark.streaming import figures as ST
 from tests.conftest import as_multiset, data_dir, duck_for
@@ -30,17 +31,17 @@ def _split(src: str, dest_dir: str, parts: int, repeat_first: int = 0) -> list[s
     return files
 
 
-def _drain_in_two_runs(spark, figures_of, files, scratch):
+def _drain_in_two_runs(spark, figures_of, files, scratch, keys):
     sink, checkpoint = f"{scratch}/sink", f"{scratch}/checkpoint"
     half = len(files) // 2
     for path, chunk in files[:half]:
         pq.write_table(chunk, path)
-    ST.drain(figures_of(), sink, checkpoint)
+    ST.drain(figures_of(), sink, checkpoint, keys)
     for path, chunk in files[half:]:
         pq.write_table(chunk, path)
-    ST.drain(figures_of(), sink, checkpoint)
+    ST.drain(figures_of(), sink, checkpoint, keys)
     # A third run with nothing new must not change anything.
-    ST.drain(figures_of(), sink, checkpoint)
+    ST.drain(figures_of(), sink, checkpoint, keys)
     return sink
 
 
@@ -52,7 +53,7 @@ def test_daily_sales_stream_restarts_without_double_counting(spark, scratch):
     def figures():
         return ST.stream_daily_sales(ST.read_stream(spark, ledger_dir, "sale_headers", S.SALES, files_per_batch=1))
 
-    sink = _drain_in_two_runs(spark, figures, files, scratch)
+    sink = _drain_in_two_runs(spark, figures, files, scratch, ["day"])
     got = ST.latest_state(spark, sink, ["day"], ["revenue", "sale_count"])
     expected = SA.sales_by_day(load_ledger(spark, data_dir("odd")).sales)
     assert as_multiset(got.collect()) == as_multiset(expected.select("day", "revenue", "sale_count").collect())
@@ -60,25 +61,39 @@ def test_daily_sales_stream_restarts_without_double_counting(spark, scratch):
     assert updates.select("batch_id").distinct().count() >= 4
 
 
-def test_stock_stream_counts_repeated_lines_once(spark, scratch):
+def test_stock_stream_counts_new_lines_once(spark, scratch):
     folder = data_dir("odd")
     ledger_dir = f"{scratch}/ledger"
     files = _split(os.path.join(folder, "sale_items.parquet"), f"{ledger_dir}/sale_items.parquet", 3, repeat_first=50)
-    products = load_ledger(spark, folder).products
+    ledger = load_ledger(spark, folder)
+    covered = int(ledger.sale_items.agg(F.median("item_id")).first()[0])
 
     def figures():
         items = ST.read_stream(spark, ledger_dir, "sale_items", S.SALE_ITEMS, files_per_batch=1)
-        return ST.stream_stock_levels(products, items)
+        return ST.stream_stock_levels(ledger.products, items, covered)
 
-    sink = _drain_in_two_runs(spark, figures, files, scratch)
+    sink = _drain_in_two_runs(spark, figures, files, scratch, ["product_id"])
     got = ST.latest_state(spark, sink, ["product_id"], ["stock", "stock_status"])
-    items = load_ledger(spark, folder).sale_items.dropDuplicates(["item_id"])
-    sold = items.groupBy("product_id").agg(F.sum("quantity").alias("q"))
-    joined = products.join(sold, "product_id").select(
-        "product_id", (F.col("stock") - F.col("q")).cast("int").alias("stock"), "min_stock"
-    )
-    expected = joined.select("product_id", "stock", stock_status("stock", "min_stock").alias("stock_status"))
-    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    left = decrement_stock(ledger.products, ledger.sale_items.dropDuplicates(["item_id"]).filter(F.col("item_id") > covered))
+    sold = ledger.sale_items.filter(F.col("item_id") > covered).select("product_id")
+    expected = left.join(sold, "product_id", "left_semi").select("product_id", "stock", stock_status("stock", "min_stock").alias("s"))
+    assert got.count() > 0 and as_multiset(got.collect()) == as_multiset(expected.collect())
+
+
+def test_figures_are_merged_every_few_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ST, "BATCHES_PER_MERGE", 2)
+    ledger_dir = f"{scratch}/ledger"
+    files = _split(os.path.join(data_dir("odd"), "sale_headers.parquet"), f"{ledger_dir}/sale_headers.parquet", 5)
+
+    def figures():
+        return ST.stream_daily_sales(ST.read_stream(spark, ledger_dir, "sale_headers", S.SALES, files_per_batch=1))
+
+    sink = _drain_in_two_runs(spark, figures, files, scratch, ["day"])
+    got = ST.latest_state(spark, sink, ["day"], ["revenue", "sale_count"])
+    expected = SA.sales_by_day(load_ledger(spark, data_dir("odd")).sales)
+    assert as_multiset(got.collect()) == as_multiset(expected.select("day", "revenue", "sale_count").collect())
+    read = {f.split("batch_id=")[1].split("/")[0] for f in got.inputFiles()}
+    assert sorted(os.listdir(f"{sink}/merged")) == ["batch_id=1", "batch_id=3"] and read == {"3", "4"}
 
 
 def test_invoice_balance_stream_matches_batch(spark, scratch):
@@ -91,7 +106,7 @@ def test_invoice_balance_stream_matches_batch(spark, scratch):
         pays = ST.read_stream(spark, ledger_dir, "payments", S.PAYMENTS, files_per_batch=1)
         return ST.stream_invoice_balances(sales, pays)
 
-    sink = _drain_in_two_runs(spark, figures, files, scratch)
+    sink = _drain_in_two_runs(spark, figures, files, scratch, ["sale_id"])
     got = ST.latest_state(spark, sink, ["sale_id"], ["paid", "balance", "settled"])
     expected = duck_for(folder).execute(ST.STREAM_INVOICE_BALANCES_SQL).fetchall()
     assert as_multiset(got.collect()) == as_multiset(expected)
