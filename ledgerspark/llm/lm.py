@@ -1,12 +1,13 @@
 """Language-model scores from a log-frequency Bloom filter.
 
 Counts of words and word pairs over all training documents are quantised to
-powers of two: a count of 2^j or more is stored as the levels 1 to j + 1. The
-levels go into a bit filter that grows with the counts and is cut by gram hash
-into shards of bounded size. Texts are held in blocks; each block sends its
-distinct grams to their shards and gets their levels back. A level is read by
-probing level 1, 2, ... until one is missing, and a pair's share of its first
-word is smoothed with the second word's own probability.
+powers of two: a count of 2^j or more is stored as the levels 1 to j + 1, in a bit
+filter that grows with the counts and is cut by gram hash into shards of bounded
+size. Texts are held in blocks. Each block sends its distinct grams to their shards
+once, with the counts that its training texts add. A shard sums them up, builds its
+part of the filter and sends the levels back. A level is read by probing level 1, 2,
+... until one is missing, and a pair's share of its first word is smoothed with the
+second word's own probability.
 
 Beside it stands the exact add-one word score, from the words' exact counts,
 which the shards return with the levels.
@@ -28,12 +29,9 @@ from ledgerspark.llm.bitfilter import bits_for, hit, positions
 from ledgerspark.operators.common import materialize
 
 BITS_PER_ENTRY = 12
-SHARD_ENTRIES = 2_000_000  # levels in one shard of the filter
-SHARD_BLOCKS = 4  # there are as many shards as this share of the blocks, so that none is asked too much
-LEAST_SHARDS = 32
+LEAST_SHARDS = 32  # and as many as blocks, so that a shard gets no more grams than a block has
 BLOCK_TOKENS = 1_000_000
 PAIR_WEIGHT = 0.1
-FLUSH_TOKENS = 2_000_000
 END = xxhash.xxh64_intdigest(b"", 42) | 1
 
 
@@ -57,69 +55,52 @@ def level_hashes(grams: np.ndarray, level: np.ndarray | int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` (odd: a word, even: a pair) and ``n``, its count over all of ``docs``."""
+def squeezed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, tokens = [], 0
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            text = np.concatenate(held)
-            held.clear()
-            for grams in (text, pair_hashes(text)):
-                gram, n = np.unique(grams, return_counts=True)
-                for i in range(0, len(gram), 100_000):
-                    part = slice(i, i + 100_000)
-                    yield pa.RecordBatch.from_arrays([pa.array(gram[part].view(np.int64)), pa.array(n[part])], ["gram", "n"])
-
-        for b in batches:
-            for raw in T.utf8(b, "text"):
-                held.append(token_hashes(raw))
-                tokens += len(held[-1])
-                if tokens > FLUSH_TOKENS:
-                    yield from flush()
-                    tokens = 0
-        if held:
-            yield from flush()
-
-    return docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def unsqueezed(raw: bytes, length: int, dtype: type) -> np.ndarray:
+    """The ``length`` values that ``squeezed`` packed."""
+    return np.frombuffer(pa.decompress(raw, length * np.dtype(dtype).itemsize, codec="zstd"), dtype)
 
 
 def text_blocks(docs: DataFrame) -> DataFrame:
-    """Texts by the million tokens: their ids and sizes, the distinct words and each token's place among them."""
+    """Texts by the million tokens: ids, sizes, whether to learn from each, the distinct words and each token's place among them."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 33
-        ids, held, tokens = [], [], 0
+        rows, held, tokens = [], [], 0
 
         def flush() -> pa.RecordBatch:
             word, at = np.unique(np.concatenate(held), return_inverse=True)
             size = np.fromiter(map(len, held), np.int64, len(held))
-            row = block, ids, size.tobytes(), word.tobytes(), at.astype(np.uint32).tobytes()
+            ids, learn, scored = zip(*rows)
+            row = block, ids, learn, scored, size.tobytes(), word.tobytes(), squeezed(at.astype(np.uint32))
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
         for b in batches:
-            for doc, raw in zip(b.column("doc_id").to_pylist(), T.utf8(b, "text")):
-                ids.append(doc)
+            for *row, raw in zip(*(b.column(c).to_pylist() for c in ("doc_id", "learn", "scored")), T.utf8(b, "text")):
+                rows.append(row)
                 held.append(token_hashes(raw))
                 tokens += len(held[-1])
                 if tokens >= BLOCK_TOKENS:
                     yield flush()
-                    block, ids, held, tokens = block + 1, [], [], 0
+                    block, rows, held, tokens = block + 1, [], [], 0
         if held:
             yield flush()
 
-    names = ["block", "doc_ids", "sizes", "words", "at"]
-    types = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
-    schema = "block long, doc_ids array<long>, sizes binary, words binary, at binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, schema)
+    names = ["block", "doc_ids", "learn", "scored", "sizes", "words", "at"]
+    types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.binary()]
+    schema = "block long, doc_ids array<long>, learn array<boolean>, scored array<boolean>, sizes binary, words binary, at binary"
+    return docs.select(F.col("doc_id").cast("long"), "text", "learn", "scored").mapInArrow(build, schema)
 
 
-def block_grams(words: bytes, at: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct grams, words first, and where each token and each pair stands among them."""
-    word, token = np.frombuffer(words, np.uint64), np.frombuffer(at, np.uint32)
+def block_grams(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's distinct grams, words first, where each token and each pair stands among them, and the texts' sizes."""
+    size, word = np.frombuffer(block["sizes"], np.int64), np.frombuffer(block["words"], np.uint64)
+    token = unsqueezed(block["at"], size.sum(), np.uint32)
     pair, to = np.unique(pair_hashes(word[token]), return_inverse=True)
-    return np.concatenate([word, pair]), token, to + len(word)
+    return np.concatenate([word, pair]), token, to + len(word), size
 
 
 def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -130,10 +111,6 @@ def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
     return ((s, order[cuts[s] : cuts[s + 1]]) for s in np.flatnonzero(np.diff(cuts)).tolist())
 
 
-def joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
 def levels_of(n: np.ndarray) -> np.ndarray:
     """How many levels a count is stored as."""
     return np.frexp(n.astype(float))[1]
@@ -155,105 +132,99 @@ def read_levels(marks: np.ndarray, grams: np.ndarray, bits: int, top: int) -> np
     return found
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """Score each row of ``docs`` by a model of all ``training`` texts.
+def score_marked(docs: DataFrame) -> DataFrame:
+    """Score the rows of ``docs`` that are ``scored`` by a model of those that are marked ``learn``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that
     occur in training), ``train_tokens``, ``base_score`` (exact add-one log10
-    probability) and ``score`` (the filter model's). NULL texts read as empty;
-    without training texts every token is equally unlikely.
+    probability) and ``score`` (the filter model's). NULL texts read as empty, and
+    repeated rows are scored and learnt from each; without training texts every token
+    is equally unlikely.
     """
-    is_word = F.col("gram") % 2 != 0
-    counts = materialize(gram_counts(training))
-    level = F.length(F.bin("n"))
-    shape = counts.groupBy(is_word.alias("word"), level.alias("level")).agg(F.count("*").alias("grams"), F.sum("n").alias("n")).collect()
+    blocks = materialize(text_blocks(docs))
+    shards = max(LEAST_SHARDS, blocks.count())
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's distinct grams and their training counts in it, in one row for each shard."""
+        for block in (row for b in batches for row in b.to_pylist()):
+            grams, token, pair, size = block_grams(block)
+            learn = np.repeat(np.array(block["learn"], bool), size)
+            n = np.bincount(np.concatenate([token[learn], pair[learn]]), minlength=len(grams)).astype(np.uint32)
+            rows = [(s, block["block"], grams[i].tobytes(), squeezed(n[i])) for s, i in by_shard(grams, shards)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))], ["shard", "block", "grams", "n"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """The levels of each block's grams, the exact counts of its words, and how many grams each level has."""
+        parts = [np.frombuffer(raw, np.uint64) for raw in asked.column("grams").to_pylist()]
+        counts = [unsqueezed(raw, len(p), np.uint32) for raw, p in zip(asked.column("n").to_pylist(), parts)]
+        gram, at = np.unique(np.concatenate(parts), return_inverse=True)
+        total = np.zeros(len(gram), np.int64)
+        np.add.at(total, at, np.concatenate(counts))
+        level, is_word = levels_of(total), gram & np.uint64(1) == 1
+        bits = bits_for(int(level.sum()), BITS_PER_ENTRY, 1 << 32)
+        marks = shard_filter(gram, total, bits)
+        found = read_levels(marks, gram, bits, int(level.max()))
+        (shard,) = set(asked.column("shard").to_pylist())
+        rows, start = [], 0
+        for block, part in zip(asked.column("block").to_pylist(), parts):
+            own = at[start : start + len(part)]
+            start += len(part)
+            rows.append((block, shard, squeezed(found[own]), squeezed(total[own[is_word[own]]]), None, None, None, None))
+        for word, k in sorted(set(zip(is_word[total > 0].tolist(), level[total > 0].tolist()))):
+            those = total[(is_word == word) & (level == k)]
+            rows.append((None, shard, None, None, word, k, len(those), int(those.sum())))
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), answer_types)], answer_names)
+
+    answer_names = ["block", "shard", "levels", "n", "word", "level", "grams", "total"]
+    answer_types = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.bool_(), pa.int32(), pa.int64(), pa.int64()]
+    asked = blocks.mapInArrow(ask, "shard int, block long, grams binary, n binary")
+    answers = materialize(
+        asked.groupBy("shard").applyInArrow(answer, "block long, shard int, levels binary, n binary, word boolean, level int, grams long, total long")
+    )
+    # A row for each level of words and of pairs. A level stands for the mean count of its grams.
+    shape = answers.where("block IS NULL").groupBy("word", "level").agg(F.sum("grams").alias("grams"), F.sum("total").alias("n")).collect()
     total = sum(r["n"] for r in shape if r["word"])
     distinct = sum(r["grams"] for r in shape if r["word"])
-    top = max([r["level"] for r in shape], default=0)
-    # What a level stands for: the mean count of its words, or of its pairs.
-    means = np.zeros((2, top + 1))
+    means = np.zeros((2, max([r["level"] for r in shape], default=0) + 2))
     for r in shape:
         means[int(r["word"]), r["level"]] = r["n"] / r["grams"]
 
-    blocks = materialize(text_blocks(docs))
-    entries = sum(r["grams"] * r["level"] for r in shape)
-    shards = max(LEAST_SHARDS, -(-entries // SHARD_ENTRIES), blocks.count() // SHARD_BLOCKS)
-    bits = bits_for(-(-entries // shards), BITS_PER_ENTRY, 1 << 32)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts in one row for each shard."""
-
-        def flush() -> pa.RecordBatch:
-            part = pa.Table.from_batches(held)
-            gram, n = (part.column(c).to_numpy() for c in ("gram", "n"))
-            rows = [(s, gram[i].tobytes(), n[i].tobytes()) for s, i in by_shard(gram.view(np.uint64), shards)]
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["shard", "grams", "n"])
-
-        held: list[pa.RecordBatch] = []
-        for b in batches:
-            if b.num_rows:
-                held.append(b)
-            if sum(x.num_rows for x in held) > FLUSH_TOKENS:
-                yield flush()
-                held.clear()
-        if held:
-            yield flush()
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct grams in one row for each shard."""
-        for b in batches:
-            for block, words, at in zip(*(b.column(c) for c in ("block", "words", "at"))):
-                grams, _, _ = block_grams(words.as_py(), at.as_py())
-                rows = [(s, block.as_py(), grams[i].tobytes()) for s, i in by_shard(grams, shards)]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary()))], ["shard", "block", "grams"])
-
-    def answer(own: pa.Table, asked: pa.Table) -> pa.Table:
-        """The levels of the grams asked for, and the exact counts of the words among them."""
-        grams, n = joined(own.column("grams"), np.uint64), joined(own.column("n"), np.int64)
-        marks = shard_filter(grams, n, bits)
-        words = np.flatnonzero(grams & np.uint64(1))
-        words = words[grams[words].argsort()]
-        known, known_n = np.append(grams[words], np.uint64(0)), np.append(n[words], 0)
-        rows = []
-        for shard, block, raw in zip(*(asked.column(c).to_pylist() for c in ("shard", "block", "grams"))):
-            grams = np.frombuffer(raw, np.uint64)
-            word = grams[grams & np.uint64(1) == 1]
-            at = np.searchsorted(known[:-1], word)
-            rows.append((block, shard, read_levels(marks, grams, bits, top).tobytes(), np.where(known[at] == word, known_n[at], 0).tobytes()))
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, answer_types)], ["block", "shard", "levels", "n"])
-
     def score(own: pa.Table, answers: pa.Table) -> pa.Table:
         (block,) = own.to_pylist()
-        grams, token, pair = block_grams(block["words"], block["at"])
+        grams, token, pair, size = block_grams(block)
         level, n = np.zeros(len(grams), np.uint8), np.zeros(len(grams), np.int64)
         places = dict(by_shard(grams, shards))
         for shard, levels, exact in zip(*(answers.column(c).to_pylist() for c in ("shard", "levels", "n"))):
             at = places[shard]
-            level[at] = np.frombuffer(levels, np.uint8)
-            n[at[grams[at] & np.uint64(1) == 1]] = np.frombuffer(exact, np.int64)
+            words = at[grams[at] & np.uint64(1) == 1]
+            level[at] = unsqueezed(levels, len(at), np.uint8)
+            n[words] = unsqueezed(exact, len(words), np.int64)
         seen = means[1][level[token]]
         before = np.roll(seen, 1)  # a block's last token is an end, which its first one follows
         alone = (seen + 1) / (total + distinct + 1)
         share = np.minimum(1, means[0][level[pair]] / np.maximum(before, 1))
-        size = np.frombuffer(block["sizes"], np.int64)
         start = size.cumsum() - size
         columns = [
             pa.array(block["doc_ids"], pa.int64()), size, np.add.reduceat(n[token] > 0, start, dtype=np.int64), np.full(len(size), total, np.int64),
             np.add.reduceat(np.log10((n[token] + 1) / (total + distinct + 1)), start),
             np.add.reduceat(np.log10(PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * alone), start),
         ]
-        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+        return pa.table([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names).filter(pa.array(block["scored"]))
 
-    answer_types = [pa.int64(), pa.int32(), pa.binary(), pa.binary()]
-    stored = counts.mapInArrow(deal, "shard int, grams binary, n binary").groupBy("shard")
-    asked = blocks.select("block", "words", "at").mapInArrow(ask, "shard int, block long, grams binary").groupBy("shard")
-    answers = stored.cogroup(asked).applyInArrow(answer, "block long, shard int, levels binary, n binary")
     schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    back = answers.where("block IS NOT NULL").select("block", "shard", "levels", "n")
+    return blocks.groupBy("block").cogroup(back.groupBy("block")).applyInArrow(score, schema)
+
+
+def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
+    """Score each row of ``docs`` by a model of all ``training`` texts, as ``score_marked`` does."""
+    sides = [df.select("doc_id", "text", F.lit(learn).alias("learn"), F.lit(not learn).alias("scored")) for df, learn in ((docs, False), (training, True))]
+    return score_marked(sides[0].unionByName(sides[1]))
 
 
 def run_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a model of those outside the held-out seventh."""
-    docs = T.read(spark, tables_dir, "documents").select("doc_id", "text")
-    out = score_texts(docs, docs.where(~T.held_out("doc_id", 7, 2)))
-    return out.select("doc_id", T.held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    held_out = T.held_out("doc_id", 7, 2)
+    docs = T.read(spark, tables_dir, "documents").select("doc_id", "text", (~held_out).alias("learn"), F.lit(True).alias("scored"))
+    return score_marked(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

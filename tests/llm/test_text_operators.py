@@ -262,13 +262,36 @@ def test_language_scores_keep_every_level_in_many_shards(spark, monkeypatch):
     texts = [" ".join(f"w{i}" for i in range(k, k + 2000)) for k in range(0, 16000, 2000) for _ in range(2)]
     training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pairs = [(k, f"w{k} w{k + 1}" if k % 2 else f"w{k} w{k + 3}") for k in range(10, 1010)]
-    monkeypatch.setattr(lm, "SHARD_ENTRIES", 500)
     monkeypatch.setattr(lm, "BLOCK_TOKENS", 700)
     score = {r["doc_id"]: r["score"] for r in lm.score_texts(spark.createDataFrame(pairs, "doc_id long, text string"), training).collect()}
     seen, unseen = (np.array([score[k] for k, _ in pairs if k % 2 == odd]) for odd in (1, 0))
     assert len(score) == 1000 and seen.min() > np.quantile(unseen, 0.9) + 1
 
 
+def test_language_scores_equal_a_plain_model(docs):
+    """The filter is roomy here, so every level read back is the true one."""
+    texts = [[*(t or "").encode().lower().split(), None] for _, t in ROWS]
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(p for t in texts for p in zip([None, *t], t))
+    mean = {}
+    for kind in (words, pairs):
+        levels = defaultdict(list)
+        for n in kind.values():
+            levels[n.bit_length()].append(n)
+        mean |= {(kind is words, k): sum(v) / len(v) for k, v in levels.items()}
+    whole = sum(words.values()) + len(words) + 1
+
+    def score(text):
+        total = 0.0
+        for before, word in zip([None, *text], text):
+            first, second, both = mean[True, words[before].bit_length()], mean[True, words[word].bit_length()], mean[False, pairs[before, word].bit_length()]
+            total += log10(lm.PAIR_WEIGHT * min(1, both / first) + (1 - lm.PAIR_WEIGHT) * (second + 1) / whole)
+        return total
+
+    got = sorted(r["score"] for r in lm.score_texts(docs, docs).collect())
+    assert np.allclose(got, sorted(map(score, texts)))
+
+
 def test_language_scores_know_what_was_seen_once(spark):
     training = spark.createDataFrame([(1, PROSE)], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "old town"), (2, "town old"), (3, "new city")], "doc_id long, text string")
