@@ -37,6 +37,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACE_THEN_VISIBLE, SPACE_THEN_BLANK = re.compile(r" (?=\S)"), re.compile(r" \s")
 
 
+CONTROL = "<|endoftext|>"
+
+
 class WordIds:
     """Ids of whole texts as little-endian 32-bit bytes, each distinct word encoded once.
 
@@ -48,7 +51,8 @@ class WordIds:
     def __init__(self, ranks: dict[bytes, int]):
         import tiktoken
 
-        self.model = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        # The vocabulary's one control token follows its ranks.
+        self.model = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={CONTROL: len(ranks)})
         self.known: dict[str, bytes] = {}
 
     def plain(self, text: str) -> bytes:
@@ -61,7 +65,9 @@ class WordIds:
         return ids
 
     def of(self, text: str) -> bytes:
-        """Characters that look like control tokens are ordinary text."""
+        """Ids of ``text``; the control token gets its own id, as the vocabulary's own encoder gives it."""
+        if CONTROL in text:
+            return array("I", self.model.encode(text, allowed_special={CONTROL})).tobytes()
         words = SPACE_THEN_VISIBLE.split(text) if SPACE_THEN_BLANK.search(text) else text.split(" ")
         get, new = self.known.get, self.after_space
         return self.plain(words[0]) + b"".join([get(w) or new(w) for w in words[1:]])

@@ -11,6 +11,8 @@ domain; they get keyed pseudonyms of their form.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +22,24 @@ from ledgerspark.llm import tables as T
 ROUNDS = 12
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}"
 # A credential ends at its closing quote, or at white space when it has none.
-SECRET = "|".join((
+QUOTED = "|".join((
     r"\"(?=(?:[^\"\\\r\n]|\\.){8})(?:[^\"\\\r\n]++|\\.)++(?=\")",
     r"'(?=(?:[^'\\\r\n]|\\.){8})(?:[^'\\\r\n]++|\\.)++(?=')",
     r"\\[\"'].{8,}?(?=\\[\"'])",  # quotes that are themselves escaped
-    r"(?:\"(?![^\"\r\n]*\")|'(?![^'\r\n]*')|(?!\\?[\"']))(?=\S{8})\S*[^\s\"'\\]",
 ))
-CREDENTIAL = rf"(?<![\p{{L}}\p{{N}}])(?i:password|passwd|token|secret|api[_-]?key)(?:\\?[\"'])?\s{{0,3}}[=:]\s{{0,3}}(?:{SECRET})"
+PLAIN = r"(?:\"(?![^\"\r\n]*\")|'(?![^'\r\n]*')|(?!\\?[\"']))(?=\S{8})\S*[^\s\"'\\]"
+# After a colon a bare word may be prose, so it needs a digit or a sign that prose lacks.
+ODD = r"(?=\S*[\d_+/=@#$%&*])"
+CREDENTIAL = rf"(?<![\p{{L}}\p{{N}}])(?i:password|passwd|token|secret|api[_-]?key)(?:\\?[\"'])?\s{{0,3}}(?:[=:]\s{{0,3}}(?:{QUOTED})|=\s{{0,3}}{PLAIN}|:\s{{0,3}}{ODD}{PLAIN})"
 BEFORE_SECRET = r"^([^=:]*[=:]\s*(?:\\?[\x22\x27])?)"
+BEARER = r"(?<![\p{L}\p{N}])(?i:bearer) [A-Za-z0-9._~+/-]{16,}=*"
 CLOUD_KEY = r"(?<![\p{L}\p{N}])A[KS]IA[A-Z0-9]{16}(?![\p{L}\p{N}])"
 ADDRESS = r"(?<![\p{L}\p{N}.])\d{1,3}(?:\.\d{1,3}){3}(?![\p{L}\p{N}]|\.\d)"
 DATE = r"(?<![\p{L}\p{N}./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\p{L}\p{N}/-]|\.\d)"
-PHONE = r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\+\d(?:[ .-]?\d){7,13}(?![\p{L}\p{N}])"
+PHONE = r"(?<![\p{L}\p{N}-])(?:\d{3} \d{3}|0\d{2} \d{4}) \d{4}(?![\p{L}\p{N}-]| \d)|(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{4}(?![\p{L}\p{N}])|(?<![\p{L}\p{N}])\+\d(?:[ .-]?\d){7,13}(?![\p{L}\p{N}])"
 SOCIAL = r"(?<![\p{L}\p{N}-])\d{3}-\d\d-\d{4}(?![\p{L}\p{N}-])"
 CARD = r"(?<![\p{L}\p{N}.-])\d(?:[ -]?\d){12,18}(?![\p{L}\p{N}-]|\.\d)"
-FOUND = "|".join((EMAIL, CREDENTIAL, CLOUD_KEY, ADDRESS, DATE, SOCIAL, PHONE, CARD))
+FOUND = "|".join((EMAIL, CREDENTIAL, BEARER, CLOUD_KEY, ADDRESS, DATE, SOCIAL, PHONE, CARD))
 # Dates are permuted among the 73,049 days of these two centuries, 17 x 4,297.
 FIRST_DAY, DAY_FACTORS = "DATE'1900-01-01'", (17, 4297)
 
@@ -44,7 +49,7 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _keyed(key: str, *parts: str) -> str:
-    return f"sha2(concat_ws('|', '{key}', {', '.join(parts)}), 256)"
+    return f"sha2(concat_ws('|', {key}, {', '.join(parts)}), 256)"
 
 
 def _permuted(key: str, kind: str, a: str, b: str, size_a: str, size_b: str, body: str) -> str:
@@ -84,7 +89,10 @@ def _luhn(digits: str) -> str:
 
 
 def _pseudonym(key: str) -> str:
-    """SQL for the replacement of one found value ``m``; the value itself if its check fails."""
+    """SQL for the replacement of one found value ``m``; the value itself if its check fails.
+
+    ``key`` names the column that holds the key.
+    """
     number = "regexp_replace(m, '[^0-9]', '')"
     # The issuer's first digit stays, the middle is permuted and the check digit is made right again.
     middle = _digits(key, "card", "substr(n, 2, length(n) - 2)")
@@ -112,7 +120,9 @@ def _pseudonym(key: str) -> str:
     secret = f"substr({_let('h', _keyed(key, "'secret'", 'v'), stream)}, 1, length(v))"
     credential = _let("b", f"regexp_extract(m, r'{BEFORE_SECRET}', 1)", f"concat(b, {_let('v', 'substr(m, length(b) + 1)', secret)})")
     mail = f"concat('user', substr({_keyed(key, "'mail'", 'lower(m)')}, 1, 12), '@mail.example')"
+    bearer = _let("v", "substr(m, 8)", f"concat(left(m, 7), {secret})")
     return f"""CASE
+        WHEN lower(m) LIKE 'bearer %' THEN {bearer}
         WHEN m RLIKE '[=:]' THEN {credential}
         WHEN m LIKE '%@%' THEN {mail}
         WHEN m RLIKE '^A[KS]IA' THEN concat(substr(m, 1, 4), upper(substr({_keyed(key, "'secret'", 'm')}, 1, 16)))
@@ -125,18 +135,29 @@ def _pseudonym(key: str) -> str:
         ELSE {card} END"""
 
 
+def run_key() -> str:
+    """The key in the environment variable PSEUDONYM_KEY, or a new random one.
+
+    With a random key equal values stay linked within a run, but not between runs,
+    and nobody can undo the pseudonyms.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(32)
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``, how many values changed.
 
     The same ``key`` gives the same pseudonyms in every run; without it they
     cannot be undone. NULL texts stay NULL, texts without personal data stay as
-    they are, and an ``n_replaced`` column of ``docs`` is replaced.
+    they are, and an ``n_replaced`` column of ``docs`` is replaced. The key reaches the
+    tasks as data and stands in no query plan.
     """
-    secret = hashlib.sha256(key.encode()).hexdigest()
+    digest = hashlib.sha256(key.encode()).hexdigest()
+    secret = docs.sparkSession.createDataFrame([(digest,)], "secret string").scalar()
     # All patterns need a digit, an @ or an assignment, which most texts lack.
     some = F.col("text").rlike("[0-9@=:]")
-    found = docs.withColumn("_found", F.when(some, F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))))
-    new = found.withColumn("_new", F.expr(f"transform(_found, m -> {_pseudonym(secret)})"))
+    found = docs.withColumn("_secret", secret).withColumn("_found", F.when(some, F.regexp_extract_all("text", F.lit(FOUND), F.lit(0))))
+    new = found.withColumn("_new", F.expr(f"transform(_found, m -> {_pseudonym('_secret')})"))
     joined = F.array_join(F.zip_with(F.split("text", FOUND, -1), "_new", lambda t, m: F.concat(t, F.coalesce(m, F.lit("")))), "")
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda c: c))
     has = F.size("_found") > 0
@@ -146,9 +167,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     )
 
 
-def run_pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "documents") -> DataFrame:
+def run_pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document's whole text with its personal data replaced."""
-    return pseudonymise(T.read(spark, tables_dir, "documents").select("doc_id", "text"), key)
+    return pseudonymise(T.read(spark, tables_dir, "documents").select("doc_id", "text"), key or run_key())
 
 
 def recount_characters(docs: DataFrame) -> DataFrame:

@@ -3,10 +3,14 @@
 A tree node splits fingerprints by their Hamming distance to a vantage point.
 By the triangle inequality two fingerprints within ``r`` bits differ by at most
 ``r`` in that distance, so a side needs, besides its own points, only those in a
-band of width ``r`` along the boundary. A small tree fitted to a bounded sample
-deals all fingerprints to shards that overlap in these bands; each shard builds
-its own tree down to small leaves and compares those exactly. No linked pair is
-lost, and a shard returns one link per fingerprint instead of all pairs.
+band of width ``r`` along the boundary. Each shard builds such a tree down to small
+leaves and compares those exactly. No linked pair is lost, and a shard returns one
+link per fingerprint instead of all pairs.
+
+Bands overlap at every cut, so a tree over a whole large table would copy each
+fingerprint ever more often. The table is therefore dealt by ``r`` + 1 blocks of bits
+first: linked fingerprints agree in one block at least. Only where a shard is still too
+large does a tree fitted to a bounded sample cut it, with overlapping bands.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ SHINGLE_WORDS = 3
 MAX_BITS = 3
 SAMPLE_ROWS = 50_000  # fingerprints that the routing tree is fitted to
 SHARD_ROWS = 40_000  # fingerprints that a shard should hold
+LARGEST_SHARD = 1_000_000  # above this a shard is cut
 LEAF_ROWS = 512
 
 
@@ -101,6 +106,13 @@ def route(tree: tuple | None, fps: np.ndarray, radius: int) -> Iterator[tuple[in
             todo += [(node[2], at[inner], 2 * name), (node[3], at[outer], 2 * name + 1)]
 
 
+def bucket_of(fps: np.ndarray, block: int, blocks: int, buckets: int) -> np.ndarray:
+    """The bucket of each fingerprint by one of its ``blocks`` blocks of bits; equal blocks share a bucket."""
+    start, end = 64 * block // blocks, 64 * (block + 1) // blocks
+    bits = (fps >> np.uint64(start)) & np.uint64((1 << (end - start)) - 1)
+    return (block * buckets + (bits * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+
+
 def _leaf_roots(fps: np.ndarray, radius: int) -> np.ndarray:
     """For each fingerprint the index of one member of its component, compared exactly."""
     n = len(fps)
@@ -161,20 +173,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     spark = docs.sparkSession
     rows = materialize(fingerprints(docs, shingle_words))
     points = materialize(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    sample = points.select("fp").orderBy(F.xxhash64("fp")).limit(SAMPLE_ROWS).toPandas()["fp"]
-    tree = routing_tree(sample.to_numpy(np.int64).view(np.uint64), points.count(), max_bits)
+    buckets = -(-points.count() // SHARD_ROWS)
+    blocks = max_bits + 1 if buckets > 1 else 1
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            fps = b["fp"].to_numpy(np.int64)
-            for shard, at in route(tree, fps.view(np.uint64), max_bits):
-                yield pd.DataFrame({"shard": shard, "fp": fps[at]})
+            for block in range(blocks):
+                yield pd.DataFrame({"bucket": bucket_of(b["fp"].to_numpy(np.int64).view(np.uint64), block, blocks, max(buckets, 1)), "fp": b["fp"]})
+
+    dealt = points.select("fp").mapInPandas(deal, "bucket long, fp long")
+    largest = dealt.groupBy("bucket").count().agg(F.max("count")).first()[0] or 0
+    tree = None
+    if largest > LARGEST_SHARD:
+        sample = points.select("fp").orderBy(F.xxhash64("fp")).limit(SAMPLE_ROWS).toPandas()["fp"]
+        tree = routing_tree(sample.to_numpy(np.int64).view(np.uint64), largest, max_bits)
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for shard, at in route(tree, b["fp"].to_numpy(np.int64).view(np.uint64), max_bits):
+                yield b.iloc[at].assign(shard=shard)
+
+    shards = dealt.mapInPandas(cut, "bucket long, fp long, shard long") if tree else dealt.withColumn("shard", F.lit(1))
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         fps = np.sort(shard["fp"].to_numpy(np.int64).view(np.uint64))
         return pd.DataFrame(local_links(fps, max_bits).view(np.int64), columns=["a", "b"])
 
-    links = points.select("fp").mapInPandas(deal, "shard long, fp long").groupBy("shard").applyInPandas(link, "a long, b long")
+    links = shards.groupBy("bucket", "shard").applyInPandas(link, "a long, b long")
     parts = connected_components(links)
     member = points.join(parts, F.col("fp") == F.col("node"), "left").select("fp", "first_id", F.coalesce("component", "fp").alias("part"))
     first = member.groupBy("part").agg(F.min("first_id").alias("component_id"))

@@ -35,10 +35,14 @@ SEPARATORS = "-_.*~'"
 PUNCTUATION = ".,;:!?\"'()[]{}<>#%&*$|-_…«»“”„"
 OPENING = PUNCTUATION.replace("$", "")  # a leading $ may be a letter
 CLOSING = "".join(c for c in PUNCTUATION if c not in "$|(")  # and so may these at the end
-LONGEST = 24  # letters of a disguised word, long runs counted as three
+LONGEST = 24  # characters that may be one disguised word, long runs counted as three; longer ones are several
 SHORT = 40
 ALIKE = 0.8  # share of common runs from which texts are copies
-SPACED = re.compile(r"(?<!\S)\w(?:[ .\-_*]\w){2,}(?![^\s.,;:!?])")
+SPACED = re.compile(r"(?<!\S)[\w@$!|+€](?:[\s.\-_*/]{1,2}[\w@$!|+€]){2,}(?![^\s.,;:!?])")
+# Cyrillic letters that look like Latin ones, used inside Latin words.
+CYRILLIC = str.maketrans("аеорсухіј", "aeopcyxij")
+ANY_CYRILLIC = re.compile("[аеорсухіј]")
+MIXED = re.compile(r"(?<![^\W\d_])[^\W\d_]*?(?:[a-z][аеорсухіј]|[аеорсухіј][a-z])[^\W\d_]*")
 # Words with a letter and, anywhere, a look-alike, a separator or a repeated character; bare numbers are none.
 DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+(€.\-_*~']|.*(.)\1)", re.S)
 LONG_RUN = re.compile(r"(.)\1{3,}", re.S)
@@ -121,16 +125,17 @@ class ToxicityModel:
     def signs(self, text: str) -> float:
         """Summed weight of the three strongest signs among the plain and restored words."""
         low = text.lower()
+        if ANY_CYRILLIC.search(low):
+            low = MIXED.sub(lambda m: m.group().translate(CYRILLIC), low)
         words = words_of(low)
         found = {w: self.weight(w) for w in words}
         ends = {w.rstrip(CLOSING).lstrip(OPENING) for w in set(low.split())}
         for token in words | ends:
             if DISGUISED.search(token) and not found.get(token):
                 short = LONG_RUN.sub(r"\1\1\1", token)
-                if 3 <= len(short) <= LONGEST:
+                if len(short) >= 3:
                     found.pop(token, None)
-                    word = self.restored_word(short)
-                    found[word] = self.weight(word)
+                    found.update((w, self.weight(w)) for w in self.restored_words(short))
         for s in {m.group().translate(BLANKS) for m in SPACED.finditer(low)}:
             one = {self.restored_word(part) for part in (s, s[1:], s[:-1])} if len(s) <= LONGEST else set()
             for word in one | set(restore(s, self.characters, spaced=True).split()):
@@ -141,6 +146,14 @@ class ToxicityModel:
         get = self.weights.get
         return max(get(word, 0.0), get(word[:5] + "-", 0.0), get(word[:4] + "-", 0.0))
 
+    def restored_words(self, token: str) -> list[str]:
+        """The word behind ``token``, or the words where it is too long for one."""
+        if len(token) <= LONGEST:
+            return [self.restored_word(token)]
+        parts = [p for p in re.split(r"[\W_]+", token) if len(p) >= 3]
+        whole = [self.restored_word(p) for p in parts if len(p) <= LONGEST]
+        return whole + [w for p in parts if len(p) > LONGEST for w in restore(p, self.characters, spaced=True).split()]
+
     def restored_word(self, token: str) -> str:
         if len(self.restored) > 200_000:
             self.restored.clear()
@@ -153,7 +166,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
-BLANKS = str.maketrans("", "", " .-_*")
+BLANKS = str.maketrans("", "", " \t\n\r\f\v.-_*/")
 
 
 def text_runs(text: str) -> np.ndarray:

@@ -116,6 +116,22 @@ def test_tree_search_loses_no_link():
     assert parts(simhash.local_links(fps, 3)) == parts(exact)
 
 
+def test_copies_of_a_fingerprint_do_not_grow_with_the_table(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    fps = rng.integers(0, 1 << 63, 2000, np.uint64)
+    near = fps ^ np.bitwise_or.reduce(np.uint64(1) << rng.integers(0, 64, (3, 2000)).astype(np.uint64))
+    for buckets in (25, 1600, 40_000):
+        both = [np.stack([simhash.bucket_of(f, block, 4, buckets) for block in range(4)]) for f in (fps, near)]
+        assert both[0].shape == (4, 2000) and (both[0] == both[1]).any(axis=0).all()
+    words = [[f"w{rng.integers(400)}" for _ in range(60)] for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(words[i % 150][: 60 - i // 150])) for i in range(450)], "doc_id long, text string")
+    whole = Counter(simhash.near_duplicates(docs).collect())
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 20)
+    assert Counter(simhash.near_duplicates(docs).collect()) == whole
+    monkeypatch.setattr(simhash, "LARGEST_SHARD", 25)
+    assert Counter(simhash.near_duplicates(docs).collect()) == whole
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (99, 99)], "a long, b long")
     found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
@@ -158,6 +174,19 @@ def test_credentials_are_replaced_whole(spark):
     assert sorted(r["text"] for r in kept.collect()) == plain
 
 
+def test_prose_stays_and_the_key_is_in_no_plan(spark, capsys):
+    # Credentials and numbers made up for the test.
+    plain = ["The secret: everything was planned", "a token: self-explanatory words"]
+    private = ["call 555 123 4567 now", "020 7946 0958", "Authorization: Bearer abcDEF123456.ghiJKL-789", "secret: abc123def456"]
+    docs = spark.createDataFrame(list(enumerate(plain + private)), "doc_id long, text string")
+    out = pii.pseudonymise(docs, "key")
+    texts = [r["text"] for r in out.orderBy("doc_id").collect()]
+    assert texts[:2] == plain and all(a != b and len(a) == len(b) for a, b in zip(texts[2:], private))
+    assert texts[4].startswith("Authorization: Bearer ")
+    out.explain("extended")
+    assert hashlib.sha256(b"key").hexdigest() not in capsys.readouterr().out
+
+
 def test_dates_are_permuted_one_to_one(spark):
     days = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("CAST(date_add(DATE'1990-01-01', CAST(id AS INT)) AS STRING)").alias("text"))
     out = [r["text"] for r in pii.pseudonymise(days, "key").collect()]
@@ -175,7 +204,6 @@ def test_packing_round_trip(docs, no_docs):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
-    model.encode_special_tokens = True
     rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), 256).collect()
     whole, fill = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -196,6 +224,16 @@ def test_packing_round_trip(docs, no_docs):
     assert packing.pack_documents(no_docs, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_control_tokens_in_texts_get_the_ids_of_the_library(spark):
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    texts = ["a <|endoftext|> b", "a  <|endoftext|>\n b<|endoftext|>", "<|endoftext", "x <|END|> y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken")).collect():
+        assert np.frombuffer(r["ids"], "<u4").tolist() == [*model.encode(texts[r["doc_id"]], add_special_tokens=False).ids, 0]
+
+
 def test_documents_fill_gaps_of_other_partitions(spark):
     rows = [(i, "a" + " a" * ((190 if i < 100 else 66) - 2)) for i in range(200)]
     docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "doc_id long, text string")
@@ -333,7 +371,8 @@ def test_quality_classifier(spark, docs, no_docs):
 def test_toxicity_restores_disguises_anywhere():
     insults = ("idiot", "shit", "loser", "")  # labelled texts made up for the test
     model = toxicity.fit_words([(f"w{i} {PROSE} you are {insults[i % 4]}", int(i % 4 < 3)) for i in range(400)])
-    for w in ("sh17", "idi07", "1d107", "l" + "o" * 40 + "ser", "y o u i d i o t", "y o u a r e a n i d i o t a n d a l o s e r"):
+    for w in ("sh17", "idi07", "1d107", "l" + "o" * 40 + "ser", "y o u i d i o t", "y o u a r e a n i d i o t a n d a l o s e r",
+              "you_are_such_a_l0ser_id10t", "! d ! o t", "i/d/i/o/t", "i  d  i  o  t", "i\nd\ni\no\nt", "\u0456diot"):
         assert model.score(f"it was {w} by the sea") > 0.5, w
     assert all(model.score(f"it was {w} by the sea") < 0.5 for w in ("1984", "b2b", "a b c d", "good", "x" * 100))
 
