@@ -30,7 +30,7 @@ def dissimilar_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def private_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents with personal data replaced; ``n_chars``, where present, is counted anew."""
-    out = pii.pseudonymise(docs, key="documents").select(docs.columns)
+    out = pii.pseudonymise(docs, pii.run_key()).select(docs.columns)
     return pii.recount_characters(out)
 
 
