@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
+from ledgerspark.operators import account as AC
 from ledgerspark.operators import carts as CA
 from ledgerspark.operators import checkout as CO
 from ledgerspark.operators import payments as PA
@@ -163,3 +164,22 @@ def run_payment_batch(
 ) -> DataFrame:
     """Apply the payment log, settle covered invoices and publish payments and sales."""
     return _publish_payments(spark, ledger_dir, requests_dir, as_of)[1]
+
+
+def run_account_payments(
+    spark: SparkSession, ledger_dir: str, requests_dir: str | None = None, as_of: str = S.DEFAULT_AS_OF
+) -> DataFrame:
+    """Spread money paid on account over the customers' open invoices and publish payments and settled sales."""
+    ledger = load_ledger(spark, ledger_dir)
+    requests = load_requests(spark, requests_dir or ledger_dir, "payment_requests")
+    made, refused = AC.pay_on_account(ledger, requests, as_of)
+    new_payments = made.select(*S.PAYMENTS.names)
+    publish_change(
+        spark,
+        "account",
+        ledger_dir,
+        written={"payments": new_payments, "account_payment_rejects": refused},
+        kept=tuple(S.LEDGER_SCHEMAS),
+        changes={"sale_headers": R.newly_settled(ledger.sales, ledger.payments.unionByName(new_payments))},
+    )
+    return made

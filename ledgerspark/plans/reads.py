@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 from ledgerspark.operators import customers as C
+from ledgerspark.operators import history as H
 from ledgerspark.operators import inventory as I
 from ledgerspark.operators import planning as PL
 from ledgerspark.operators import receivables as R
@@ -262,3 +263,23 @@ def run_receivables_trend(spark: SparkSession, ledger_dir: str, as_of: str = S.D
 def run_bought_together(spark: SparkSession, ledger_dir: str, min_sales: int = 2) -> DataFrame:
     """Pairs of products bought together, and how much more often than by chance."""
     return bought_together(load_ledger(spark, ledger_dir), min_sales)
+
+
+def run_customer_retention(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How many customers won in each month come back later, and what they spend."""
+    return H.customer_retention(load_ledger(spark, ledger_dir).sales)
+
+
+def run_days_to_pay(spark: SparkSession, ledger_dir: str, as_of: str = S.DEFAULT_AS_OF) -> DataFrame:
+    """How long each customer takes to pay, and how many invoices were late."""
+    return H.days_to_pay(load_ledger(spark, ledger_dir), as_of)
+
+
+def run_price_index(spark: SparkSession, ledger_dir: str) -> DataFrame:
+    """How prices moved from month to month, and revenue at the first month's prices."""
+    return H.price_index(load_ledger(spark, ledger_dir))
+
+
+def run_demand_forecast(spark: SparkSession, ledger_dir: str, start: str = H.DEFAULT_FORECAST_START) -> DataFrame:
+    """Units of each product expected to sell in the 31 days from start on."""
+    return H.demand_forecast(load_ledger(spark, ledger_dir), start)

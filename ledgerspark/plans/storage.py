@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
+from ledgerspark.operators import archiving as AR
 from ledgerspark.operators import reports as P
 from ledgerspark.operators import sales as SA
 from ledgerspark.operators.common import distinct_rows
-from ledgerspark.plans.changes import job_store
+from ledgerspark.operators.ids import last_id
+from ledgerspark.plans.changes import job_store, publish_change
 from ledgerspark.sources.export import read_csv, write_csv
 from ledgerspark.sources.ledger_io import (
+    ARCHIVED,
     load_ledger,
     load_version,
     publish_ledger,
@@ -115,3 +118,23 @@ WHERE s.status <> 'anulada'
   AND s.sold_at >= TIMESTAMP '2024-11-20 00:00:00'
   AND s.sold_at <  TIMESTAMP '2024-12-21 00:00:00'
 """
+
+
+def run_archive_ledger(spark: SparkSession, ledger_dir: str, cutoff: str = AR.DEFAULT_CUTOFF) -> DataFrame:
+    """Move the closed sales of past years into the store's archive; returns them with their lines and payments counted.
+
+    The archive and the remaining ledger are published together, so every row is in one
+    of them at any time. Ids that only the archive still holds are never given again.
+    """
+    ledger = load_ledger(spark, ledger_dir)
+    archived, left = AR.split_ledger(ledger, cutoff)
+    version = publish_change(
+        spark,
+        "archive",
+        ledger_dir,
+        written=left | {ARCHIVED + t: df for t, df in archived.items()},
+        kept=("products", "customers"),
+        last_ids={t: last_id(ledger, t) for t in AR.MOVED},
+    )
+    moved = {t: read_table(spark, version, ARCHIVED + t, S.LEDGER_SCHEMAS[t]) for t in AR.MOVED}
+    return AR.archive_summary(moved["sale_headers"], moved["sale_items"], moved["payments"])

@@ -12,6 +12,9 @@ version one is refused.
 A table is a list of places. Appended rows are a place of their own. So are changed
 rows, in a file named ``<table>.changes.parquet``: readers take the newest row of each
 id. The manifest also keeps the largest id ever given in each table.
+
+Sales moved out of the ledger lie in tables of their own (``archived_sale_headers``
+and so on), which every later version of the store goes on listing.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ SALES_PARTITION = "sale_month"
 PUBLISHED_MARKER = "_published"
 MANIFEST = "table_name string, position int, path string, last_id bigint"
 CHANGES = ".changes.parquet"
+ARCHIVED = "archived_"  # begins the names of tables that later versions keep as they are
 HERE = "./"  # begins the places that lie in the manifest's own version
 
 
@@ -180,7 +184,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _write_table(df: DataFrame, path: str, table: str) -> None:
-    if table == "sale_headers":
+    if table.removeprefix(ARCHIVED) == "sale_headers":
         (
             df.withColumn(SALES_PARTITION, F.substring(F.col("sold_at").cast("string"), 1, 7))
             .hint("rebalance", F.col(SALES_PARTITION))  # few files a month, and large months split
@@ -250,7 +254,8 @@ def publish_ledger(
     draft = f"{root}/_drafts/{uuid.uuid4().hex}"
     newest = latest_version(spark, root)
     before = find_published(spark, newest) if newest else None
-    places = {t: list(p) for t, p in (kept or {}).items()}
+    places = {t: list(p) for t, p in before.tables.items() if t.startswith(ARCHIVED)} if parent and before else {}
+    places |= {t: list(p) for t, p in (kept or {}).items()}
     made: dict[str, list[str]] = {}
     for table, df in written.items():
         # Rows that readers have seen before lie apart, so that streams of new rows pass them by.
@@ -365,4 +370,4 @@ def compact_ledger(spark: SparkSession, store_root: str) -> str | None:
     if version is None:
         return None
     ledger = load_version(spark, version)
-    return publish_ledger(spark, store_root, written=dict(ledger.tables()))
+    return publish_ledger(spark, store_root, written=dict(ledger.tables()), parent=version)

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerspark.operators import baskets as BA
 from ledgerspark.operators import customers as C
+from ledgerspark.operators import history as H
 from ledgerspark.operators import inventory as I
 from ledgerspark.operators import planning as PL
 from ledgerspark.operators import receivables as R
@@ -57,17 +58,31 @@ CASES = {
     "customer_credit_limits": (reads.run_customer_credit_limits, PL.CUSTOMER_CREDIT_LIMITS_SQL),
     "daily_takings": (reads.run_daily_takings, PL.DAILY_TAKINGS_SQL),
     "receivables_trend": (reads.run_receivables_trend, PL.RECEIVABLES_TREND_SQL),
+    "customer_retention": (reads.run_customer_retention, H.CUSTOMER_RETENTION_SQL),
+    "days_to_pay": (reads.run_days_to_pay, H.DAYS_TO_PAY_SQL),
+    "price_index": (reads.run_price_index, H.PRICE_INDEX_SQL),
+    "demand_forecast": (reads.run_demand_forecast, H.DEMAND_FORECAST_SQL),
 }
 
 
+# Reports whose fractions are summed in another order here than there.
+ROUNDED = ("price_index", "demand_forecast")
+
+
+def rounded(rows) -> list[tuple]:
+    return [tuple(float(f"{v:.10g}") if isinstance(v, float) else v for v in row) for row in rows]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_report_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
     df = job(spark, path)
-    got = as_multiset(df.collect())
-    expected = as_multiset(duck_for(path).execute(sql).fetchall())
+    got, expected = df.collect(), duck_for(path).execute(sql).fetchall()
+    if name in ROUNDED:
+        got, expected = rounded(got), rounded(expected)
+    got, expected = as_multiset(got), as_multiset(expected)
     assert len(got) == len(expected)
     assert got == expected
 
