@@ -79,12 +79,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows whose text is certainly alone are not shuffled; of the others each task
     sends on only the best row of a text.
     """
-    keyed = docs.withColumn("_digest", text_digest("text"))
-    marked = keyed.withColumn("_again", maybe_repeated(keyed, "_digest"))
-    order = F.struct(-F.coalesce(F.char_length("text"), F.lit(0)), F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
-    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    best = marked.where("_again").groupBy("_digest").agg(F.min_by(whole, order).alias("_row")).select("_row.*")
-    return marked.where(~F.col("_again")).select(docs.columns).unionByName(best)
+    # Whole rows are one column here, so no column of theirs can clash with the digest.
+    keyed = docs.select(text_digest("text").alias("digest"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    marked = keyed.withColumn("again", maybe_repeated(keyed, "digest"))
+    order = F.struct(-F.coalesce(F.char_length("row.text"), F.lit(0)), F.col("row.doc_id").isNull(), "row.doc_id", F.xxhash64("row.text"))
+    best = marked.where("again").groupBy("digest").agg(F.min_by("row", order).alias("row"))
+    return marked.where(~F.col("again")).select("row.*").unionByName(best.select("row.*"))
 
 
 def run_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

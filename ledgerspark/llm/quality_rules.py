@@ -51,13 +51,15 @@ def apply_rules(docs: DataFrame, limits: tuple = LIMITS) -> DataFrame:
 
     A document fails the base rules with fewer than 20 words or with over 30%
     repeated words; ``kept`` also needs every share of ``limits``. NULL and empty
-    texts have no words and fail. Columns of ``docs`` with these names are replaced.
+    texts have no words and fail. Stop words count in upper and lower case. Columns of
+    ``docs`` with the names of the counts are replaced, all others stay.
     """
     text = F.coalesce("text", F.lit(""))
-    made = ["words", "lines", "windows", "word_chars", "n_symbols", "n_words", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words", "base_failed", "kept"]
-    own = [F.col(f"`{c}`") for c in docs.columns if c not in (*made, "text")]
+    made = ["word_chars", "n_symbols", "n_words", "n_lines", "n_dup_lines", "n_stop_words", "n_repeat_words", "base_failed", "kept"]
+    # The caller's columns travel as one, so that none clashes with the working columns.
+    own = F.struct(F.lit(0).alias("text"), *[F.col(f"`{c}`") for c in docs.columns if c not in (*made, "text")]).alias("own")
     split = docs.select(
-        *own,
+        own,
         F.array_remove(F.split(text, BLANKS), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.char_length(F.regexp_replace(text, BLANKS, "")).cast("long").alias("word_chars"),
@@ -65,18 +67,19 @@ def apply_rules(docs: DataFrame, limits: tuple = LIMITS) -> DataFrame:
     )
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - (WINDOW - 1))).otherwise(F.array().cast("array<int>"))
     counted = split.select(
-        *own,
+        "own",
         "word_chars",
         "n_symbols",
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
         F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW))).alias("windows"),
     )
     measured = counted.withColumn("n_repeat_words", _repeat_words()).drop("windows")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & reduce(and_, map(_within, limits)))
+    judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & reduce(and_, map(_within, limits)))
+    return judged.select("own.*", *made).drop("text")
 
 
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

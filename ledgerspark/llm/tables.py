@@ -38,8 +38,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     """``text`` and ``label`` of at most ``rows_per_class`` training documents of each class.
 
     The rows are those with the smallest hashes of their ids, so the sample does
-    not depend on how the tables are partitioned. Only its ids, whose number is
-    bounded, are broadcast to the scan of the documents.
+    not depend on how the tables are partitioned; where an id repeats, its smallest
+    text counts. Only the sample's ids, whose number is bounded, are broadcast to the
+    scan of the documents, and its texts stay spread over tasks.
     """
     known = (
         labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id", 5, 0))
@@ -49,4 +50,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_cla
     )
     chosen = [known.where(F.col("label") == c).orderBy("_order", "doc_id").limit(rows_per_class) for c in (0, 1)]
     ids = chosen[0].unionByName(chosen[1]).select("doc_id", "label")
-    return docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").limit(4 * rows_per_class)
+    return docs.join(F.broadcast(ids), "doc_id").groupBy("doc_id", ids["label"]).agg(F.min(docs["text"]).alias("text"))

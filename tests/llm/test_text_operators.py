@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import chat, components, exact_dedup, lm, packing, pii, quality, quality_rules, sentencepiece_codec, simhash, toxicity
+from ledgerspark.llm import chat, components, exact_dedup, lm, packing, pii, quality, quality_rules, sentencepiece_codec, simhash, tables, toxicity
 
 BLANK = re.compile(r"[\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, score string"
@@ -57,6 +57,30 @@ def test_exact_duplicates(docs, no_docs):
     assert exact_dedup.duplicate_groups(no_docs).count() == exact_dedup.drop_exact_duplicates(no_docs).count() == 0
 
 
+def test_columns_of_the_caller_stay(docs):
+    clashing = ["words", "lines", "windows", "own", "digest", "again", "row", "_digest"]
+    wide = docs.withColumns({c: F.lit(c) for c in clashing})
+    kept = exact_dedup.drop_exact_duplicates(wide)
+    ruled = quality_rules.apply_rules(wide)
+    assert kept.columns == wide.columns
+    for df in (kept, ruled):
+        assert [tuple(r) for r in df.select(*clashing).distinct().collect()] == [tuple(clashing)]
+
+
+def test_stop_words_count_in_capitals(spark):
+    docs = spark.createDataFrame([(1, PROSE), (2, PROSE.upper())], "doc_id long, text string")
+    first, second = quality_rules.apply_rules(docs).orderBy("doc_id").collect()
+    assert first["n_stop_words"] == second["n_stop_words"] > 0 and second["kept"]
+
+
+def test_labelled_sample_takes_an_id_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i} {n}", "mine") for i in range(40) for n in range(5)], "doc_id long, text string, label string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    rows = tables.labelled_sample(docs, labels, "quality", 10).collect()
+    assert Counter(r["label"] for r in rows) == {0: 10, 1: 10}
+    assert all(r["text"] == f"text {r['doc_id']} 0" for r in rows)
+
+
 def test_near_duplicates_against_all_pairs(spark, docs, no_docs):
     rows = simhash.near_duplicates(docs).collect()
     points = {r["fingerprint"] for r in rows}
