@@ -16,6 +16,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ OPENING = PUNCTUATION.replace("$", "")  # a leading $ may be a letter
 CLOSING = "".join(c for c in PUNCTUATION if c not in "$|(")  # and so may these at the end
 LONGEST = 24  # characters that may be one disguised word, long runs counted as three; longer ones are several
 SHORT = 40
+REMEMBERED = 200_000  # results kept for words seen again; then they are worked out anew
 ALIKE = 0.8  # share of common runs from which texts are copies
 SPACED = re.compile(r"(?<!\S)[\w@$!|+€](?:[\s.\-_*/]{1,2}[\w@$!|+€]){2,}(?![^\s.,;:!?])")
 # Cyrillic letters that look like Latin ones, used inside Latin words.
@@ -55,6 +57,16 @@ def words_of(text: str) -> set[str]:
     return {w.rstrip(PUNCTUATION).lstrip(OPENING) for w in set(text.lower().split())}
 
 
+# Look-alikes as one letter each (i and l share theirs), and no separators.
+OUTLINE = str.maketrans({c: "i" if "i" in letters else letters for c, letters in LOOKALIKES.items()} | {"l": "i"} | dict.fromkeys(SEPARATORS))
+RUN = re.compile(r"([^\n])\1+")
+
+
+def outline(token: str) -> str:
+    """What a token, or each line's, shares with everything that it may be a disguise of."""
+    return RUN.sub(r"\1", token.translate(OUTLINE))
+
+
 @dataclass
 class CharacterModel:
     """Smoothed trigram log probabilities of letters in words."""
@@ -62,17 +74,26 @@ class CharacterModel:
     pairs: Counter = field(default_factory=Counter)
     triples: Counter = field(default_factory=Counter)
     letters: int = 60
+    known: dict[str, float] = field(default_factory=dict)
 
     def learn(self, word: str, times: int = 1) -> None:
+        self.known.clear()
         w = f"  {word} "
         for i in range(2, len(w)):
             self.pairs[w[i - 2 : i]] += times
             self.triples[w[i - 2 : i + 1]] += times
 
     def log(self, before: str, letter: str) -> float:
-        return math.log((self.triples[before + letter] + 0.1) / (self.pairs[before] + 0.1 * self.letters))
+        found = self.known.get(before + letter)
+        if found is None:
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            found = math.log((self.triples[before + letter] + 0.1) / (self.pairs[before] + 0.1 * self.letters))
+            self.known[before + letter] = found
+        return found
 
 
+@lru_cache(10_000)
 def _readings(run: str) -> list[tuple[str, float]]:
     """What a run of one repeated character may stand for, with the cost of writing it so."""
     c, n = run[0], len(run)
@@ -121,27 +142,60 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = -4.0
     restored: dict[str, str] = field(default_factory=dict)
+    token_signs: dict[str, dict[str, float]] = field(default_factory=dict)
+    beginnings: set[str] = field(default_factory=set)
+    shared: int = 0
 
     def signs(self, text: str) -> float:
         """Summed weight of the three strongest signs among the plain and restored words."""
         low = text.lower()
         if ANY_CYRILLIC.search(low):
             low = MIXED.sub(lambda m: m.group().translate(CYRILLIC), low)
-        words = words_of(low)
-        found = {w: self.weight(w) for w in words}
-        ends = {w.rstrip(CLOSING).lstrip(OPENING) for w in set(low.split())}
-        for token in words | ends:
-            if DISGUISED.search(token) and not found.get(token):
-                short = LONG_RUN.sub(r"\1\1\1", token)
-                if len(short) >= 3:
-                    found.pop(token, None)
-                    found.update((w, self.weight(w)) for w in self.restored_words(short))
+        found: dict[str, float] = {}
+        for token in self.suspects([*set(low.split())]):
+            signs = self.token_signs.get(token)
+            if signs is None:
+                signs = self.signs_of(token)
+            if signs:
+                found.update(signs)
         for s in {m.group().translate(BLANKS) for m in SPACED.finditer(low)}:
             one = {self.restored_word(part) for part in (s, s[1:], s[:-1])} if len(s) <= LONGEST else set()
             for word in one | set(restore(s, self.characters, spaced=True).split()):
                 found[word] = self.weight(word)
         return sum(sorted(found.values())[-3:])
 
+    def signs_of(self, token: str) -> dict[str, float]:
+        """The signs among a token's word and what may be disguised in it, with their weights."""
+        word, end = token.rstrip(PUNCTUATION).lstrip(OPENING), token.rstrip(CLOSING).lstrip(OPENING)
+        found = {word: self.weight(word)}
+        for t in {word, end}:
+            if not found.get(t) and DISGUISED.search(t):
+                short = LONG_RUN.sub(r"\1\1\1", t)
+                if len(short) >= 3:
+                    found.update((w, self.weight(w)) for w in self.restored_words(short))
+        signs = {w: weight for w, weight in found.items() if weight}
+        if len(token) <= 4 * LONGEST:
+            if len(self.token_signs) > REMEMBERED:
+                self.token_signs.clear()
+            self.token_signs[token] = signs or NO_SIGNS
+        return signs
+
+    def suspects(self, tokens: list[str]) -> list[str]:
+        """All tokens but those whose every reading is a word without weight, so that they need no decoding.
+
+        All readings of a token have its outline, and so do the signs among them. Tokens
+        that may be several words, or begin with punctuation, are kept unseen.
+        """
+        if not self.weights:
+            return []
+        if not self.beginnings:
+            outlines = {outline(sign.rstrip("-")) for sign in self.weights}
+            self.shared = min(3, *map(len, outlines))
+            self.beginnings.update(o[: self.shared] for o in outlines)
+        n, known = self.shared, self.beginnings
+        shapes = outline("\n".join(tokens)).split("\n")
+        return [t for t, shape in zip(tokens, shapes) if shape[:n] in known or len(t) > LONGEST or not t[0].isalnum()]
+
     def weight(self, word: str) -> float:
         get = self.weights.get
         return max(get(word, 0.0), get(word[:5] + "-", 0.0), get(word[:4] + "-", 0.0))
@@ -155,7 +209,7 @@ class ToxicityModel:
         return whole + [w for p in parts if len(p) > LONGEST for w in restore(p, self.characters, spaced=True).split()]
 
     def restored_word(self, token: str) -> str:
-        if len(self.restored) > 200_000:
+        if len(self.restored) > REMEMBERED:
             self.restored.clear()
         if token not in self.restored:
             self.restored[token] = restore(token, self.characters)
@@ -166,6 +220,7 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
 
 
+NO_SIGNS: dict[str, float] = {}
 BLANKS = str.maketrans("", "", " \t\n\r\f\v.-_*/")
 
 
@@ -241,6 +296,7 @@ def fit_words(texts: list[tuple[str, int]], least: float = 20.0) -> ToxicityMode
         beta += np.linalg.solve(hessian, design @ (y - p) - 0.1 * beta)
     model.slope, model.intercept = float(beta[0]), float(beta[1])
     model.restored.clear()
+    model.token_signs.clear()
     return model
 
 

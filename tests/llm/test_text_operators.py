@@ -410,3 +410,13 @@ def test_toxicity_restores_disguised_words(spark, docs, no_docs):
     assert all(model.score(t) < 0.5 for _, t in ROWS)
     assert toxicity.score_toxicity(docs, model).where("predicted = 0").count() == len(ROWS)
     assert toxicity.fit_toxicity(no_docs, labels).score("stupid") < 0.5
+
+
+def test_only_harmless_words_are_spared_decoding():
+    model = toxicity.ToxicityModel(weights={"idiot": 3.0, "stup-": 2.0})
+    for word in ("idiot", "stupid"):
+        model.characters.learn(word, 50)
+    disguises = ["1d10t", "i-d-i-o-t", "(idi0t)", "iiidiot!", "$tupid", "5tup1d", "idiot"]
+    assert model.suspects([*disguises, "stone", "idea", "letter"]) == disguises
+    assert all(model.signs(f"letter {d} stone") > 0 for d in disguises)
+    assert model.signs("letter stone idea") == 0
