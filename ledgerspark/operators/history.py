@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
 from ledgerspark.functions import age_days, counted
-from ledgerspark.operators.common import distinct_rows, money_sum, parse_as_of, parse_date, ts_lit
+from ledgerspark.operators.common import deal_by_key, distinct_rows, money_sum, parse_as_of, parse_date, ts_lit
 from ledgerspark.operators.receivables import distinct_payments
 from ledgerspark.operators.running import running_total
 from ledgerspark.schema import Ledger
@@ -84,7 +84,7 @@ def days_to_pay(ledger: Ledger, as_of: str | dt.datetime = S.DEFAULT_AS_OF) -> D
 def _counted_lines(ledger: Ledger, *columns: str) -> DataFrame:
     """Sale lines of counted sales that have a time, repeats once."""
     sales = ledger.sales.filter(counted() & F.col("sold_at").isNotNull()).select("sale_id", "sold_at")
-    lines = ledger.sale_items.select("sale_id", "item_id", "product_id", *columns)
+    lines, sales = deal_by_key(["sale_id"], ledger.sale_items.select("sale_id", "item_id", "product_id", *columns), sales)
     return distinct_rows(lines.join(sales, "sale_id"), ["sale_id", "item_id"])
 
 
