@@ -44,3 +44,9 @@ def test_price_index_deals_lines_by_their_number(ledger):
     index = history.price_index(ledger)
     assert _tasks(index, "sale_id") >= LINES // SHARE
     assert [r["price_index"] for r in index.collect()] == [100.0, 100.0]
+
+
+def test_forecast_deals_lines_by_their_number(ledger):
+    forecast = history.demand_forecast(ledger, "2024-10-31")
+    assert _tasks(forecast, "sale_id") >= LINES // SHARE
+    assert sum(r["units_before"] for r in forecast.collect()) == sum(1 for i in range(LINES) if i % SALES % 60 >= 29)
