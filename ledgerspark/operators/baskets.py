@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import counted
-from ledgerspark.operators.common import materialize
+from ledgerspark.operators.common import TASK_ROWS, deal_by_key, materialize
 from ledgerspark.schema import Ledger
 
 # A basket with more products than this is paired in several parts.
@@ -22,14 +24,22 @@ def bought_together(ledger: Ledger, min_sales: int = 2) -> DataFrame:
     large baskets are cut into parts, each paired with the whole basket, so that
     no task makes all pairs of one.
     """
-    sales = ledger.sales.filter(counted()).select("sale_id")
-    lines = ledger.sale_items.select("sale_id", "product_id").join(sales, "sale_id", "left_semi")
-    baskets = materialize(lines.distinct())
+    lines, sales = deal_by_key(
+        ["sale_id"], ledger.sale_items.select("sale_id", "product_id"), ledger.sales.filter(counted()).select("sale_id")
+    )
+    baskets = materialize(lines.join(sales, "sale_id", "left_semi").distinct())
     total = baskets.agg(F.count_distinct("sale_id")).first()[0]
-    often = baskets.groupBy("product_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sales)
-    kept = baskets.join(often, "product_id")
-    parts = kept.groupBy("sale_id").agg(F.ceil(F.count("*") / PART_PRODUCTS).cast("int").alias("parts"))
-    sized = materialize(kept.join(parts, "sale_id"))
+    often = materialize(baskets.groupBy("product_id").agg(F.count("*").alias("n")).filter(F.col("n") >= min_sales))
+    # The few products that would fill a task are known to all tasks instead.
+    everywhere = F.broadcast(often.filter(F.col("n") > TASK_ROWS // 4))
+    others = baskets.join(everywhere, "product_id", "left_anti")
+    kept = baskets.join(everywhere, "product_id").unionByName(
+        reduce(lambda a, b: a.join(b, "product_id"), deal_by_key(["product_id"], others, often.filter(F.col("n") <= TASK_ROWS // 4)))
+    )
+    size = F.count("*").over(Window.partitionBy("sale_id"))
+    sized = materialize(deal_by_key(["sale_id"], kept, rows=baskets.count())[0].withColumn("size", size))
+    sized = sized.withColumn("parts", F.ceil(F.col("size") / PART_PRODUCTS).cast("int"))
+    met = sized.agg(F.sum(F.col("size") - 1)).first()[0] or 0  # each pair twice
     one = sized.select(
         "sale_id",
         F.pmod(F.hash("product_id"), "parts").alias("part"),
@@ -42,6 +52,7 @@ def bought_together(ledger: Ledger, min_sales: int = 2) -> DataFrame:
         F.col("product_id").alias("product_b"),
         F.col("n").alias("n_b"),
     )
+    one, other = deal_by_key(["sale_id", "part"], one, other, rows=met // 2)
     pairs = (
         one.join(other, ["sale_id", "part"])
         .filter("product_a < product_b")

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from ledgerspark import schema as S
-from ledgerspark.operators import common, history
+from ledgerspark.operators import baskets, common, history
 from ledgerspark.schema import Ledger
 
 SALES, LINES, SHARE = 400, 2000, 50
@@ -50,3 +50,15 @@ def test_forecast_deals_lines_by_their_number(ledger):
     forecast = history.demand_forecast(ledger, "2024-10-31")
     assert _tasks(forecast, "sale_id") >= LINES // SHARE
     assert sum(r["units_before"] for r in forecast.collect()) == sum(1 for i in range(LINES) if i % SALES % 60 >= 29)
+
+
+def test_pairs_are_dealt_by_their_number_and_products_in_many_baskets_kept(ledger, monkeypatch):
+    whole = sorted(baskets.bought_together(ledger).collect())
+    made = sum(r["sales_together"] for r in whole)
+    assert made == SALES * 10  # five products each
+    assert _tasks(baskets.bought_together(ledger), "sale_id") >= made // SHARE
+    some = ledger.sale_items.filter("product_id > 4 OR item_id < 200")  # the others are in fewer baskets
+    ledger = Ledger(**{**vars(ledger), "sale_items": some})
+    expected = sorted(baskets.bought_together(ledger).collect())
+    monkeypatch.setattr(baskets, "TASK_ROWS", 200)
+    assert expected and sorted(baskets.bought_together(ledger).collect()) == expected
