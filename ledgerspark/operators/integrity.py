@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark import schema as S
-from ledgerspark.operators.common import distinct_rows, materialize, money_sum
+from ledgerspark.operators.common import deal_by_key, distinct_rows, materialize, money_sum
 from ledgerspark.schema import Ledger
 
 # Required (NOT NULL) columns of each table, besides its key.
@@ -49,10 +49,16 @@ def _long(df: DataFrame, table: str, rules: list[tuple[str, str]]) -> DataFrame:
 
 
 def _dangling(ledger_tables: dict[str, DataFrame], table: str, col: str, target: str) -> DataFrame:
-    """Rows of ``table`` whose non-NULL ``col`` is absent from the target's ids."""
+    """Rows of ``table`` whose non-NULL ``col`` is absent from the target's ids.
+
+    Each reference is looked up once, however many rows make it; the unknown ones are
+    usually few, and then the rows that make them are found without sorting the table.
+    """
     target_key = S.LEDGER_KEYS[target]
     ids = ledger_tables[target].select(F.col(target_key).alias(col))
-    return ledger_tables[table].filter(F.col(col).isNotNull()).join(ids, col, "left_anti")
+    rows = ledger_tables[table].filter(F.col(col).isNotNull())
+    unknown = rows.select(col).distinct().join(ids, col, "left_anti")
+    return rows.join(unknown, col, "left_semi")
 
 
 def check_constraints(ledger: Ledger) -> DataFrame:
@@ -86,7 +92,8 @@ def quarantine_violations(ledger: Ledger) -> tuple[DataFrame, Ledger]:
     different rows; NULLs in required columns and dangling references are
     listed per row. The clean ledger keeps one copy of each remaining row.
     """
-    tables = {t: distinct_rows(df, df.columns) for t, df in ledger.tables().items()}
+    # Equal rows share their id, so one shuffle by id serves repeats and duplicate keys.
+    tables = {t: distinct_rows(deal_by_key([S.LEDGER_KEYS[t]], df)[0], df.columns) for t, df in ledger.tables().items()}
     parts = []
     for table, df in ledger.tables().items():  # repeats go with the final distinct, without a shuffle of whole rows
         key = S.LEDGER_KEYS[table]

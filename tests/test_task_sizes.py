@@ -7,7 +7,7 @@ import re
 import pytest
 
 from ledgerspark import schema as S
-from ledgerspark.operators import baskets, common, history
+from ledgerspark.operators import baskets, common, history, integrity
 from ledgerspark.schema import Ledger
 
 SALES, LINES, SHARE = 400, 2000, 50
@@ -62,3 +62,10 @@ def test_pairs_are_dealt_by_their_number_and_products_in_many_baskets_kept(ledge
     expected = sorted(baskets.bought_together(ledger).collect())
     monkeypatch.setattr(baskets, "TASK_ROWS", 200)
     assert expected and sorted(baskets.bought_together(ledger).collect()) == expected
+
+
+def test_quarantine_deals_rows_by_their_number(ledger):
+    violations, clean = integrity.quarantine_violations(ledger)
+    assert violations.count() == 0
+    assert _tasks(clean.sale_items, "item_id") >= LINES // SHARE
+    assert clean.sale_items.count() == LINES
