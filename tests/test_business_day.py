@@ -16,6 +16,8 @@ def test_business_day_and_its_changes(spark):
     ledgers = {stage: load_ledger(spark, v) for stage, v in versions.items()}
     figures = {stage: BD.shop_figures(ledger).first() for stage, ledger in ledgers.items()}
     assert list(figures) == ["start", "catalogue", "customers", "checkout", "payments"]
+    counts = BD.row_counts(spark, list(versions.values()))
+    assert counts == [{t: row[name] for t, name in BD.COUNTS.items()} for row in figures.values()]
     assert figures["checkout"]["sales"] > figures["customers"]["sales"] == figures["start"]["sales"]
     assert figures["payments"]["payments"] > figures["checkout"]["payments"]
     assert figures["payments"]["debt"] == reads.run_total_receivables(spark, versions["payments"]).first()["debt"]

@@ -51,3 +51,19 @@ def test_carts_across_slices(spark):
     assert got == {k: (v["seq"], v["quantity"]) for k, v in want_lines.items()}
     assert {r["seq"]: r["reason"] for r in rejects.collect()} == want_rejects
     assert events.select(F.shiftright("seq", 16).alias("s")).distinct().count() > 100
+
+
+def test_only_carts_with_a_clear_or_remove_look_for_boundaries(spark, monkeypatch):
+    events = [(1, 1, "add", 7, 2), (2, 2, "add", 7, 1), (2, 2, "add", 7, 1), (3, 1, "clear", None, None), (4, 1, "add", 7, 3), (5, 3, "add", 7, 1)]
+    products = spark.createDataFrame([(7, "x", D("1.00"), 5, 1, None)], S.PRODUCTS)
+    seen, marks = [], CA._segment_marks
+
+    def marked(rows):
+        seen.extend(r["cart_id"] for r in rows.collect())
+        return marks(rows)
+
+    monkeypatch.setattr(CA, "_segment_marks", marked)
+    lines, rejects = CA.build_carts(spark.createDataFrame(events, S.CART_EVENTS), products)
+    assert seen == [1, 1, 1]
+    assert sorted((r["cart_id"], r["seq"], r["quantity"]) for r in lines.collect()) == [(1, 4, 3), (2, 2, 1), (3, 5, 1)]
+    assert rejects.isEmpty()
